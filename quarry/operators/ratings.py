@@ -12,15 +12,14 @@ resume from the last finished batch; rerunning a batch changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.store import SnapshotTable
+
 KEY = ["user_id", "film_id"]
 CURRENT_SCHEMA = "user_id bigint, film_id bigint, stars int, rated_at timestamp"
-LOG_SCHEMA = "version int, batch string, folder string"
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -44,42 +43,20 @@ class RatingStore:
     """A keyed current-ratings table under ``path`` with a log of applied batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _log(self) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
-        except Exception as exc:  # no batch applied yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.version, r.batch, r.folder) for r in rows)
+        self.table = SnapshotTable(spark, path, CURRENT_SCHEMA)
 
     def done_batches(self) -> set[str]:
-        return {b for _, b, _ in self._log()}
+        return self.table.done_batches()
 
     def current(self) -> DataFrame:
-        log = self._log()
-        if not log:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(log[-1][2])
+        return self.table.current()
 
     def upsert(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge one batch of raw rating rows; returns False when it was already applied.
-
-        The new version is written to a fresh folder and only then recorded
-        in the log, so a stop in between leaves the previous version current.
-        """
-        log = self._log()
-        if batch_id in {b for _, b, _ in log}:
+        """Merge one batch of raw rating rows; returns False when it was already applied."""
+        if batch_id in self.table.done_batches():
             return False
-        version = (log[-1][0] + 1) if log else 1
-        folder = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         fresh = valid_ratings(batch).select(*KEY, "stars", "rated_at")
-        merge_current(self.current().unionByName(fresh)).write.parquet(folder)
-        entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        self.table.commit(batch_id, merge_current(self.table.current().unionByName(fresh)))
         return True
 
 

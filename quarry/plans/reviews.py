@@ -173,3 +173,23 @@ SELECT count(*) AS n, avg((y - p) * (y - p)) AS mse,
        1 - sum((y - p) * (y - p)) / nullif(sum((y - (SELECT avg(y) FROM s)) * (y - (SELECT avg(y) FROM s))), 0) AS r2
 FROM s
 """
+
+
+def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression on term counts plus token count, vocabulary from training reviews only.
+
+    Rows: distinct reviews with text and a clean '0'/'1' label, split by
+    :func:`review_train_test_split`.
+    """
+    from quarry.ml.text import count_logit_pipeline
+
+    rows = (texts(spark, base_dir).where(F.col("sentiment").isin(*CLEAN_LABELS))
+            .select("review_id", F.col("sentiment").cast("double").alias("label"),
+                    whitespace_tokens(F.col("review")).alias("tokens"),
+                    split_side(F.col("review_id"), 0.75, SEED).alias("side")))
+    rows = remove_stop_words(rows, "tokens", "refined").withColumn("n_tokens", F.size("refined").cast("double"))
+    model = count_logit_pipeline("refined", ["n_tokens"], "label").fit(rows.where(F.col("side") == "train"))
+    from pyspark.ml.functions import vector_to_array
+
+    return (model.transform(rows.where(F.col("side") == "test"))
+            .select("review_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")))
