@@ -15,8 +15,13 @@ from quarry.session import checkpoint_root
 
 
 def ensure_database(spark: SparkSession, name: str, comment: str | None = None) -> None:
-    """Create the database if absent, located under the shared checkpoint folder."""
-    location = f"{checkpoint_root(spark).rstrip('/')}/warehouse/{name}.db"
+    """Create the database if absent, located under the shared checkpoint folder.
+
+    The session catalog lives as long as the application, so the folder is
+    per application: a later application never trips over old table folders.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{checkpoint_root(spark).rstrip('/')}/warehouse/{app}/{name}.db"
     extra = f" COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{extra} LOCATION '{location}'")
 
