@@ -17,10 +17,20 @@ def fit_kmeans(pts: DataFrame, k: int, seed: int = 42, max_iter: int = 20) -> KM
                   distanceMeasure="euclidean").fit(pts)
 
 
-def elbow(pts: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 20) -> list[tuple[int, float]]:
-    """``(k, sse)`` per k; the points are persisted once and reused by every fit."""
+def elbow(pts: DataFrame, ks: list[int], seed: int = 42, max_iter: int = 20,
+          concurrent_fits: int = 4) -> list[tuple[int, float]]:
+    """``(k, sse)`` per k; the points are persisted once and reused by every fit.
+
+    The fits are independent, so up to ``concurrent_fits`` run as concurrent
+    Spark jobs (the scheduler interleaves their small per-iteration stages).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     cached = pts.select("features").persist()
     try:
-        return [(k, float(fit_kmeans(cached, k, seed, max_iter).summary.trainingCost)) for k in ks]
+        cached.count()
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            costs = list(pool.map(lambda k: float(fit_kmeans(cached, k, seed, max_iter).summary.trainingCost), ks))
+        return list(zip(ks, costs))
     finally:
         cached.unpersist()

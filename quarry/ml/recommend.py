@@ -17,19 +17,48 @@ def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 1
     return als.fit(ratings)
 
 
+def _top_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, user: str, item: str,
+                want: int) -> DataFrame:
+    recs = (model.recommendForUserSubset(users, want)
+            .select(F.col(user), F.explode("recommendations").alias("r"))
+            .select(user, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
+    return recs.join(seen, [user, item], "left_anti")
+
+
 def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int,
-                     max_seen: int, n_items: int) -> DataFrame:
+                     n_items: int, first_extra: int = 16) -> DataFrame:
     """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``.
 
-    Spark's blocked top-k asks for ``k + max_seen`` items per user (capped at
-    the catalogue), which is enough for every user to keep ``k`` unseen
-    items after the anti-join - an exact answer without scoring all pairs.
+    Spark's blocked top-k is asked for ``k + extra`` items per user; after the
+    anti-join with ``seen``, a user keeping at least ``k`` items is done (the
+    best ``k`` unseen items are necessarily among the overall best ``k +
+    extra``). Users left short ask again with ``extra`` doubled, until the
+    request covers the whole catalogue. Most users finish in the first
+    round, so long candidate lists are only computed for the few heavy
+    users - an exact answer without scoring every user-item pair. Only one
+    count per round reaches the driver.
     """
-    want = min(k + max_seen, n_items)
-    recs = (model.recommendForAllUsers(want)
-            .select(F.col(user), F.explode("recommendations").alias("r"))
-            .select(user, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
-    unseen = recs.join(seen.select(user, item).distinct(), [user, item], "left_anti")
+    seen = seen.select(user, item).distinct()
+    pending = model.userFactors.select(F.col("id").alias(user))
+    extra, parts = first_extra, []
+    while True:
+        want = min(k + extra, n_items)
+        found = _top_unseen(model, pending, seen, user, item, want)
+        if want >= n_items:
+            parts.append(found)
+            break
+        from quarry.session import materialize
+
+        found = materialize(found.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(user))))
+        parts.append(found.where(F.col("_n") >= k).drop("_n"))
+        pending = pending.join(found.where(F.col("_n") >= k).select(user).distinct(), user, "left_anti")
+        pending = materialize(pending)
+        if pending.count() == 0:
+            break
+        extra *= 2
+    unseen = parts[0]
+    for p in parts[1:]:
+        unseen = unseen.unionByName(p)
     order = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
     return (unseen.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k).select(user, "rank", item, "score"))

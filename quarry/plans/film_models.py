@@ -47,9 +47,7 @@ def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     cur = materialize(current_ratings(log_rows))
     model = fit_als(cur, "user_id", "film_id", "stars", seed=SEED)
     seen = materialize(log_rows.select("user_id", "film_id").distinct())
-    sizes = (seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.max("n").alias("max_seen")).collect()[0])
     n_items = cur.select("film_id").distinct().count()
-    recs = recommend_unseen(model, seen, "user_id", "film_id", k, sizes.max_seen or 0, n_items)
+    recs = recommend_unseen(model, seen, "user_id", "film_id", k, n_items)
     titles = films(spark, base_dir).select("film_id", "title")
     return recs.join(titles, "film_id", "left").select("user_id", "rank", "film_id", "title", "score")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parse import SIGNED_INT, int_or_null, piece, split_trimmed
 from quarry.session import materialize, read_table, scratch_path
-from quarry.sources.checked import Landed, land_checked
+from quarry.sources.checked import Checked, split_checked
 
 log = logging.getLogger(__name__)
 
@@ -84,19 +84,22 @@ def validate_member_lines(lines: DataFrame) -> DataFrame:
     return f.withColumn("reason", reason)
 
 
-def land_member_lines(lines: DataFrame, path: str, strict: bool = False) -> Landed:
-    """Land typed member rows and quarantined lines under ``path`` in one pass."""
-    return land_checked(validate_member_lines(lines), "reason", path,
-                        ["file_name", "id", "name", "age", "num_friends"],
-                        ["file_name", "line", "reason"], strict=strict)
+def check_member_lines(lines: DataFrame, quarantine_path: str, strict: bool = False) -> Checked:
+    """Quarantine invalid member lines under ``quarantine_path``; valid typed rows stay lazy."""
+    return split_checked(validate_member_lines(lines), "reason", quarantine_path,
+                         ["file_name", "id", "name", "age", "num_friends"],
+                         ["file_name", "line", "reason"], strict=strict)
 
 
-def friend_lines_validate(spark: SparkSession, base_dir: str, out_path: str | None = None,
+def friend_lines_validate(spark: SparkSession, base_dir: str, quarantine_path: str | None = None,
                           strict: bool = False) -> DataFrame:
-    """Typed member rows under the declared schema; invalid lines go to quarantine."""
-    landed = land_member_lines(read_table(spark, base_dir, "friend_lines"),
-                               out_path or scratch_path(spark, "friend_lines"), strict=strict)
-    return landed.valid()
+    """Typed member rows under the declared schema; invalid lines go to quarantine.
+
+    With ``strict`` the quarantine step fails on the first invalid line.
+    """
+    checked = check_member_lines(read_table(spark, base_dir, "friend_lines"),
+                                 quarantine_path or scratch_path(spark, "friend_quarantine"), strict=strict)
+    return checked.valid
 
 
 FRIEND_LINES_VALIDATE_SQL = r"""

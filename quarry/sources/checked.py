@@ -1,37 +1,29 @@
-"""Land parsed lines in one pass, splitting valid rows from quarantined ones.
+"""Split parsed lines into valid rows and a quarantine of rejected lines.
 
 A parse produces one frame holding a ``reason`` column (null for a valid
-line).  Writing that frame once, partitioned by a status column, keeps the
-valid/quarantine split to a single scan of the raw input; each side is then
-read back from its own partition folder.
+line). Only the quarantine is written - rejected lines are few - and the
+valid rows stay a lazy plan over the raw input, so the valid side is never
+materialised twice; a second scan of compressed Parquet costs less than
+writing and re-reading a full parsed copy.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STATUS = "_status"
-
 
 @dataclass
-class Landed:
-    """Paths and readers of a landed, validated line log."""
-
-    spark: SparkSession
-    path: str
-    valid_columns: list[str]
-    quarantine_columns: list[str]
+class Checked:
+    """Valid rows (lazy) and the folder holding the quarantined lines."""
 
-    def valid(self) -> DataFrame:
-        return (self.spark.read.parquet(self.path)
-                .where(F.col(STATUS) == "valid").select(*self.valid_columns))
+    valid: DataFrame
+    quarantine_path: str
 
     def quarantine(self) -> DataFrame:
-        return (self.spark.read.parquet(self.path)
-                .where(F.col(STATUS) == "quarantine").select(*self.quarantine_columns))
+        return self.valid.sparkSession.read.parquet(self.quarantine_path)
 
 
 def first_failure(reason: Column, line: Column) -> Column:
@@ -40,17 +32,15 @@ def first_failure(reason: Column, line: Column) -> Column:
                   F.raise_error(F.concat(F.lit("invalid line ("), reason, F.lit("): "), line)))
 
 
-def land_checked(parsed: DataFrame, reason: str, path: str, valid_columns: list[str],
-                 quarantine_columns: list[str], strict: bool = False, line: str = "line") -> Landed:
-    """Write ``parsed`` once to ``path``; rows with a null ``reason`` are valid.
+def split_checked(parsed: DataFrame, reason: str, quarantine_path: str, valid_columns: list[str],
+                  quarantine_columns: list[str], strict: bool = False, line: str = "line") -> Checked:
+    """Write rejected rows to ``quarantine_path``; return the valid rows.
 
-    With ``strict`` the write fails on the first invalid line instead of
-    quarantining it.
+    With ``strict`` the job fails on the first invalid line instead.
     """
     reason_col = F.col(reason)
     if strict:
         parsed = parsed.where(first_failure(reason_col, F.col(line)).isNull())
-    keep = list(dict.fromkeys(valid_columns + quarantine_columns))
-    out = parsed.select(*keep, F.when(reason_col.isNull(), "valid").otherwise("quarantine").alias(STATUS))
-    out.write.mode("errorifexists").partitionBy(STATUS).parquet(path)
-    return Landed(parsed.sparkSession, path, valid_columns, quarantine_columns)
+    (parsed.where(reason_col.isNotNull()).select(*quarantine_columns)
+     .write.mode("errorifexists").parquet(quarantine_path))
+    return Checked(parsed.where(reason_col.isNull()).select(*valid_columns), quarantine_path)
