@@ -84,13 +84,12 @@ def group_stats(df: DataFrame, keys: list[str], measures: dict[str, str]) -> Dat
 def distinct_with_total(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of ``column`` (null is one value) with ``n_distinct`` on every row.
 
-    The total comes from a one-row global aggregate joined back by a constant
-    key; a one-row side is always safe to broadcast.
+    The total is a scalar subquery: Spark computes the one-row count first
+    and substitutes it as a value, so no join is planned.
     """
     values = df.select(column).distinct()
-    total = values.agg(F.count(F.lit(1)).alias("n_distinct")).withColumn("_k", F.lit(1))
-    return (values.withColumn("_k", F.lit(1))
-            .join(F.broadcast(total), "_k").select(column, "n_distinct"))
+    total = values.agg(F.count(F.lit(1))).scalar()
+    return values.select(column, total.alias("n_distinct"))
 
 
 def table_shape(df: DataFrame) -> DataFrame:

@@ -28,10 +28,18 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def merge_current(rows: DataFrame) -> DataFrame:
-    """One row per pair: the latest ``rated_at``, and the larger stars among equal times."""
-    latest = F.max(F.struct("rated_at", "stars")).alias("m")
-    return (rows.groupBy(*KEY).agg(latest)
-            .select(*KEY, F.col("m.stars").alias("stars"), F.col("m.rated_at").alias("rated_at")))
+    """One row per pair: the latest ``rated_at``, and the larger stars among equal times.
+
+    ``(rated_at, stars)`` is packed into one long (microseconds * 8 + stars,
+    stars being 1-5) so the maximum is a fixed-width hash aggregate with
+    map-side combining; a struct maximum would fall back to sort-based
+    aggregation over the whole log.
+    """
+    packed = F.unix_micros(F.col("rated_at")) * F.lit(8) + F.col("stars").cast("bigint")
+    latest = rows.groupBy(*KEY).agg(F.max(packed).alias("p"))
+    stars = F.pmod(F.col("p"), F.lit(8))
+    return latest.select(*KEY, stars.cast("int").alias("stars"),
+                         F.timestamp_micros(F.floor((F.col("p") - stars) / F.lit(8)).cast("bigint")).alias("rated_at"))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

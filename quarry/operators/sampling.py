@@ -28,6 +28,13 @@ def split_side(key: Column, train_share: float = 0.75, seed: int = 42) -> Column
 
 
 def sample_by_key(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
-    """``n`` rows with distinct keys, each key equally likely; a top-n on the key's hash."""
-    return (df.dropDuplicates([key]).withColumn("_r", key_rank(F.col(key), seed))
-            .orderBy("_r", key).limit(n).drop("_r"))
+    """``n`` rows with distinct keys, each key equally likely; repeatable per seed.
+
+    The ``n`` keys with the smallest hash are chosen from the distinct keys
+    (a hash aggregate and a per-partition top-n), then the matching rows are
+    fetched with a semi-join against those ``n`` keys and one row per key
+    is kept - only rows of chosen keys are ever de-duplicated.
+    """
+    chosen = (df.select(key).distinct().withColumn("_r", key_rank(F.col(key), seed))
+              .orderBy("_r", key).limit(n).select(key))
+    return df.join(F.broadcast(chosen), key, "left_semi").dropDuplicates([key])

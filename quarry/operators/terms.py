@@ -7,7 +7,7 @@ aggregating, which needs no driver-side vocabulary and grows with the data.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Number of hashed buckets (2^18, the HashingTF default).
@@ -34,15 +34,14 @@ def hashed_term_counts(docs: DataFrame, doc: str, tokens: str, buckets: int = HA
             .select(doc, F.col("e.indices").alias("bucket"), F.col("e.values").cast("bigint").alias("n")))
 
 
-def tf_idf(counts: DataFrame, doc: str, n_docs: DataFrame) -> DataFrame:
+def tf_idf(counts: DataFrame, doc: str, n_docs: Column) -> DataFrame:
     """``(doc, term, weight)`` with weight = n * ln((N + 1) / (df + 1)).
 
-    ``n_docs`` is a one-row frame holding the number of documents N. Document frequencies are a
-    partial aggregation per term joined back on the term; AQE turns that
-    into a broadcast when the vocabulary is small and splits skewed terms.
+    ``n_docs`` is the number of documents N, typically a scalar subquery.
+    Document frequencies are a partial aggregation per term joined back on
+    the term; AQE turns that into a broadcast when the vocabulary is small
+    and splits skewed terms otherwise.
     """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    total = F.broadcast(n_docs.select(F.col(n_docs.columns[0]).alias("n_docs")).withColumn("_k", F.lit(1)))
-    weight = F.col("n") * F.ln((F.col("n_docs") + 1).cast("double") / (F.col("df") + 1).cast("double"))
-    return (counts.join(df, "term").withColumn("_k", F.lit(1)).join(total, "_k")
-            .select(doc, "term", weight.alias("weight")))
+    weight = F.col("n") * F.ln((n_docs + 1).cast("double") / (F.col("df") + 1).cast("double"))
+    return counts.join(df, "term").select(doc, "term", weight.alias("weight"))

@@ -109,10 +109,9 @@ def rating_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     log = ratings(spark, base_dir)
     counts = log.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
                      F.count_distinct("film_id").alias("n_films"))
-    distinct_rows = log.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    return (counts.withColumn("_k", F.lit(1))
-            .join(F.broadcast(distinct_rows.withColumn("_k", F.lit(1))), "_k")
-            .select("n_rows", F.lit(len(log.columns)).alias("n_cols"), "n_users", "n_films", "n_distinct_rows"))
+    distinct_rows = log.distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.select("n_rows", F.lit(len(log.columns)).alias("n_cols"), "n_users", "n_films",
+                         distinct_rows.alias("n_distinct_rows"))
 
 
 def film_frequency_index(log: DataFrame) -> DataFrame:

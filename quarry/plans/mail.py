@@ -13,9 +13,14 @@ from quarry.session import read_table
 SEED = 42
 
 
-def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per message id (re-deliveries are whole-row copies)."""
-    return read_table(spark, base_dir, "mail_messages").dropDuplicates(["message_id"])
+def messages(spark: SparkSession, base_dir: str,
+             columns: tuple[str, ...] = ("message_id", "folder", "subject", "body")) -> DataFrame:
+    """One row per message id with the given columns.
+
+    Re-deliveries are whole-row copies, so ``distinct`` over the projected
+    columns (a hash aggregate) equals one row per id.
+    """
+    return read_table(spark, base_dir, "mail_messages").select(*columns).distinct()
 
 
 def mail_message_stats(spark: SparkSession, base_dir: str) -> DataFrame:

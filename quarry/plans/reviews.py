@@ -22,14 +22,19 @@ def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "film_reviews")
 
 
-def distinct_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per review id (re-deliveries are whole-row copies)."""
-    return reviews(spark, base_dir).dropDuplicates(["review_id"])
+def distinct_reviews(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("review_id", "review")) -> DataFrame:
+    """One row per review id with the given columns.
+
+    Re-deliveries are whole-row copies, so a plain ``distinct`` over the
+    projected columns (a hash aggregate) equals one row per id, without the
+    sort that ``dropDuplicates`` on a subset of columns needs.
+    """
+    return reviews(spark, base_dir).select(*columns).distinct()
 
 
-def texts(spark: SparkSession, base_dir: str) -> DataFrame:
+def texts(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("review_id", "review")) -> DataFrame:
     """Distinct reviews with a non-null text."""
-    return distinct_reviews(spark, base_dir).where(F.col("review").isNotNull())
+    return distinct_reviews(spark, base_dir, columns).where(F.col("review").isNotNull())
 
 
 def remove_stop_words(df: DataFrame, tokens: str, out: str, stop_words: list[str] | None = None) -> DataFrame:
@@ -68,7 +73,7 @@ def review_hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts weighted by ln((N + 1) / (df + 1))."""
     refined = refined_tokens(spark, base_dir)
-    n_docs = refined.agg(F.count(F.lit(1)).alias("N"))
+    n_docs = refined.agg(F.count(F.lit(1))).scalar()
     return tf_idf(term_counts(refined, "review_id", "refined"), "review_id", n_docs)
 
 
@@ -183,7 +188,7 @@ def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame
     """
     from quarry.ml.text import count_logit_pipeline
 
-    rows = (texts(spark, base_dir).where(F.col("sentiment").isin(*CLEAN_LABELS))
+    rows = (texts(spark, base_dir, ("review_id", "review", "sentiment")).where(F.col("sentiment").isin(*CLEAN_LABELS))
             .select("review_id", F.col("sentiment").cast("double").alias("label"),
                     whitespace_tokens(F.col("review")).alias("tokens"),
                     split_side(F.col("review_id"), 0.75, SEED).alias("side")))
