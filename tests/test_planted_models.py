@@ -56,3 +56,16 @@ def test_least_squares_recovers_a_line(spark):
     r = df.agg(F.regr_slope("y", "x").alias("s"), F.regr_intercept("y", "x").alias("i"),
                F.regr_r2("y", "x").alias("r2")).collect()[0]
     assert (r.s, r.i, r.r2) == (pytest.approx(3.0), pytest.approx(2.0), pytest.approx(1.0))
+
+
+def test_linear_regression_recovers_five_coefficients(spark):
+    from quarry.ml.regression import coefficients, fit_linear
+    rnd = random.Random(11)
+    true = [1.5, -2.0, 0.25, 4.0, -0.75]
+    rows = []
+    for _ in range(200):
+        x = [rnd.uniform(-5, 5) for _ in true]
+        rows.append((*x, sum(a * b for a, b in zip(true, x)) + 3.0))
+    df = spark.createDataFrame(rows, "v1 double, v2 double, v3 double, v4 double, v5 double, y double")
+    coef, intercept = coefficients(fit_linear(df, ["v1", "v2", "v3", "v4", "v5"], "y"))
+    assert coef == [pytest.approx(c, abs=1e-6) for c in true] and intercept == pytest.approx(3.0, abs=1e-6)

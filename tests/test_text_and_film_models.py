@@ -41,9 +41,14 @@ def test_recommendations(spark, sf001):
         rows.sort(key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
-    n_films = duck(sf001, "SELECT count(DISTINCT film_id) FROM film_ratings WHERE stars BETWEEN 1 AND 5")[0][0]
-    seen_count = dict(duck(sf001, "SELECT user_id, count(DISTINCT film_id) FROM film_ratings GROUP BY 1"))
-    valid_users = {u for (u,) in duck(sf001, "SELECT DISTINCT user_id FROM film_ratings WHERE stars BETWEEN 1 AND 5")}
-    for u in valid_users:
-        assert len(by_user.get(u, [])) == min(5, max(0, n_films - seen_count[u])) or len(by_user.get(u, [])) <= 5
-    assert set(by_user) <= valid_users
+    # candidates: films with a current rating that the user has no row for
+    candidates = dict(duck(sf001, """
+        WITH rated AS (SELECT DISTINCT film_id FROM film_ratings WHERE stars BETWEEN 1 AND 5),
+        users AS (SELECT DISTINCT user_id FROM film_ratings WHERE stars BETWEEN 1 AND 5),
+        seen AS (SELECT DISTINCT user_id, film_id FROM film_ratings)
+        SELECT u.user_id, (SELECT count(*) FROM rated) - count(s.film_id)
+        FROM users u LEFT JOIN seen s ON s.user_id = u.user_id AND s.film_id IN (SELECT film_id FROM rated)
+        GROUP BY u.user_id"""))
+    assert set(by_user) <= set(candidates)
+    for user, n in candidates.items():
+        assert len(by_user.get(user, [])) == min(5, n)
