@@ -199,3 +199,12 @@ RATING_PREDICTION_RMSE_SQL = _CURRENT + r"""
 , m AS (SELECT film_id, avg(stars) AS p FROM cur GROUP BY film_id)
 SELECT count(*) AS n, sqrt(avg((stars - p) * (stars - p))) AS rmse FROM cur JOIN m USING (film_id)
 """
+
+
+def current_star_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of current ratings per star value (1 to 5) over all films."""
+    return (current_ratings(ratings(spark, base_dir)).groupBy("stars")
+            .agg(F.count(F.lit(1)).alias("n")).orderBy("stars"))
+
+
+CURRENT_STAR_HISTOGRAM_SQL = _CURRENT + "SELECT stars, count(*) AS n FROM cur GROUP BY stars ORDER BY stars"

@@ -14,6 +14,7 @@ CASES = [
     (films.rating_distinct_counts, films.RATING_DISTINCT_COUNTS_SQL),
     (films.film_index_roundtrip, films.FILM_INDEX_ROUNDTRIP_SQL),
     (films.rating_prediction_rmse, films.RATING_PREDICTION_RMSE_SQL),
+    (films.current_star_histogram, films.CURRENT_STAR_HISTOGRAM_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (weather.station_temperature_range, weather.STATION_TEMPERATURE_RANGE_SQL),
     (weather.min_temperature_report, weather.MIN_TEMPERATURE_REPORT_SQL),
     (weather.weather_readings_load, weather.WEATHER_READINGS_LOAD_SQL),
+    (weather.station_monthly_precipitation, weather.STATION_MONTHLY_PRECIPITATION_SQL),
     (purchases.customer_spend, purchases.CUSTOMER_SPEND_SQL),
     (views.film_popularity, views.FILM_POPULARITY_SQL),
     (views.most_viewed_films, views.MOST_VIEWED_FILMS_SQL),
