@@ -1,4 +1,4 @@
-"""Reference MurmurHash3 x86 32-bit, written out plainly for checking hashed buckets."""
+"""MurmurHash3 x86 32-bit written out plainly in Python, to check hashed buckets independently."""
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
