@@ -47,6 +47,19 @@ def test_daily_windows(spark, odd, tmp_path):
     assert (late.count() if late is not None else 0) == n_late
 
 
+def test_final_days_agree_with_running_counts(spark, odd, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    _split_copy(odd, "film_ratings", src, 4, order="loaded_at")
+    work = str(tmp_path / "w")
+    result = ratings.rating_stream_daily_windows(spark, str(src), work, max_files_per_trigger=1)
+    assert_same(result, odd, ratings.DAILY_WINDOWS_SQL)
+    final = {(r.day, r.film_id): r.n for r in spark.read.parquet(f"{work}/final").collect()}
+    current = {(r.day, r.film_id): r.n for r in result.collect()}
+    assert final and all(current[key] == n for key, n in final.items())
+    assert max(day for day, _ in final) < max(day for day, _ in current)
+
+
 def test_review_dedup_restart(spark, odd, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
