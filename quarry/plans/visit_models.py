@@ -30,7 +30,7 @@ def _numeric_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None = None) -> DataFrame:
     """Logistic regression on encoded engine and country plus numbers; scores held-out rows."""
-    rows = with_side(complete_visits(spark, base_dir)).persist()
+    rows = with_side(complete_visits(spark, base_dir))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     model = classify.logit_pipeline(CATEGORICAL, NUMERIC, "status").fit(train)
     classify.report_coefficients(model, report)
