@@ -43,8 +43,10 @@ def column_type(spark: SparkSession, table: str, column: str) -> str:
     raise KeyError(column)
 
 
-def change_column_type(spark: SparkSession, table: str, column: str, new_type: str) -> None:
-    """Rewrite ``table`` with ``column`` cast to ``new_type``, keeping rows and the table comment.
+def change_column_type(spark: SparkSession, table: str, column: str, new_type: str, using: str = "parquet",
+                       options: dict[str, str] | None = None) -> None:
+    """Rewrite ``table`` with ``column`` cast to ``new_type``, keeping rows, the table comment,
+    the storage format ``using`` and its ``options``.
 
     The copy is complete before the original is dropped and the copy renamed.
     """
@@ -57,11 +59,25 @@ def change_column_type(spark: SparkSession, table: str, column: str, new_type: s
     select = ", ".join(f"CAST(`{c}` AS {new_type}) AS `{c}`" if c == column else f"`{c}`" for c in cols)
     spark.sql(f"DROP TABLE IF EXISTS {temp}")
     comment = f" COMMENT '{info.description}'" if info.description else ""
-    spark.sql(f"CREATE TABLE {temp} USING parquet{comment} AS SELECT {select} FROM {table}")
+    opts = _options(options)
+    spark.sql(f"CREATE TABLE {temp} USING {using}{opts}{comment} AS SELECT {select} FROM {table}")
     spark.sql(f"DROP TABLE {table}")
     spark.sql(f"ALTER TABLE {temp} RENAME TO {table}")
 
 
+def _options(options: dict[str, str] | None) -> str:
+    if not options:
+        return ""
+    return " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+
+
+def create_table(spark: SparkSession, table: str, columns: str, comment: str | None = None,
+                 using: str = "csv", options: dict[str, str] | None = None) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` with a column list, storage format, options and comment."""
+    extra = f" COMMENT '{comment}'" if comment else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {using}{_options(options)}{extra}")
+
+
 def add_column(spark: SparkSession, table: str, column: str, type_: str, comment: str | None = None) -> bool:
     """Append a column (old rows read null). Returns False, changing nothing, if it exists."""
     if column in [c.name for c in spark.catalog.listColumns(table)]:

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 #: Characters trimmed from each comma piece: space, tab, carriage return.
 TRIM = " \t\r"
 STAFF_COLUMNS = ["id", "name", "job", "salary", "city"]
+#: The warehouse staff table is tab-delimited text.
+TAB_DELIMITED = {"sep": "\t"}
 
 
 def parse_staff(lines: DataFrame) -> DataFrame:
@@ -62,14 +64,14 @@ def staff_schema_evolution(spark: SparkSession, base_dir: str, database: str = "
     """
     warehouse.ensure_database(spark, database)
     table = f"{database}.staff"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id INT, name STRING, job STRING, salary DECIMAL(10,0)) "
-              f"USING parquet COMMENT 'staff records'")
+    warehouse.create_table(spark, table, "id INT, name STRING, job STRING, salary DECIMAL(10,0)",
+                           comment="staff records", using="csv", options=TAB_DELIMITED)
     salary_type = warehouse.column_type(spark, table, "salary")
     rows = staff_rows(spark, base_dir).select(
         "id", "name", "job", F.col("salary").cast(salary_type).alias("salary"),
         *([F.col("city")] if "city" in [c.name for c in spark.catalog.listColumns(table)] else []))
     rows.write.insertInto(table, overwrite=True)
-    warehouse.change_column_type(spark, table, "salary", "double")
+    warehouse.change_column_type(spark, table, "salary", "double", using="csv", options=TAB_DELIMITED)
     added = warehouse.add_column(spark, table, "city", "string", "city name")
     again = warehouse.add_column(spark, table, "city", "string", "city name")
     log.info("staff_schema_evolution: city added=%s, second add accepted=%s", added, again)

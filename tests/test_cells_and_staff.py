@@ -38,3 +38,16 @@ def test_upsert_twice_changes_nothing(spark, odd, tmp_path):
     assert not store.upsert("b", writes.where(F.col("version") % 2 == 1))
     assert sorted(store.current().collect()) == first
     assert first == sorted(cells.cell_table_scan(spark, odd).collect())
+
+
+def test_schema_evolution_keeps_rows_and_rejects_second_add(spark, sf001):
+    report = {}
+    cols = staff.staff_schema_evolution(spark, sf001, database="staffdb_evolution", report=report)
+    assert [tuple(r) for r in cols.collect()][-1] == (5, "city", "string", "city name")
+    assert report == {"city_added": True, "duplicate_add_accepted": False}
+    table = spark.table("staffdb_evolution.staff")
+    assert table.count() == staff.staff_rows(spark, sf001).count()
+    assert table.where("city IS NOT NULL").count() == 0
+    assert table.where("salary <> round(salary)").count() == 0  # whole amounts survive the widening
+    info = spark.catalog.getTable("staffdb_evolution.staff")
+    assert info.description == "staff records"
