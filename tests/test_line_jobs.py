@@ -31,3 +31,20 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_report_folder_is_never_overwritten(spark, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    first = weather.min_temperature_report(spark, sf0001, out_path=out).count()
+    assert first > 0
+    with pytest.raises(Exception):
+        weather.min_temperature_report(spark, sf0001, out_path=out)
+    assert spark.read.text(out).count() == first
+
+
+def test_csv_export_refuses_existing_folder(spark, sf0001, tmp_path):
+    from quarry.plans import visits
+    out = str(tmp_path / "csv")
+    visits.visit_csv_roundtrip(spark, sf0001, out_path=out)
+    with pytest.raises(Exception):
+        visits.visit_csv_roundtrip(spark, sf0001, out_path=out)

@@ -41,3 +41,22 @@ def test_elbow(spark, sf001):
     sse = dict(visit_models.visit_kmeans_elbow(spark, sf001).collect())
     assert sorted(sse) == list(range(2, 10))
     assert sse[9] < sse[2] and all(v >= 0 for v in sse.values())
+
+
+def test_kmeans_rows_sit_in_their_nearest_cluster(spark, sf001):
+    rows = visit_models.visit_kmeans_clusters(spark, sf001).collect()
+    pts = {}
+    for r in rows:
+        pts.setdefault(r.cluster, []).append((r.age, r.repeat_visitor, r.web_pages_viewed))
+    assert sorted(pts) == [0, 1, 2]
+    centres = {c: tuple(sum(p[i] for p in ps) / len(ps) for i in range(3)) for c, ps in pts.items()}
+
+    def d2(p, c):
+        return sum((a - b) ** 2 for a, b in zip(p, c))
+
+    misplaced = sum(1 for c, ps in pts.items() for p in ps
+                    if d2(p, centres[c]) > min(d2(p, q) for q in centres.values()) + 1e-9)
+    assert misplaced <= 0.01 * len(rows)  # the procedure stops after at most 20 rounds
+    everything = [p for ps in pts.values() for p in ps]
+    mean = tuple(sum(p[i] for p in everything) / len(everything) for i in range(3))
+    assert sum(d2(p, centres[c]) for c, ps in pts.items() for p in ps) <= sum(d2(p, mean) for p in everything)
