@@ -33,7 +33,7 @@ def film_counts(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
 
 
 def rating_stream_film_counts(spark: SparkSession, base_dir: str, work_path: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, report: dict | None = None) -> DataFrame:
     """Run (or resume) the stream and return the per-film state after all input.
 
     The aggregate is emitted in complete mode (one row per film) and each
@@ -49,7 +49,9 @@ def rating_stream_film_counts(spark: SparkSession, base_dir: str, work_path: str
 
     writer = film_counts(stream_table(spark, base_dir, "film_ratings", max_files_per_trigger)) \
         .writeStream.outputMode("complete").foreachBatch(commit)
-    run_to_end(writer, f"{work}/checkpoint")
+    dropped = run_to_end(writer, f"{work}/checkpoint")
+    if report is not None:
+        report["dropped_by_watermark"] = dropped
     return store.current()
 
 
@@ -71,7 +73,7 @@ def daily_counts(stream: DataFrame, delay: str = "8 days") -> DataFrame:
 
 
 def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, report: dict | None = None) -> DataFrame:
     """Run (or resume) the daily-window stream and return all (day, film) counts.
 
     Three sinks share the source: late rows append to ``late/``; finished
@@ -99,8 +101,10 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
                   .groupBy("day", "film_id").agg(F.max("n").alias("n")))
         store.commit(f"epoch-{epoch}", merged)
 
-    run_to_end(daily_counts(source).writeStream.outputMode("update").foreachBatch(merge),
-               f"{work}/checkpoint-counts")
+    dropped = run_to_end(daily_counts(source).writeStream.outputMode("update").foreachBatch(merge),
+                         f"{work}/checkpoint-counts")
+    if report is not None:
+        report["dropped_by_watermark"] = dropped
     return store.current()
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+log = logging.getLogger(__name__)
+
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) in ``base_dir``.
@@ -21,12 +24,22 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.parquet(base_dir)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    Returns the number of rows the stateful operators dropped as older than
+    the watermark (0 for an input that arrives in event-time order); a
+    non-zero value is logged as a warning.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for progress in query.recentProgress for op in progress.get("stateOperators", []))
+    if dropped:
+        log.warning("stream %s dropped %d rows older than its watermark", query.name or query.id, dropped)
+    return dropped
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

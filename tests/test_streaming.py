@@ -32,8 +32,10 @@ def test_film_counts_restart_does_not_double_count(spark, odd, tmp_path):
     src.mkdir()
     _split_copy(odd, "film_ratings", src, 4, order="loaded_at")
     work = str(tmp_path / "w")
-    first = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2)
+    report = {}
+    first = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2, report=report)
     assert_same(first, odd, ratings.FILM_COUNTS_SQL)
+    assert report["dropped_by_watermark"] == 0
     again = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2)
     assert_same(again, odd, ratings.FILM_COUNTS_SQL)
 
@@ -86,3 +88,13 @@ def test_landed_ingest_rerun_adds_nothing(spark, odd, tmp_path):
     shutil.rmtree(tmp_path / "w" / "checkpoint")  # a lost checkpoint: files are recognised as landed
     out = feeds.landed_file_ingest(spark, odd, work)
     assert_same(out, odd, feeds.LANDED_FILE_INGEST_SQL)
+
+
+def test_out_of_order_feed_is_reported(spark, odd, tmp_path):
+    # Files landed newest first: the watermark drops old rows, and the job says how many.
+    src = tmp_path / "src"
+    src.mkdir()
+    _split_copy(odd, "film_ratings", src, 4, order="loaded_at DESC")
+    report = {}
+    ratings.rating_stream_film_counts(spark, str(src), str(tmp_path / "w"), max_files_per_trigger=1, report=report)
+    assert report["dropped_by_watermark"] > 0
