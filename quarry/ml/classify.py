@@ -31,6 +31,12 @@ def logit_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pi
     return Pipeline(stages=[*idx, ohe, asm, lr])
 
 
+def logit_model(label: str, features: str = "features") -> LogisticRegression:
+    """Logistic regression on an assembled vector: no regularisation, intercept, threshold 0.5."""
+    return LogisticRegression(featuresCol=features, labelCol=label, regParam=0.0, fitIntercept=True,
+                              threshold=0.5, maxIter=100)
+
+
 def forest_pipeline(numeric: list[str], label: str, trees: int = 50, depth: int = 5, seed: int = 42) -> Pipeline:
     asm = VectorAssembler(inputCols=numeric, outputCol="features")
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
@@ -38,15 +44,17 @@ def forest_pipeline(numeric: list[str], label: str, trees: int = 50, depth: int
     return Pipeline(stages=[asm, rf])
 
 
-def scored(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
+def scored(model, rows: DataFrame, label: str) -> DataFrame:
     """``(label, prediction, probability of class 1)``."""
     out = model.transform(rows)
     return out.select(F.col(label), F.col("prediction"),
                       vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def report_coefficients(model: PipelineModel, report: dict | None) -> None:
-    lr = model.stages[-1]
+def report_coefficients(model, report: dict | None) -> None:
+    """Log (and store in ``report``) the intercept and coefficients of a fitted
+    logistic regression or of a pipeline ending in one."""
+    lr = model.stages[-1] if isinstance(model, PipelineModel) else model
     log.info("logistic regression: intercept=%s coefficients=%s", lr.intercept, lr.coefficients)
     if report is not None:
         report["intercept"] = float(lr.intercept)

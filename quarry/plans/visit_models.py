@@ -4,12 +4,13 @@ forest, and k-means clusters with their elbow curve."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import classify, cluster
 from quarry.operators.sampling import split_side
-from quarry.plans.visits import complete_visits, visits
+from quarry.plans.visits import assemble_visit_features, complete_visits, visits
 from quarry.session import scratch_path
 
 SEED = 42
@@ -29,12 +30,19 @@ def _numeric_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None = None) -> DataFrame:
-    """Logistic regression on encoded engine and country plus numbers; scores held-out rows."""
+    """Logistic regression on the assembled visit features; scores held-out rows.
+
+    The category encoders are learned from the training side only and the
+    test side is encoded with them (unseen categories give all-zero slots).
+    """
     rows = with_side(complete_visits(spark, base_dir))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-    model = classify.logit_pipeline(CATEGORICAL, NUMERIC, "status").fit(train)
+    vec = array_to_vector(F.col("features")).alias("features")
+    train_x = assemble_visit_features(train).select(vec, "status")
+    test_x = assemble_visit_features(test, fit_rows=train).select(vec, "status")
+    model = classify.logit_model("status").fit(train_x)
     classify.report_coefficients(model, report)
-    return classify.scored(model, test, "status")
+    return classify.scored(model, test_x, "status")
 
 
 def fit_visit_forest(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:

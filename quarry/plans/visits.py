@@ -64,22 +64,26 @@ def complete_visits(spark: SparkSession, base_dir: str) -> DataFrame:
                                          & F.col("age").isNotNull())
 
 
-def assemble_visit_features(rows: DataFrame) -> DataFrame:
+def assemble_visit_features(rows: DataFrame, fit_rows: DataFrame | None = None,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
     """``features`` = one-hot engine, one-hot country (k - 1 slots each), age,
-    repeat_visitor, web_pages_viewed; plus ``status``.
+    repeat_visitor, web_pages_viewed; plus ``status`` and any ``keep`` columns.
 
-    Category tables are built from ``rows`` and broadcast behind a size check.
+    Category indexes are learned from ``fit_rows`` (default ``rows``) and
+    broadcast behind a size check; a category unseen there gets all-zero
+    slots. The slot count is a scalar subquery, so every row has the same
+    length whether or not its category was seen.
     """
+    fit_rows = rows if fit_rows is None else fit_rows
     encoded = rows
     parts = []
     for col in ("search_engine", "country"):
-        idx = frequency_index(rows, col, index=f"{col}_idx")
-        k = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-        table = idx.withColumn(f"{col}_k", k).drop("n")
-        encoded = encoded.join(checked_broadcast(table), col, "left")
+        idx = frequency_index(fit_rows, col, index=f"{col}_idx").drop("n")
+        k = idx.agg(F.count(F.lit(1))).scalar()
+        encoded = encoded.join(checked_broadcast(idx), col, "left").withColumn(f"{col}_k", k)
         parts.append(one_hot(F.col(f"{col}_idx"), F.col(f"{col}_k")))
     numbers = F.array(*[F.col(c).cast("double") for c in ("age", "repeat_visitor", "web_pages_viewed")])
-    return encoded.select(F.concat(*parts, numbers).alias("features"), "status")
+    return encoded.select(F.concat(*parts, numbers).alias("features"), "status", *keep)
 
 
 def visit_feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
