@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.store import SnapshotTable
+from quarry.operators.store import MergeOnReadTable
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -70,10 +70,12 @@ def get(writes: DataFrame, keys: DataFrame | None = None, columns: list[str] | N
 
 
 class CellStore:
-    """The keyed table stored as resolved snapshots; batches of writes merge in."""
+    """The keyed table kept merge-on-read: each batch of writes appends its own
+    resolved cells, reads resolve the base with the deltas, and deltas are
+    compacted into a new base every ``compact_every`` batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, STATE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self.table = MergeOnReadTable(spark, path, STATE_SCHEMA, resolve, compact_every)
 
     def state(self) -> DataFrame:
         return self.table.current()
@@ -87,11 +89,7 @@ class CellStore:
     def upsert(self, batch_id: str, writes: DataFrame) -> bool:
         """Merge a batch: touched cells take their highest version over old and new
         writes; untouched cells stay. A batch id already applied is skipped."""
-        if batch_id in self.table.done_batches():
-            return False
-        fresh = resolve(writes)
-        self.table.commit(batch_id, resolve(self.state().unionByName(fresh)))
-        return True
+        return self.table.apply(batch_id, writes)
 
 
 def cells_from_rows(rows: DataFrame, key: str, family: str, qualifiers: list[str], version: int) -> DataFrame:

@@ -5,9 +5,10 @@ which is associative, commutative and idempotent. That makes the result the
 same whether rows arrive all at once or in any sequence of batches, and
 lets Spark combine partially on the map side before the shuffle.
 
-:class:`RatingStore` keeps the current table as copy-on-write versions with a
-log of finished batches, so a nightly loader can stop at any point and
-resume from the last finished batch; rerunning a batch changes nothing.
+:class:`RatingStore` keeps the current table merge-on-read (a base plus one
+delta per batch, compacted periodically) with a log of finished batches, so
+a nightly loader writes only each night's rows, can stop at any point and
+resumes from the last finished batch; rerunning a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.store import SnapshotTable
+from quarry.operators.store import MergeOnReadTable
 
 KEY = ["user_id", "film_id"]
 CURRENT_SCHEMA = "user_id bigint, film_id bigint, stars int, rated_at timestamp"
@@ -50,8 +51,8 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 class RatingStore:
     """A keyed current-ratings table under ``path`` with a log of applied batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, CURRENT_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self.table = MergeOnReadTable(spark, path, CURRENT_SCHEMA, merge_current, compact_every)
 
     def done_batches(self) -> set[str]:
         return self.table.done_batches()
@@ -61,11 +62,7 @@ class RatingStore:
 
     def upsert(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge one batch of raw rating rows; returns False when it was already applied."""
-        if batch_id in self.table.done_batches():
-            return False
-        fresh = valid_ratings(batch).select(*KEY, "stars", "rated_at")
-        self.table.commit(batch_id, merge_current(self.table.current().unionByName(fresh)))
-        return True
+        return self.table.apply(batch_id, valid_ratings(batch).select(*KEY, "stars", "rated_at"))
 
 
 def apply_in_batches(store: RatingStore, ratings: DataFrame, batch_of: F.Column) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.store import SnapshotTable
+from quarry.operators.store import MergeOnReadTable, SnapshotTable
 from quarry.session import scratch_path
 from quarry.streaming.source import path_exists, run_to_end, stream_table
 
@@ -79,7 +79,7 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
     Three sinks share the source: late rows append to ``late/``; finished
     days append to ``final/`` once the watermark passes them (each day
     emitted once it can no longer change); and running counts are merged
-    per micro-batch into a snapshot table, which holds every day including
+    per micro-batch into a merge-on-read table, which holds every day including
     the most recent ones still open.
     """
     work = work_path or scratch_path(spark, "rating_stream_daily_windows")
@@ -91,15 +91,12 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
     run_to_end(daily_counts(source).writeStream.outputMode("append").format("parquet")
                .option("path", f"{work}/final"), f"{work}/checkpoint-final")
 
-    store = SnapshotTable(spark, f"{work}/table", DAILY_SCHEMA)
+    # counts only grow, so the largest count seen for a (day, film) is current
+    store = MergeOnReadTable(spark, f"{work}/table", DAILY_SCHEMA,
+                             lambda df: df.groupBy("day", "film_id").agg(F.max("n").alias("n")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if f"epoch-{epoch}" in store.done_batches():
-            return
-        # counts only grow, so the larger of the stored and new count is current
-        merged = (store.current().unionByName(batch.select("day", "film_id", "n"))
-                  .groupBy("day", "film_id").agg(F.max("n").alias("n")))
-        store.commit(f"epoch-{epoch}", merged)
+        store.apply(f"epoch-{epoch}", batch.select("day", "film_id", "n"))
 
     dropped = run_to_end(daily_counts(source).writeStream.outputMode("update").foreachBatch(merge),
                          f"{work}/checkpoint-counts")

@@ -51,3 +51,15 @@ def test_schema_evolution_keeps_rows_and_rejects_second_add(spark, sf001):
     assert table.where("salary <> round(salary)").count() == 0  # whole amounts survive the widening
     info = spark.catalog.getTable("staffdb_evolution.staff")
     assert info.description == "staff records"
+
+
+def test_compaction_keeps_the_same_table(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from quarry.operators.keyed import CellStore
+    writes = cells.puts(spark, odd)
+    store = CellStore(spark, str(tmp_path / "cells"), compact_every=2)
+    for part in range(5):
+        store.upsert(f"p{part}", writes.where(F.pmod(F.col("version"), F.lit(5)) == part))
+    kinds = [kind for _, _, kind, _ in store.table.log()]
+    assert kinds.count("base") >= 1 and kinds.count("delta") == 5
+    assert sorted(store.current().collect()) == sorted(cells.cell_table_scan(spark, odd).collect())
