@@ -58,38 +58,49 @@ def cell_put_stream_apply(spark: SparkSession, base_dir: str, work_path: str | N
     return store.current()
 
 
-def land_lines(batch: DataFrame, target: str, epoch: int) -> None:
-    """Write the batch's files not landed before, partitioned by kind and batch.
-
-    Dynamic partition overwrite replaces only this batch's partitions, so a
-    replay rewrites them instead of appending a second copy.
+def land_lines(batch: DataFrame, target: str, files: str, epoch: int) -> None:
+    """Write the batch's files not landed before, partitioned by kind and batch,
+    then record those files as done.
+
+    Files already recorded by another batch are skipped with an anti-join
+    against the small done-files table (one row per file). Both writes
+    replace only this batch's partitions (dynamic partition overwrite), so a
+    replay after a stop rewrites them instead of adding a second copy.
     """
     spark = batch.sparkSession
     rows = batch.select("file_name", "line_no", "line",
                         F.substring_index(F.col("file_name"), "/", 1).alias("kind"))
-    if path_exists(spark, target):
-        done = (spark.read.parquet(target).where(F.col("batch") != epoch).select("file_name").distinct())
+    if path_exists(spark, files):
+        done = spark.read.parquet(files).where(F.col("batch") != epoch).select("file_name")
         rows = rows.join(done, "file_name", "left_anti")
-    (rows.withColumn("batch", F.lit(epoch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "batch").parquet(target))
+    (rows.withColumn("batch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "batch").parquet(target))
+    if not path_exists(spark, target):
+        return
+    # the done-files record is read back from what was just written (batch partitions only)
+    landed_now = (spark.read.parquet(target).where(F.col("batch") == epoch)
+                  .select("file_name", "kind", "batch").distinct())
+    (landed_now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(files))
 
 
 def landed_file_ingest(spark: SparkSession, base_dir: str, work_path: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Land ``text_lines`` as a table partitioned by kind; rerunning adds nothing.
 
-    The landed table doubles as the record of finished files.
+    ``<work>/files`` records every landed file and the batch that landed it.
     """
     work = work_path or scratch_path(spark, "landed_file_ingest")
-    target = f"{work}/landed"
+    target, files = f"{work}/landed", f"{work}/files"
     source = stream_table(spark, base_dir, "text_lines", max_files_per_trigger)
-    run_to_end(source.writeStream.foreachBatch(lambda b, e: land_lines(b, target, e)), f"{work}/checkpoint")
+    run_to_end(source.writeStream.foreachBatch(lambda b, e: land_lines(b, target, files, e)),
+               f"{work}/checkpoint")
     return spark.read.parquet(target).select("file_name", "line_no", "line", "kind")
 
 
 def landed_files(spark: SparkSession, work_path: str) -> DataFrame:
-    """The files recorded as landed."""
-    return spark.read.parquet(f"{work_path}/landed").select("file_name", "kind").distinct()
+    """The files recorded as landed, with the batch that landed each."""
+    return spark.read.parquet(f"{work_path}/files")
 
 
 REVIEW_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM film_reviews"

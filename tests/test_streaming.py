@@ -88,6 +88,8 @@ def test_landed_ingest_rerun_adds_nothing(spark, odd, tmp_path):
     shutil.rmtree(tmp_path / "w" / "checkpoint")  # a lost checkpoint: files are recognised as landed
     out = feeds.landed_file_ingest(spark, odd, work)
     assert_same(out, odd, feeds.LANDED_FILE_INGEST_SQL)
+    files = feeds.landed_files(spark, work)
+    assert files.count() == files.select("file_name").distinct().count() == out.select("file_name").distinct().count()
 
 
 def test_out_of_order_feed_is_reported(spark, odd, tmp_path):
