@@ -11,8 +11,8 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 VOCAB_SIZE = 1 << 18
 
 
-def count_logit_pipeline(tokens: str, extra: list[str], label: str, reg: float = 0.01,
-                         max_iter: int = 50) -> Pipeline:
+def count_logit_pipeline(tokens: str, extra: list[str], label: str, reg: float = 0.003,
+                         max_iter: int = 100) -> Pipeline:
     """Term counts plus ``extra`` numeric columns into logistic regression (threshold 0.5)."""
     cv = CountVectorizer(inputCol=tokens, outputCol="tf", vocabSize=VOCAB_SIZE, minDF=1.0)
     asm = VectorAssembler(inputCols=["tf", *extra], outputCol="features")
