@@ -95,3 +95,14 @@ def test_split_share(spark, sf001):
     sides = [r.side for r in reviews.review_train_test_split(spark, sf001).collect()]
     if len(sides) >= 1000:
         assert 0.22 <= sides.count("test") / len(sides) <= 0.28
+
+
+def test_split_is_complete_and_independent_of_partitioning(spark, sf001):
+    from pyspark.sql import functions as F
+    from quarry.operators.sampling import split_side
+    base = reviews.review_train_test_split(spark, sf001)
+    ids = reviews.reviews(spark, sf001).select("review_id").distinct()
+    again = ids.repartition(13).select("review_id", split_side(F.col("review_id"), 0.75, 42).alias("side"))
+    a = {r.review_id: r.side for r in base.collect()}
+    b = {r.review_id: r.side for r in again.collect()}
+    assert a == b and len(a) == ids.count() and set(a.values()) <= {"train", "test"}
