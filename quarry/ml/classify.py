@@ -1,8 +1,6 @@
-"""Classifiers for labelled visits: logistic regression and random forest.
-
-Encoders are fitted inside the pipeline on the training side only; unseen
-categories on the scoring side get all-zero one-hot slots.
-"""
+"""Classifiers for labelled visits: logistic regression on an assembled
+feature vector and a random-forest pipeline, with scoring and coefficient
+reporting."""
 
 from __future__ import annotations
 
@@ -10,7 +8,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +16,6 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def logit_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    """Index and one-hot encode categories, assemble with numbers, then logistic regression
-    (no regularisation, intercept, threshold 0.5)."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="frequencyDesc",
-                         handleInvalid="keep") for c in categorical]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
-                        dropLast=True, handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.0, fitIntercept=True,
-                            threshold=0.5, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, asm, lr])
-
-
 def logit_model(label: str, features: str = "features") -> LogisticRegression:
     """Logistic regression on an assembled vector: no regularisation, intercept, threshold 0.5."""
     return LogisticRegression(featuresCol=features, labelCol=label, regParam=0.0, fitIntercept=True,

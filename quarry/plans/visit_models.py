@@ -15,7 +15,6 @@ from quarry.session import scratch_path
 
 SEED = 42
 NUMERIC = ["age", "repeat_visitor", "web_pages_viewed"]
-CATEGORICAL = ["search_engine", "country"]
 
 
 def with_side(rows: DataFrame, train_share: float = 0.75, seed: int = SEED) -> DataFrame:
