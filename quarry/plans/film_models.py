@@ -31,7 +31,10 @@ def film_rating_als(spark: SparkSession, base_dir: str, report: dict | None = No
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     model = fit_als(train, "user_id", "film_id", "stars", seed=SEED)
-    scored = materialize(model.transform(test).select("user_id", "film_id", "stars", "prediction"))
+    # ALS works on 32-bit ids; the result keeps the table's 64-bit id type
+    scored = materialize(model.transform(test).select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.col("film_id").cast("bigint").alias("film_id"),
+        "stars", "prediction"))
     n_test = test.count()
     fit = metrics.rmse(scored, "stars", "prediction").collect()[0]
     dropped = n_test - fit.n
@@ -50,4 +53,6 @@ def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     n_items = cur.select("film_id").distinct().count()
     recs = recommend_unseen(model, seen, "user_id", "film_id", k, n_items)
     titles = films(spark, base_dir).select("film_id", "title")
+    recs = recs.select(F.col("user_id").cast("bigint").alias("user_id"), "rank",
+                       F.col("film_id").cast("bigint").alias("film_id"), "score")
     return recs.join(titles, "film_id", "left").select("user_id", "rank", "film_id", "title", "score")

@@ -24,14 +24,19 @@ def test_sentiment_classifier(spark, sf001):
 
 def test_als(spark, sf001):
     report = {}
-    rows = film_models.film_rating_als(spark, sf001, report).collect()
+    df = film_models.film_rating_als(spark, sf001, report)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "bigint", "int", "float"]
+    rows = df.collect()
     assert rows and all(r.prediction >= 0 for r in rows)
     assert report["dropped"] >= 0 and report["rmse"] is not None
 
 
 def test_recommendations(spark, sf001):
     from tests.oracle import duck
-    recs = film_models.film_recommend_unseen(spark, sf001).collect()
+    df = film_models.film_recommend_unseen(spark, sf001)
+    assert df.dtypes == [("user_id", "bigint"), ("rank", "int"), ("film_id", "bigint"), ("title", "string"),
+                         ("score", "float")]
+    recs = df.collect()
     seen = set(duck(sf001, "SELECT DISTINCT user_id, film_id FROM film_ratings"))
     assert not any((r.user_id, r.film_id) in seen for r in recs)
     by_user = {}
