@@ -3,9 +3,9 @@
 ``frequency_index`` gives the same indexes as ``StringIndexer`` with
 ``frequencyDesc`` ordering (ties by value), but as a table that can be
 joined, stored and inverted.  The category table is the distinct values of
-one column - a dimension, not the data - so ranking it in one window and
-broadcasting it is bounded by the number of categories, which callers check
-with :func:`checked_broadcast`.
+one column - a dimension, not the data - so ranking it in one window is
+bounded by the number of categories; callers count the table before
+broadcasting it (see ``plans.visits.fit_visit_encoders``).
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
-
 #: Largest category table that is broadcast to every task.
 MAX_BROADCAST_CATEGORIES = 1_000_000
 
@@ -31,17 +29,6 @@ def frequency_index(df: DataFrame, column: str, index: str = "index", count: str
     return counts.withColumn(index, (F.row_number().over(order) - 1).cast(index_type))
 
 
-def checked_broadcast(categories: DataFrame, limit: int = MAX_BROADCAST_CATEGORIES) -> DataFrame:
-    """Broadcast hint only when the category table is known to be small.
-
-    The table is materialised into the checkpoint folder first, so counting
-    it does not recompute the aggregation; beyond ``limit`` rows the join is
-    left to the planner (shuffle or AQE's runtime choice).
-    """
-    table = materialize(categories)
-    return F.broadcast(table) if table.count() <= limit else table
-
-
 def one_hot(index: Column, n_categories: Column, drop_last: bool = True) -> Column:
     """Array of doubles with a 1.0 in slot ``index``; ``drop_last`` leaves k - 1 slots,
     the last category being all zeros."""

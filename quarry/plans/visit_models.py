@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml import classify, cluster
 from quarry.operators.sampling import split_side
-from quarry.plans.visits import assemble_visit_features, complete_visits, visits
+from quarry.plans.visits import assemble_visit_features, complete_visits, fit_visit_encoders, visits
 from quarry.session import scratch_path
 
 SEED = 42
@@ -37,8 +37,9 @@ def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None =
     rows = with_side(complete_visits(spark, base_dir))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     vec = array_to_vector(F.col("features")).alias("features")
-    train_x = assemble_visit_features(train).select(vec, "status")
-    test_x = assemble_visit_features(test, fit_rows=train).select(vec, "status")
+    encoders = fit_visit_encoders(train)
+    train_x = assemble_visit_features(train, encoders).select(vec, "status")
+    test_x = assemble_visit_features(test, encoders).select(vec, "status")
     model = classify.logit_model("status").fit(train_x)
     classify.report_coefficients(model, report)
     return classify.scored(model, test_x, "status")

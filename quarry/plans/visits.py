@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import udfs
 from quarry.operators import metrics, profile
-from quarry.operators.encode import checked_broadcast, frequency_index, one_hot
-from quarry.session import read_table, scratch_path
+from quarry.operators.encode import MAX_BROADCAST_CATEGORIES, frequency_index, one_hot
+from quarry.session import materialize, read_table, scratch_path
 
 NUMERIC = ["age", "repeat_visitor", "web_pages_viewed", "status"]
 
@@ -64,24 +64,37 @@ def complete_visits(spark: SparkSession, base_dir: str) -> DataFrame:
                                          & F.col("age").isNotNull())
 
 
-def assemble_visit_features(rows: DataFrame, fit_rows: DataFrame | None = None,
+CATEGORIES = ("search_engine", "country")
+
+
+def fit_visit_encoders(fit_rows: DataFrame) -> list[tuple[str, DataFrame, int]]:
+    """Frequency indexes of engine and country learned from ``fit_rows``.
+
+    Each category table is materialised once and its size counted; like
+    StringIndexer's labels, the number of categories is model-sized. A
+    table is broadcast only when that count is under the limit.
+    """
+    encoders = []
+    for col in CATEGORIES:
+        table = materialize(frequency_index(fit_rows, col, index=f"{col}_idx").drop("n"))
+        k = table.count()
+        encoders.append((col, F.broadcast(table) if k <= MAX_BROADCAST_CATEGORIES else table, k))
+    return encoders
+
+
+def assemble_visit_features(rows: DataFrame, encoders: list[tuple[str, DataFrame, int]] | None = None,
                             keep: tuple[str, ...] = ()) -> DataFrame:
     """``features`` = one-hot engine, one-hot country (k - 1 slots each), age,
     repeat_visitor, web_pages_viewed; plus ``status`` and any ``keep`` columns.
 
-    Category indexes are learned from ``fit_rows`` (default ``rows``) and
-    broadcast behind a size check; a category unseen there gets all-zero
-    slots. The slot count is a scalar subquery, so every row has the same
-    length whether or not its category was seen.
+    ``encoders`` come from :func:`fit_visit_encoders` (default: fitted on
+    ``rows``); a category unseen when fitting gets all-zero slots, and every
+    row has the same length.
     """
-    fit_rows = rows if fit_rows is None else fit_rows
-    encoded = rows
-    parts = []
-    for col in ("search_engine", "country"):
-        idx = frequency_index(fit_rows, col, index=f"{col}_idx").drop("n")
-        k = idx.agg(F.count(F.lit(1))).scalar()
-        encoded = encoded.join(checked_broadcast(idx), col, "left").withColumn(f"{col}_k", k)
-        parts.append(one_hot(F.col(f"{col}_idx"), F.col(f"{col}_k")))
+    encoded, parts = rows, []
+    for col, table, k in (encoders if encoders is not None else fit_visit_encoders(rows)):
+        encoded = encoded.join(table, col, "left")
+        parts.append(one_hot(F.col(f"{col}_idx"), F.lit(k)))
     numbers = F.array(*[F.col(c).cast("double") for c in ("age", "repeat_visitor", "web_pages_viewed")])
     return encoded.select(F.concat(*parts, numbers).alias("features"), "status", *keep)
 

@@ -107,12 +107,12 @@ def test_age_boundaries(spark, sf0001):
 
 
 def test_unseen_category_gets_zero_slots(spark):
-    from quarry.plans.visits import assemble_visit_features
+    from quarry.plans.visits import assemble_visit_features, fit_visit_encoders
     schema = "country string, search_engine string, age int, repeat_visitor int, web_pages_viewed int, status int"
     # Made-up visits: three countries when fitting, a fourth only when scoring.
     fit = spark.createDataFrame([("A", "E1", 20, 0, 3, 0), ("A", "E2", 30, 1, 9, 1), ("B", "E1", 40, 0, 5, 0),
                                  ("C", "E1", 50, 1, 7, 1)], schema)
     score = spark.createDataFrame([("Z", "E1", 25, 0, 4, 0), ("C", "E2", 35, 1, 8, 1)], schema)
-    rows = {tuple(r.features) for r in assemble_visit_features(score, fit_rows=fit).collect()}
+    rows = {tuple(r.features) for r in assemble_visit_features(score, fit_visit_encoders(fit)).collect()}
     # engines: E1 (index 0) gets slot 0, E2 is last (no slot); countries: A, B get slots, C is last
     assert rows == {(1.0, 0.0, 0.0, 25.0, 0.0, 4.0), (0.0, 0.0, 0.0, 35.0, 1.0, 8.0)}
