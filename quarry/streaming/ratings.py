@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.store import MergeOnReadTable, SnapshotTable
 from quarry.session import scratch_path
-from quarry.streaming.source import path_exists, run_to_end, stream_table
+from quarry.streaming.source import path_exists, run_all_to_end, run_to_end, stream_table
 
 ALL = ["user_id", "film_id", "stars", "rated_at", "loaded_at"]
 #: A rating loaded more than this long after it was made is too late.
@@ -76,7 +76,7 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
                                 max_files_per_trigger: int | None = None, report: dict | None = None) -> DataFrame:
     """Run (or resume) the daily-window stream and return all (day, film) counts.
 
-    Three sinks share the source: late rows append to ``late/``; finished
+    Three concurrent queries share the source: late rows append to ``late/``; finished
     days append to ``final/`` once the watermark passes them (each day
     emitted once it can no longer change); and running counts are merged
     per micro-batch into a merge-on-read table, which holds every day including
@@ -85,11 +85,9 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
     work = work_path or scratch_path(spark, "rating_stream_daily_windows")
     source = stream_table(spark, base_dir, "film_ratings", max_files_per_trigger)
 
-    late = source.where(is_too_late())
-    run_to_end(late.writeStream.format("parquet").option("path", f"{work}/late"), f"{work}/checkpoint-late")
-
-    run_to_end(daily_counts(source).writeStream.outputMode("append").format("parquet")
-               .option("path", f"{work}/final"), f"{work}/checkpoint-final")
+    late = source.where(is_too_late()).writeStream.format("parquet").option("path", f"{work}/late")
+    final = (daily_counts(source).writeStream.outputMode("append").format("parquet")
+             .option("path", f"{work}/final"))
 
     # counts only grow, so the largest count seen for a (day, film) is current
     store = MergeOnReadTable(spark, f"{work}/table", DAILY_SCHEMA,
@@ -98,8 +96,9 @@ def rating_stream_daily_windows(spark: SparkSession, base_dir: str, work_path: s
     def merge(batch: DataFrame, epoch: int) -> None:
         store.apply(f"epoch-{epoch}", batch.select("day", "film_id", "n"))
 
-    dropped = run_to_end(daily_counts(source).writeStream.outputMode("update").foreachBatch(merge),
-                         f"{work}/checkpoint-counts")
+    counts = daily_counts(source).writeStream.outputMode("update").foreachBatch(merge)
+    _, _, dropped = run_all_to_end([(late, f"{work}/checkpoint-late"), (final, f"{work}/checkpoint-final"),
+                                    (counts, f"{work}/checkpoint-counts")])
     if report is not None:
         report["dropped_by_watermark"] = dropped
     return store.current()

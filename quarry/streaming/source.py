@@ -31,15 +31,29 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> int:
     the watermark (0 for an input that arrives in event-time order); a
     non-zero value is logged as a warning.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for progress in query.recentProgress for op in progress.get("stateOperators", []))
-    if dropped:
-        log.warning("stream %s dropped %d rows older than its watermark", query.name or query.id, dropped)
-    return dropped
+    return run_all_to_end([(writer, checkpoint)])[0]
+
+
+def run_all_to_end(queries: list[tuple[DataStreamWriter, str]]) -> list[int]:
+    """Start independent streaming queries together and wait for all of them.
+
+    Each has its own checkpoint and sink, so they share the cluster instead
+    of running one after another. Returns the watermark drops per query.
+    """
+    started = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in queries]
+    for query in started:
+        query.awaitTermination()
+    for query in started:
+        if query.exception() is not None:
+            raise query.exception()
+    drops = []
+    for query in started:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                      for progress in query.recentProgress for op in progress.get("stateOperators", []))
+        if dropped:
+            log.warning("stream %s dropped %d rows older than its watermark", query.name or query.id, dropped)
+        drops.append(dropped)
+    return drops
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
