@@ -1,10 +1,14 @@
-"""Copy-on-write snapshots of a keyed table with a log of applied batches.
+"""Tables kept as folders of Parquet plus a log of applied batches.
 
-Each commit writes the whole new state to a fresh folder and only then
-appends ``(version, batch, folder)`` to the log; readers follow the latest
-logged folder. A stop between the two steps leaves the previous snapshot
-current, and a batch id already in the log is never applied twice. Nothing
-is deleted: superseded snapshots stay until an operator removes them.
+* :class:`SnapshotTable` - each commit writes the whole new state (for small
+  states such as one row per film).
+* :class:`MergeOnReadTable` - each batch writes only its own delta; reads
+  merge the latest base with later deltas; deltas are compacted periodically.
+
+Folders are always written before their log entry, so a stop in between
+leaves the previous state current, and a batch id already in the log is
+never applied twice. Nothing is deleted: superseded folders stay until an
+operator removes them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ LOG_SCHEMA = "version int, batch string, folder string"
 
 
 class SnapshotTable:
+    """Whole-state snapshots: the latest logged folder is the table."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
