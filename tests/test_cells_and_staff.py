@@ -63,3 +63,38 @@ def test_compaction_keeps_the_same_table(spark, odd, tmp_path):
     kinds = [kind for _, _, kind, _ in store.table.log()]
     assert kinds.count("base") >= 1 and kinds.count("delta") == 5
     assert sorted(store.current().collect()) == sorted(cells.cell_table_scan(spark, odd).collect())
+
+
+def test_resolution_matches_brute_force_on_built_rows(spark):
+    from quarry.operators import keyed
+    # Built rows: a hot cell with many versions, a tie at the top version,
+    # a tie below the top, null values, null versions and negative versions.
+    rows = [("hot", "f", "q", f"v{i % 7}", i) for i in range(200)]
+    rows += [("tie", "f", "q", "a", 5), ("tie", "f", "q", "b", 5), ("tie", "f", "q", "c", 4),
+             ("low", "f", "q", "x", 3), ("low", "f", "q", "y", 2), ("low", "f", "q", "z", 2),
+             ("same", "f", "q", "s", 9), ("same", "f", "q", "s", 9),
+             ("nullv", "f", "q", None, 8), ("nullv", "f", "q", "kept", 1),
+             ("onlynull", "f", "q", None, 1),
+             ("nullver", "f", "q", "old", None), ("nullver", "f", "q", "new", 0),
+             ("allnullver", "f", "q", "p", None), ("allnullver", "f", "q", "r", None),
+             ("neg", "g", "q", "m", -4), ("neg", "g", "q", "n", -3)]
+    writes = spark.createDataFrame(rows, keyed.CELL_SCHEMA)
+    best: dict = {}
+    for key, fam, qual, value, version in rows:
+        if value is None:
+            continue
+        best.setdefault((key, fam, qual), []).append((version, value))
+    want_current, want_conflicts = set(), set()
+    for cell, writes_of_cell in best.items():
+        versions = [v for v, _ in writes_of_cell if v is not None]
+        top = max(versions) if versions else None
+        values = {value for v, value in writes_of_cell if v == top}
+        if len(values) == 1:
+            want_current.add((*cell, values.pop(), top))
+        else:
+            want_conflicts.add((*cell, top))
+    state = keyed.resolve(writes)
+    assert {tuple(r) for r in keyed.current_cells(state).collect()} == want_current
+    assert {tuple(r) for r in keyed.conflicts(state).collect()} == want_conflicts
+    # Resolving the resolved state again changes nothing.
+    assert sorted(keyed.resolve(state).collect()) == sorted(state.collect())
