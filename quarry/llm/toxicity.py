@@ -175,19 +175,18 @@ def held_out() -> F.Column:
     return F.coalesce(F.expr("crc32(cast(doc_id as string)) % 3 = 1"), F.lit(False))
 
 
-def lexicon_of(spark: SparkSession, base_dir: str) -> Lexicon:
-    """The lexicon learned from the labelled documents that are not held out."""
-    labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", "toxic").distinct()
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    taken = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    return learn_lexicon(docs.join(F.broadcast(taken), "doc_id"))
+def lexicon_from(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from ``labels(doc_id, toxic)`` of those ``docs`` that are not held out."""
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    taken = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_ROWS)
+    return learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity score, whether its label was held out, and the decision at the threshold."""
-    lexicon = lexicon_of(spark, base_dir)
-    return (read_table(spark, base_dir, "documents")
-            .select("doc_id", held_out().alias("held_out"), lexicon.scores(F.col("text")).alias("score"))
+    docs = read_table(spark, base_dir, "documents")
+    lexicon = lexicon_from(docs, read_table(spark, base_dir, "labels"))
+    return (docs.select("doc_id", held_out().alias("held_out"), lexicon.scores(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
