@@ -60,10 +60,11 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_
     average = {lang: np.mean([r.x for r in rows if r.lang == lang], axis=0) for lang in {r.lang for r in rows}}
     origin = np.mean([r.x for r in rows], axis=0) if rows else np.zeros(WORD_BUCKETS)
 
-    centres = np.zeros((1, WORD_BUCKETS))
-    if rows:
-        relative = docs.sparkSession.createDataFrame([((np.array(r.x) - average[r.lang]).tolist(),) for r in rows], "x array<double>")
-        centres = np.array(KMeans(k=topics, seed=1, maxIter=20).fit(relative.select(array_to_vector("x").alias("features"))).clusterCenters())
+    relative = np.array([np.array(r.x) - average[r.lang] for r in rows]).reshape(-1, WORD_BUCKETS)
+    centres = np.unique(relative.round(9), axis=0) if len(rows) else np.zeros((1, WORD_BUCKETS))
+    if len(centres) > topics:
+        points = docs.sparkSession.createDataFrame([(x,) for x in relative.tolist()], "x array<double>")
+        centres = np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points.select(array_to_vector("x").alias("features"))).clusterCenters())
 
     @F.arrow_udf("struct<topic:int,n_tokens:bigint>")
     def assign(texts: pa.Array, langs: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: fl
     kept = docs.drop("expected_copies", "copies").where("n_tokens > 0").select("*", *(_key(d).alias(f"_{d}") for d in DIMENSIONS))
     cells = materialize(kept.groupBy(*(F.col(f"_{d}").alias(d) for d in DIMENSIONS)).agg(F.sum("n_tokens").alias("tokens")))
     weights = rake(cells, targets or {d: flattened_targets(cells, d, p) for d, p in FLATTEN.items()})
-    weights = weights.select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS), (F.col("weight") * budget).alias("expected_copies"))
+    weights = weights.select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS), F.round(F.col("weight") * budget, 9).alias("expected_copies"))
     weights = F.broadcast(weights) if weights.count() <= BROADCAST_CELLS else weights
     draw = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << 52)) / float(1 << 52)
     drawn = kept.join(weights, [f"_{d}" for d in DIMENSIONS]).withColumn("copies", F.floor(F.col("expected_copies") + draw).cast("int"))
