@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import hash_sample
 from quarry.llm.shingles import space_words
 from quarry.session import materialize, read_table
 
@@ -54,8 +55,7 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_
     def profile(texts: pa.Array) -> pa.Array:
         return pa.array([_word_profile(t.as_py())[1] for t in texts], pa.list_(pa.float64()))
 
-    taken = docs.select("lang", "text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(sample_rows)
-    sample = materialize(taken.select("lang", profile(F.col("text").cast("binary")).alias("x")))
+    sample = hash_sample(docs, sample_rows).select("lang", profile(F.col("text").cast("binary")).alias("x"))
     rows = sample.collect()
     average = {lang: np.mean([r.x for r in rows if r.lang == lang], axis=0) for lang in {r.lang for r in rows}}
     origin = np.mean([r.x for r in rows], axis=0) if rows else np.zeros(WORD_BUCKETS)

@@ -28,6 +28,8 @@ from quarry.session import materialize, read_table
 
 #: Most labelled documents that a lexicon is learned from, taken in hash order of their ids.
 SAMPLE_ROWS = 10_000
+#: Parts that the sample is worked on in, so that the term lists of one fit a task.
+SAMPLE_PARTS = 64
 #: Most entries a learned lexicon keeps, heaviest evidence first.
 LEXICON_ENTRIES = 2_000
 THRESHOLD = 0.7
@@ -136,15 +138,15 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
                   sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn entry weights and calibration from ``labelled(doc_id, text, toxic)``.
 
-    At most ``sample_rows`` documents are used, in hash order of their ids;
-    equal texts count once, and rows without a label are left out. A term's
+    At most ``sample_rows`` rows are used; equal texts count once, and rows
+    without a label are left out. A term's
     weight is its log odds among toxic texts; it is kept if that many toxic
     texts would be very unlikely by chance. Of a word's beginnings, the
     shortest one that is as good as any longer one is kept.
     """
     sample = materialize(labelled.where("toxic is not null")
-                         .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
-                         .orderBy("h", "text").limit(sample_rows).dropDuplicates(["text"]))
+                         .select("text", F.col("toxic").cast("int").alias("toxic"))
+                         .limit(sample_rows).dropDuplicates(["text"]).repartition(SAMPLE_PARTS, "text"))
     n_bad, n_all = (int(v or 0) for v in sample.agg(F.sum("toxic"), F.count("*")).first())
     prior = (n_bad + 0.5) / (n_all + 1)
     # Evidence of a term seen in b toxic and g other texts: log-likelihood ratio of its own rate against the overall one.
