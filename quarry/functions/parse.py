@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 #: Patterns for numeric text. An optional minus sign is allowed for signed
 #: integers and decimals; leading zeros are fine everywhere.
-UNSIGNED_INT = r"^[0-9]+$"
-SIGNED_INT = r"^-?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+UNSIGNED_INT = r"^[0-9]+\z"
+SIGNED_INT = r"^-?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,9 +10,29 @@ from pyspark.sql import functions as F
 from quarry.session import materialize
 
 
+def number_ids(ratings: DataFrame, column: str) -> DataFrame:
+    """``(column, <column>_no)``: every id with an integer of its own, as ALS takes 32-bit numbers only.
+
+    Numbers follow the ids' order: ids are dealt out by range, numbered within
+    each range, and moved up by the sizes of the ranges before it.
+    """
+    ids = ratings.select(column).where(F.col(column).isNotNull()).distinct()
+    ranged = materialize(ids.repartitionByRange(column).sortWithinPartitions(column)
+                         .select(column, F.monotonically_increasing_id().alias("_at")))
+    part = F.shiftright("_at", 33)
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_part", before.alias("_start"))
+    number = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return materialize(ranged.withColumn("_part", part).join(starts, "_part").select(column, number.cast("int").alias(f"{column}_no")))
+
+
 def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 10, max_iter: int = 10,
             reg: float = 0.01, seed: int = 42) -> ALSModel:
-    """Non-negative factors; test pairs with an unknown user or item are dropped when scoring."""
+    """Non-negative factors; test pairs with an unknown user or item are dropped when scoring.
+
+    ``user`` and ``item`` hold 32-bit numbers (see :func:`number_ids`).
+    """
     als = ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter, regParam=reg,
               nonnegative=True, coldStartStrategy="drop", seed=seed, implicitPrefs=False,
               checkpointInterval=5)
@@ -22,19 +42,20 @@ def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 1
 def _top_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, user: str, item: str,
                 want: int) -> DataFrame:
     recs = (model.recommendForUserSubset(users, want)
-            .select(F.col(user), F.explode("recommendations").alias("r"))
-            .select(user, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
+            .select(F.col(user), F.array_min("recommendations.rating").alias("lowest"), F.explode("recommendations").alias("r"))
+            .select(user, "lowest", F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
     return recs.join(seen, [user, item], "left_anti")
 
 
 def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int,
-                     n_items: int, first_extra: int = 16) -> DataFrame:
+                     n_items: int, first_extra: int = 16, users: DataFrame | None = None) -> DataFrame:
     """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``.
 
-    Spark's blocked top-k is asked for ``k + extra`` items per user; after the
-    anti-join with ``seen``, a user keeping at least ``k`` items is done (the
-    best ``k`` unseen items are necessarily among the overall best ``k +
-    extra``). Users left short ask again with ``extra`` doubled, until the
+    ``users(user)`` chooses whom to recommend to, by default everyone in the
+    model. Equal scores go by item. Spark's blocked top-k is asked for ``k +
+    extra`` items per user; after the anti-join with ``seen``, a user is done
+    if the ``k``-th best score left is above the lowest one asked for, as no
+    other item can then reach or equal it. Users left short ask again with ``extra`` doubled, until the
     request covers the whole catalogue. Most users finish in the first
     round, so long candidate lists are only computed for the few heavy
     users - an exact answer without scoring every user-item pair. Only one
@@ -42,16 +63,20 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k:
     """
     seen = seen.select(user, item).distinct()
     pending = model.userFactors.select(F.col("id").alias(user))
+    if users is not None:
+        pending = pending.join(users.select(user).distinct(), user, "left_semi")
     extra, parts = first_extra, []
     while True:
         want = min(k + extra, n_items)
         found = _top_unseen(model, pending, seen, user, item, want)
         if want >= n_items:
-            parts.append(found)
+            parts.append(found.select(user, item, "score"))
             break
-        found = materialize(found.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(user))))
-        parts.append(found.where(F.col("_n") >= k).drop("_n"))
-        pending = pending.join(found.where(F.col("_n") >= k).select(user).distinct(), user, "left_anti")
+        best = F.row_number().over(Window.partitionBy(user).orderBy(F.desc("score"), item))
+        kth = F.max(F.when(F.col("_rank") == k, F.col("score"))).over(Window.partitionBy(user))
+        found = materialize(found.withColumn("_rank", best).withColumn("_done", F.coalesce(kth > F.col("lowest"), F.lit(False))))
+        parts.append(found.where("_done").select(user, item, "score"))
+        pending = pending.join(found.where("_done").select(user).distinct(), user, "left_anti")
         pending = materialize(pending)
         if pending.count() == 0:
             break

@@ -6,22 +6,26 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-#: Largest vocabulary kept by CountVectorizer (most frequent terms first).
-VOCAB_SIZE = 1 << 18
 
+def vocabulary_size(rows: DataFrame, tokens: str) -> int:
+    """Number of different terms in ``rows``, which is what a model's vocabulary has to hold."""
+    return max(rows.select(F.explode(tokens).alias("term")).distinct().count(), 1)
 
-def count_logit_pipeline(tokens: str, extra: list[str], label: str, reg: float = 0.003,
+
+def count_logit_pipeline(vocabulary: int, tokens: str, extra: list[str], label: str, reg: float = 0.003,
                          max_iter: int = 100) -> Pipeline:
     """Term counts plus ``extra`` numeric columns into logistic regression (threshold 0.5)."""
-    cv = CountVectorizer(inputCol=tokens, outputCol="tf", vocabSize=VOCAB_SIZE, minDF=1.0)
+    cv = CountVectorizer(inputCol=tokens, outputCol="tf", vocabSize=vocabulary, minDF=1.0)
     asm = VectorAssembler(inputCols=["tf", *extra], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=max_iter,
                             threshold=0.5)
     return Pipeline(stages=[cv, asm, lr])
 
 
-def naive_bayes_pipeline(tokens: str, label: str, smoothing: float = 1.0) -> Pipeline:
-    cv = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=VOCAB_SIZE, minDF=1.0)
+def naive_bayes_pipeline(vocabulary: int, tokens: str, label: str, smoothing: float = 1.0) -> Pipeline:
+    cv = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=vocabulary, minDF=1.0)
     nb = NaiveBayes(featuresCol="features", labelCol=label, smoothing=smoothing, modelType="multinomial")
     return Pipeline(stages=[cv, nb])

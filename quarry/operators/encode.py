@@ -4,8 +4,7 @@
 ``frequencyDesc`` ordering (ties by value), but as a table that can be
 joined, stored and inverted.  The category table is the distinct values of
 one column - a dimension, not the data - so ranking it in one window is
-bounded by the number of categories; callers count the table before
-broadcasting it (see ``plans.visits.fit_visit_encoders``).
+bounded by the number of categories.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest category table that is broadcast to every task.
-MAX_BROADCAST_CATEGORIES = 1_000_000
-
 
 def frequency_index(df: DataFrame, column: str, index: str = "index", count: str = "n",
                     index_type: str = "double") -> DataFrame:

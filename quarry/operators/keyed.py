@@ -11,11 +11,15 @@ pre-aggregated before any shuffle rather than landing whole in one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.store import MergeOnReadTable
 
+log = logging.getLogger(__name__)
+
 CELL = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 #: Resolved state: the top version of each cell with the smallest and largest value written at it.
@@ -46,6 +50,12 @@ def conflicts(state: DataFrame) -> DataFrame:
     return state.where(F.col("lo") != F.col("hi")).select(*CELL, "version")
 
 
+def record_conflicts(found: DataFrame, path: str) -> None:
+    """Store conflicting cells in the folder ``path`` (replaced each time) and log how many there are."""
+    found.write.mode("overwrite").parquet(path)
+    log.info("%d cells with conflicting values are in %s", found.sparkSession.read.schema(found.schema).parquet(path).count(), path)
+
+
 def scan(writes: DataFrame) -> DataFrame:
     """Current value of every non-conflicting cell, in row-key (text) order."""
     return current_cells(resolve(writes)).orderBy(*CELL)
@@ -86,10 +96,10 @@ class CellStore:
     def conflicts(self) -> DataFrame:
         return conflicts(self.state())
 
-    def upsert(self, batch_id: str, writes: DataFrame) -> bool:
+    def upsert(self, batch_id: str, writes: DataFrame) -> None:
         """Merge a batch: touched cells take their highest version over old and new
-        writes; untouched cells stay. A batch id already applied is skipped."""
-        return self.table.apply(batch_id, writes)
+        writes; untouched cells stay. Merging the same writes again changes nothing."""
+        self.table.apply(batch_id, writes)
 
 
 def cells_from_rows(rows: DataFrame, key: str, family: str, qualifiers: list[str], version: int) -> DataFrame:

@@ -6,18 +6,17 @@ same whether rows arrive all at once or in any sequence of batches, and
 lets Spark combine partially on the map side before the shuffle.
 
 :class:`RatingStore` keeps the current table merge-on-read (a base plus one
-delta per batch, compacted periodically) with a log of finished batches, so
-a nightly loader writes only each night's rows, can stop at any point and
-resumes from the last finished batch; rerunning a batch changes nothing.
+delta per load, compacted periodically) and counts the rows merged of each
+night, so a loader reads only nights that are new or have got late rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.store import MergeOnReadTable
+from quarry.session import materialize, path_exists
 
 KEY = ["user_id", "film_id"]
 CURRENT_SCHEMA = "user_id bigint, film_id bigint, stars int, rated_at timestamp"
@@ -49,31 +48,36 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 class RatingStore:
-    """A keyed current-ratings table under ``path`` with a log of applied batches."""
+    """A keyed current-ratings table under ``path`` that knows how many rows of each night it holds."""
+
+    NIGHTS = "night string, n bigint"
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self.spark = spark
+        self.nights_path = f"{path.rstrip('/')}/_nights"
         self.table = MergeOnReadTable(spark, path, CURRENT_SCHEMA, merge_current, compact_every)
 
-    def done_batches(self) -> set[str]:
-        return self.table.done_batches()
-
     def current(self) -> DataFrame:
         return self.table.current()
 
-    def upsert(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge one batch of raw rating rows; returns False when it was already applied."""
-        return self.table.apply(batch_id, valid_ratings(batch).select(*KEY, "stars", "rated_at"))
-
-
-def apply_in_batches(store: RatingStore, ratings: DataFrame, batch_of: F.Column) -> DataFrame:
-    """Apply ``ratings`` batch by batch in ascending ``batch_of`` order, skipping finished ones.
-
-    Only the distinct batch ids (nights) reach the driver.
-    """
-    keyed = ratings.withColumn("_batch", batch_of.cast(T.StringType()))
-    ids = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    done = store.done_batches()
-    for batch_id in ids:
-        if batch_id not in done:
-            store.upsert(batch_id, keyed.where(F.col("_batch") == batch_id).drop("_batch"))
-    return store.current()
+    def merged_nights(self) -> DataFrame:
+        """``(night, n)``: nights merged so far, with the rows they had then."""
+        if not path_exists(self.spark, self.nights_path):
+            return self.spark.createDataFrame([], self.NIGHTS)
+        return self.spark.read.schema(self.NIGHTS).parquet(self.nights_path)
+
+    def load(self, log: DataFrame) -> DataFrame:
+        """Merge the nights of ``log`` that are new or have got more rows, and return the current table.
+
+        They are read in one pass. A night is recorded after its rows are
+        stored, so a stopped run takes it up again, which changes nothing.
+        """
+        night = F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd"), F.lit("unknown"))
+        counts = log.groupBy(night.alias("night")).agg(F.count("*").alias("n"))
+        waiting = materialize(counts.join(self.merged_nights(), ["night", "n"], "left_anti"))
+        nights = [r.night for r in waiting.select("night").collect()]
+        if nights:
+            rows = valid_ratings(log).where(night.isin(nights)).select(*KEY, "stars", "rated_at")
+            self.table.apply(f"{min(nights)} to {max(nights)}", rows)
+            waiting.coalesce(1).write.mode("append").parquet(self.nights_path)
+        return self.current()

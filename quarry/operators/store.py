@@ -1,14 +1,8 @@
-"""Tables kept as folders of Parquet plus a log of applied batches.
+"""A keyed table kept as folders of Parquet plus a log of merged batches.
 
-* :class:`SnapshotTable` - each commit writes the whole new state (for small
-  states such as one row per film).
-* :class:`MergeOnReadTable` - each batch writes only its own delta; reads
-  merge the latest base with later deltas; deltas are compacted periodically.
-
-Folders are always written before their log entry, so a stop in between
-leaves the previous state current, and a batch id already in the log is
-never applied twice. Nothing is deleted: superseded folders stay until an
-operator removes them.
+Each batch writes only its own delta; reads merge the latest base with later
+deltas, and deltas are compacted periodically. Nothing is deleted: superseded
+folders stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -17,45 +11,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-LOG_SCHEMA = "version int, batch string, folder string"
-
-
-class SnapshotTable:
-    """Whole-state snapshots: the latest logged folder is the table."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def log(self) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.version, r.batch, r.folder) for r in rows)
-
-    def done_batches(self) -> set[str]:
-        return {b for _, b, _ in self.log()}
-
-    def current(self) -> DataFrame:
-        entries = self.log()
-        if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(entries[-1][2])
-
-    def commit(self, batch_id: str, state: DataFrame) -> str:
-        """Write ``state`` as the next snapshot and record ``batch_id`` as applied."""
-        entries = self.log()
-        version = (entries[-1][0] + 1) if entries else 1
-        folder = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        state.write.parquet(folder)
-        entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
-        return folder
-
 
 class MergeOnReadTable:
     """A keyed table kept as a base snapshot plus per-batch delta folders.
@@ -66,8 +21,7 @@ class MergeOnReadTable:
     ``compact_every`` deltas, the merged state is written as a new base.
 
     Folders are written before their log entry, so a stop in between leaves
-    the previous state current; a batch id already logged is never applied
-    again.
+    the previous state current.
     """
 
     LOG = "version int, batch string, kind string, folder string"
@@ -88,9 +42,6 @@ class MergeOnReadTable:
             raise
         return sorted((r.version, r.batch, r.kind, r.folder) for r in rows)
 
-    def done_batches(self) -> set[str]:
-        return {b for _, b, kind, _ in self.log() if kind == "delta"}
-
     def _live(self, entries) -> list[str]:
         """Folders of the latest base and the deltas logged after it."""
         last_base = max((i for i, e in enumerate(entries) if e[2] == "base"), default=-1)
@@ -111,16 +62,12 @@ class MergeOnReadTable:
         entry = self.spark.createDataFrame([(version, batch_id, kind, folder)], self.LOG)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
-    def apply(self, batch_id: str, delta: DataFrame) -> bool:
-        """Append one batch (already in table form); returns False if it was applied before."""
-        entries = self.log()
-        if batch_id in {b for _, b, kind, _ in entries if kind == "delta"}:
-            return False
-        self._append(entries, batch_id, "delta", self.resolve(delta))
+    def apply(self, batch_id: str, delta: DataFrame) -> None:
+        """Merge one batch (already in table form). Merging a batch again changes nothing but what is new in it."""
+        self._append(self.log(), batch_id, "delta", self.resolve(delta))
         entries = self.log()
         if len(self._live(entries)) > self.compact_every:
             self.compact()
-        return True
 
     def compact(self) -> None:
         """Write the merged state as a new base; later reads skip the older folders."""

@@ -34,14 +34,16 @@ def hashed_term_counts(docs: DataFrame, doc: str, tokens: str, buckets: int = HA
             .select(doc, F.col("e.indices").alias("bucket"), F.col("e.values").cast("bigint").alias("n")))
 
 
-def tf_idf(counts: DataFrame, doc: str, n_docs: Column) -> DataFrame:
+def tf_idf(counts: DataFrame, doc: str, n_docs: Column, salts: int = 16) -> DataFrame:
     """``(doc, term, weight)`` with weight = n * ln((N + 1) / (df + 1)).
 
     ``n_docs`` is the number of documents N, typically a scalar subquery.
-    Document frequencies are a partial aggregation per term joined back on
-    the term; AQE turns that into a broadcast when the vocabulary is small
-    and splits skewed terms otherwise.
+    Document frequencies are joined back on the term. A term may occur in
+    most documents, so its rows are dealt to ``salts`` keys, each of which
+    has a copy of the frequency.
     """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    copies = df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = counts.withColumn("salt", F.pmod(F.hash(doc), F.lit(salts)))
     weight = F.col("n") * F.ln((n_docs + 1).cast("double") / (F.col("df") + 1).cast("double"))
-    return counts.join(df, "term").select(doc, "term", weight.alias("weight"))
+    return salted.join(copies, ["term", "salt"]).select(doc, "term", weight.alias("weight"))

@@ -9,7 +9,6 @@ atomic: assume one writer per table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from quarry.session import checkpoint_root
 
@@ -78,16 +77,16 @@ def create_table(spark: SparkSession, table: str, columns: str, comment: str | N
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {using}{_options(options)}{extra}")
 
 
-def add_column(spark: SparkSession, table: str, column: str, type_: str, comment: str | None = None) -> bool:
-    """Append a column (old rows read null). Returns False, changing nothing, if it exists."""
-    if column in [c.name for c in spark.catalog.listColumns(table)]:
-        return False
+class ColumnExistsError(ValueError):
+    """The table already has a column of that name."""
+
+
+def add_column(spark: SparkSession, table: str, column: str, type_: str, comment: str | None = None) -> None:
+    """Append a column (old rows read null); raises ColumnExistsError, changing nothing, if it exists."""
+    if column in spark.table(table).columns:
+        raise ColumnExistsError(f"{table} already has a column {column}")
     extra = f" COMMENT '{comment}'" if comment else ""
-    try:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` {type_}{extra})")
-    except AnalysisException:
-        return False
-    return True
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` {type_}{extra})")
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:

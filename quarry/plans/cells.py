@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import keyed
-from quarry.session import read_table, scratch_path
-
-log = logging.getLogger(__name__)
+from quarry.session import materialize, read_table, scratch_path
 
 
 def puts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cell_puts")
 
 
-def cell_table_scan(spark: SparkSession, base_dir: str, report: dict | None = None) -> DataFrame:
-    """Current value of every cell in row-key order; conflicting cells left out and reported."""
-    state = keyed.resolve(puts(spark, base_dir))
-    if report is not None:
-        report["conflicts"] = keyed.conflicts(state)
+def cell_table_scan(spark: SparkSession, base_dir: str, conflicts_path: str | None = None) -> DataFrame:
+    """Current value of every cell in row-key order; conflicting cells are stored in ``conflicts_path`` instead."""
+    state = materialize(keyed.resolve(puts(spark, base_dir)))
+    keyed.record_conflicts(keyed.conflicts(state), conflicts_path or scratch_path(spark, "cell_conflicts"))
     return keyed.current_cells(state).orderBy(*keyed.CELL)
 
 

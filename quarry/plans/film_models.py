@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml.recommend import fit_als, recommend_unseen
+from quarry.ml.recommend import fit_als, number_ids, recommend_unseen
 from quarry.operators import metrics
 from quarry.operators.ratings import current_ratings
 from quarry.operators.sampling import split_side
@@ -27,14 +27,12 @@ def film_rating_als(spark: SparkSession, base_dir: str, report: dict | None = No
     """
     cur = current_ratings(ratings(spark, base_dir))
     pair = F.concat_ws("/", F.col("user_id"), F.col("film_id"))
-    split = materialize(cur.withColumn("side", split_side(pair, 0.75, SEED)))
+    numbered = cur.join(number_ids(cur, "user_id"), "user_id").join(number_ids(cur, "film_id"), "film_id")
+    split = materialize(numbered.withColumn("side", split_side(pair, 0.75, SEED)))
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    model = fit_als(train, "user_id", "film_id", "stars", seed=SEED)
-    # ALS works on 32-bit ids; the result keeps the table's 64-bit id type
-    scored = materialize(model.transform(test).select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.col("film_id").cast("bigint").alias("film_id"),
-        "stars", "prediction"))
+    model = fit_als(train, "user_id_no", "film_id_no", "stars", seed=SEED)
+    scored = materialize(model.transform(test).select("user_id", "film_id", "stars", "prediction"))
     n_test = test.count()
     fit = metrics.rmse(scored, "stars", "prediction").collect()[0]
     dropped = n_test - fit.n
@@ -44,15 +42,19 @@ def film_rating_als(spark: SparkSession, base_dir: str, report: dict | None = No
     return scored
 
 
-def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """For every user, the ``k`` best-scored films they have no rating row for, with titles."""
+def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5, chosen: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best-scored films that a user has no rating row for, with titles.
+
+    For every user with a current rating, or those of ``chosen(user_id)``.
+    """
     log_rows = ratings(spark, base_dir)
     cur = materialize(current_ratings(log_rows))
-    model = fit_als(cur, "user_id", "film_id", "stars", seed=SEED)
-    seen = materialize(log_rows.select("user_id", "film_id").distinct())
-    n_items = cur.select("film_id").distinct().count()
-    recs = recommend_unseen(model, seen, "user_id", "film_id", k, n_items)
+    users, items = number_ids(cur, "user_id"), number_ids(cur, "film_id")
+    model = fit_als(cur.join(users, "user_id").join(items, "film_id"), "user_id_no", "film_id_no", "stars", seed=SEED)
+    seen = log_rows.select("user_id", "film_id").distinct().join(users, "user_id").join(items, "film_id")
+    seen = materialize(seen.select("user_id_no", "film_id_no"))
+    wanted = users.join(chosen, "user_id", "left_semi") if chosen is not None else None
+    recs = recommend_unseen(model, seen, "user_id_no", "film_id_no", k, items.count(), users=wanted)
     titles = films(spark, base_dir).select("film_id", "title")
-    recs = recs.select(F.col("user_id").cast("bigint").alias("user_id"), "rank",
-                       F.col("film_id").cast("bigint").alias("film_id"), "score")
-    return recs.join(titles, "film_id", "left").select("user_id", "rank", "film_id", "title", "score")
+    return (recs.join(users, "user_id_no").join(items, "film_id_no").join(titles, "film_id", "left")
+            .select("user_id", "rank", "film_id", "title", "score"))

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics
-from quarry.operators.ratings import RatingStore, apply_in_batches, current_ratings
+from quarry.operators.ratings import RatingStore, current_ratings
 from quarry.session import read_table, scratch_path
 
 #: Relative standard deviation of the distinct-user sketch (HyperLogLog++).
@@ -22,18 +21,9 @@ def films(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "films")
 
 
-def current_ratings_build(spark: SparkSession, base_dir: str, store_path: str | None = None,
-                          nightly: bool = False) -> DataFrame:
-    """The current ratings table, maintained as a keyed store.
-
-    By default the whole log is one batch (the merge rule makes this equal to
-    applying every night in order); ``nightly=True`` applies one batch per
-    ``loaded_at`` night and can resume after a stop.
-    """
-    store = RatingStore(spark, store_path or scratch_path(spark, "current_ratings"))
-    log = ratings(spark, base_dir)
-    batch = F.date_format(F.col("loaded_at"), "yyyy-MM-dd") if nightly else F.lit("all")
-    return apply_in_batches(store, log, batch)
+def current_ratings_build(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """The current ratings table, maintained as a keyed store that merges what each night has added."""
+    return RatingStore(spark, store_path or scratch_path(spark, "current_ratings")).load(ratings(spark, base_dir))
 
 
 def film_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,13 +126,14 @@ def film_index_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_prediction_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE of predicting each current rating by its film's mean stars.
 
-    Film means are a partial aggregation joined back by film id, rather than
-    a window per film, so the most popular film does not pile into one task.
+    A film's squared errors around its mean follow from its count, sum and sum
+    of squares, so no rating is joined with its film's mean.
     """
-    cur = current_ratings(ratings(spark, base_dir))
-    means = cur.groupBy("film_id").agg(F.avg("stars").alias("prediction"))
-    scored = cur.join(means, "film_id").select(F.col("stars").alias("label"), "prediction")
-    return metrics.rmse(scored)
+    stars = F.col("stars").cast("bigint")
+    films_ = current_ratings(ratings(spark, base_dir)).groupBy("film_id").agg(
+        F.count("*").alias("n"), F.sum(stars).alias("s"), F.sum(stars * stars).alias("q"))
+    errors = F.sum((F.col("n") * F.col("q") - F.col("s") * F.col("s")) / F.col("n"))
+    return films_.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sqrt(errors / F.sum("n")).alias("rmse"))
 
 
 _CURRENT = r"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ALNUM_PATTERN, code_points, unicode_words
-from quarry.ml.text import naive_bayes_pipeline
+from quarry.ml.text import naive_bayes_pipeline, vocabulary_size
 from quarry.operators.sampling import split_side
 from quarry.session import read_table
 
@@ -39,7 +39,8 @@ def mail_spam_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
         "message_id", unicode_words(text, ALNUM_PATTERN).alias("words"),
         F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"),
         split_side(F.col("message_id"), 0.75, SEED).alias("side"))
-    model = naive_bayes_pipeline("words", "label").fit(rows.where(F.col("side") == "train"))
+    train = rows.where(F.col("side") == "train")
+    model = naive_bayes_pipeline(vocabulary_size(train, "words"), "words", "label").fit(train)
     return model.transform(rows.where(F.col("side") == "test")).select("message_id", "label", "prediction")
 
 

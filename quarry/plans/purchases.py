@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from quarry.functions.parse import SIGNED_INT, int_or_null, piece, split_trimmed
 from quarry.session import read_table
 
-#: Money is summed exactly as a decimal with this many fraction digits.
+#: Money is summed exactly as a decimal with twelve fraction digits; what an amount has beyond it is summed apart.
 AMOUNT_TYPE = "decimal(38,12)"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def purchases(lines: DataFrame) -> DataFrame:
-    """Usable purchase lines as ``(customer_id, product_id, amount)``.
+    """Usable purchase lines as ``(customer_id, product_id, amount, beyond)``.
 
     Exactly three comma pieces, trimmed; integer ids (leading zeros allowed)
-    and a decimal amount with an optional minus sign.
+    and a decimal amount with an optional minus sign, which is the exact
+    ``amount`` plus what is ``beyond`` its type.
     """
     pieces = split_trimmed(F.col("line"), ",")
     amount = piece(pieces, 3)
@@ -25,17 +26,23 @@ def purchases(lines: DataFrame) -> DataFrame:
         F.size(pieces).alias("n"),
         int_or_null(piece(pieces, 1), SIGNED_INT, "bigint").alias("customer_id"),
         int_or_null(piece(pieces, 2), SIGNED_INT, "bigint").alias("product_id"),
-        F.when(amount.rlike(AMOUNT_PATTERN), amount.try_cast(AMOUNT_TYPE)).alias("amount"))
-    return (parsed.where((F.col("n") == 3) & F.col("customer_id").isNotNull()
-                         & F.col("product_id").isNotNull() & F.col("amount").isNotNull())
-            .drop("n"))
+        F.when(amount.rlike(AMOUNT_PATTERN), amount).alias("text"))
+    usable = parsed.where((F.col("n") == 3) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("text").isNotNull())
+    fits = F.length(F.regexp_extract("text", r"^-?0*([0-9]*)", 1)) <= 26
+    main = F.when(fits, F.regexp_extract("text", r"^(-?[0-9]+(\.[0-9]{1,12})?)", 1).try_cast(AMOUNT_TYPE))
+    # Digits after the twelfth fraction digit, or all of an amount too large for the type.
+    fine = F.regexp_extract("text", r"\.[0-9]{12}([0-9]+)", 1)
+    sign = F.when(F.col("text").startswith("-"), "-").otherwise("")
+    rest = F.when(~fits, F.col("text")).when(fine != "", F.concat(sign, F.lit("0.000000000000"), fine))
+    return usable.select("customer_id", "product_id", F.coalesce(main, F.lit(0)).cast(AMOUNT_TYPE).alias("amount"),
+                         F.coalesce(rest.try_cast("double"), F.lit(0.0)).alias("beyond"))
 
 
 def spend_per_customer(lines: DataFrame) -> DataFrame:
     """Exact total per customer; the sum is partial per partition, so a customer
     holding a large share of lines does not create a hot task."""
     return (purchases(lines).groupBy("customer_id")
-            .agg(F.sum("amount").cast("double").alias("total")))
+            .agg((F.sum("amount").cast("double") + F.sum("beyond")).alias("total")))
 
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:

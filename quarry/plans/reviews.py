@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import (ascii_only_words, code_points, english_stop_words, unicode_words,
                                    whitespace_tokens, word_count)
-from quarry.ml.text import count_logit_pipeline
+from quarry.ml.text import count_logit_pipeline, vocabulary_size
 from quarry.operators import metrics
 from quarry.operators.sampling import sample_by_key, split_side
 from quarry.operators.terms import hashed_term_counts, term_counts, tf_idf
@@ -193,6 +193,7 @@ def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame
                     whitespace_tokens(F.col("review")).alias("tokens"),
                     split_side(F.col("review_id"), 0.75, SEED).alias("side")))
     rows = remove_stop_words(rows, "tokens", "refined").withColumn("n_tokens", F.size("refined").cast("double"))
-    model = count_logit_pipeline("refined", ["n_tokens"], "label").fit(rows.where(F.col("side") == "train"))
+    train = rows.where(F.col("side") == "train")
+    model = count_logit_pipeline(vocabulary_size(train, "refined"), "refined", ["n_tokens"], "label").fit(train)
     return (model.transform(rows.where(F.col("side") == "test"))
             .select("review_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")))

@@ -56,6 +56,14 @@ def staff_staged_load(spark: SparkSession, base_dir: str, database: str = "quarr
     return staged_load(spark, read_table(spark, base_dir, "staff_lines"), database)
 
 
+def _try_to_add(spark: SparkSession, table: str, column: str, *definition: str) -> bool:
+    try:
+        warehouse.add_column(spark, table, column, *definition)
+    except warehouse.ColumnExistsError:
+        return False
+    return True
+
+
 def staff_schema_evolution(spark: SparkSession, base_dir: str, database: str = "staffdb",
                            report: dict | None = None) -> DataFrame:
     """Create the commented staff table, load it, widen salary to double, add a commented city.
@@ -66,14 +74,13 @@ def staff_schema_evolution(spark: SparkSession, base_dir: str, database: str = "
     table = f"{database}.staff"
     warehouse.create_table(spark, table, "id INT, name STRING, job STRING, salary DECIMAL(10,0)",
                            comment="staff records", using="csv", options=TAB_DELIMITED)
-    salary_type = warehouse.column_type(spark, table, "salary")
-    rows = staff_rows(spark, base_dir).select(
-        "id", "name", "job", F.col("salary").cast(salary_type).alias("salary"),
-        *([F.col("city")] if "city" in [c.name for c in spark.catalog.listColumns(table)] else []))
+    # Whole amounts of up to ten digits; a larger one is null and its row stays. Later runs find a wider table.
+    salary = F.col("salary").try_cast("decimal(10,0)").cast(warehouse.column_type(spark, table, "salary"))
+    city = [F.lit(None).cast("string").alias("city")] if "city" in spark.table(table).columns else []
+    rows = staff_rows(spark, base_dir).select("id", "name", "job", salary.alias("salary"), *city)
     rows.write.insertInto(table, overwrite=True)
     warehouse.change_column_type(spark, table, "salary", "double", using="csv", options=TAB_DELIMITED)
-    added = warehouse.add_column(spark, table, "city", "string", "city name")
-    again = warehouse.add_column(spark, table, "city", "string", "city name")
+    added, again = (_try_to_add(spark, table, "city", "string", "city name") for _ in range(2))
     log.info("staff_schema_evolution: city added=%s, second add accepted=%s", added, again)
     if report is not None:
         report.update(city_added=added, duplicate_add_accepted=again)
@@ -117,14 +124,16 @@ def keyed_staff_cells(rows: DataFrame, version: int) -> tuple[DataFrame, DataFra
     return good, bad
 
 
-def staff_keyed_load(spark: SparkSession, base_dir: str, version: int = 1, store_path: str | None = None,
-                     report: dict | None = None) -> DataFrame:
-    """Store staff records as versioned ``profile`` cells keyed by id, in the cell store."""
+def staff_keyed_load(spark: SparkSession, base_dir: str, version: int = 1, store_path: str | None = None) -> DataFrame:
+    """Store staff records as versioned ``profile`` cells keyed by id, in the cell store.
+
+    Cells with several values in this load are stored in ``conflicts/`` beside the table instead.
+    """
     good, bad = keyed_staff_cells(staff_rows(spark, base_dir), version)
-    store = keyed.CellStore(spark, store_path or scratch_path(spark, "staff_cells"))
+    path = store_path or scratch_path(spark, "staff_cells")
+    store = keyed.CellStore(spark, path)
     store.upsert(f"staff-v{version}", good)
-    if report is not None:
-        report["conflicts"] = bad
+    keyed.record_conflicts(bad, f"{path}/conflicts")
     return store.current()
 
 

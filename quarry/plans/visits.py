@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import udfs
 from quarry.operators import metrics, profile
-from quarry.operators.encode import MAX_BROADCAST_CATEGORIES, frequency_index, one_hot
+from quarry.operators.encode import frequency_index, one_hot
 from quarry.session import materialize, read_table, scratch_path
 
 NUMERIC = ["age", "repeat_visitor", "web_pages_viewed", "status"]
@@ -71,14 +71,13 @@ def fit_visit_encoders(fit_rows: DataFrame) -> list[tuple[str, DataFrame, int]]:
     """Frequency indexes of engine and country learned from ``fit_rows``.
 
     Each category table is materialised once and its size counted; like
-    StringIndexer's labels, the number of categories is model-sized. A
-    table is broadcast only when that count is under the limit.
+    StringIndexer's labels, the number of categories is model-sized.
     """
     encoders = []
     for col in CATEGORIES:
         table = materialize(frequency_index(fit_rows, col, index=f"{col}_idx").drop("n"))
         k = table.count()
-        encoders.append((col, F.broadcast(table) if k <= MAX_BROADCAST_CATEGORIES else table, k))
+        encoders.append((col, table, k))
     return encoders
 
 
@@ -128,15 +127,20 @@ def visitor_age_udfs(spark: SparkSession, base_dir: str) -> DataFrame:
                     udfs.times(F.col("web_pages_viewed"), F.col("age")).alias("pages_x_age"))
 
 
+#: Tells nulls from empty texts, and keeps quotes and backslashes as they are.
+CSV_NULL = "\\N"
+CSV_TEXT = {"nullValue": CSV_NULL, "escape": '"'}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; values are written exactly (no trimming), null as empty."""
+    """CSV with a header; values are written exactly (no trimming), null as ``CSV_NULL``."""
     (df.write.mode("errorifexists")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .options(**CSV_TEXT).option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("inferSchema", True)
+    return (spark.read.options(**CSV_TEXT).option("multiLine", True).option("header", True).option("inferSchema", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

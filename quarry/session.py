@@ -57,13 +57,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path).exists(_path(spark, path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path).getFileStatus(_path(spark, path)).isDirectory()
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import keyed
 from quarry.operators.keyed import CellStore
-from quarry.session import scratch_path
-from quarry.streaming.source import path_exists, run_to_end, stream_table
+from quarry.session import path_exists, scratch_path
+from quarry.streaming.source import run_to_end, stream_table
 
 
 def append_new_keys(batch: DataFrame, target: str, key: str, partition_by: list[str] | None = None) -> None:
@@ -46,24 +47,26 @@ def review_stream_dedup(spark: SparkSession, base_dir: str, work_path: str | Non
 
 
 def cell_put_stream_apply(spark: SparkSession, base_dir: str, work_path: str | None = None,
-                          max_files_per_trigger: int | None = None, report: dict | None = None) -> DataFrame:
-    """Apply the stream of cell writes to the stored keyed table, batch by batch."""
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the stream of cell writes to the stored keyed table, batch by batch.
+
+    Cells left out for conflicting values are stored in ``conflicts/``.
+    """
     work = work_path or scratch_path(spark, "cell_put_stream_apply")
     store = CellStore(spark, f"{work}/table")
     source = stream_table(spark, base_dir, "cell_puts", max_files_per_trigger)
     run_to_end(source.writeStream.foreachBatch(lambda b, e: store.upsert(f"epoch-{e}", b)),
                f"{work}/checkpoint")
-    if report is not None:
-        report["conflicts"] = store.conflicts()
+    keyed.record_conflicts(store.conflicts(), f"{work}/conflicts")
     return store.current()
 
 
 def land_lines(batch: DataFrame, target: str, files: str, epoch: int) -> None:
-    """Write the batch's files not landed before, partitioned by kind and batch,
-    then record those files as done.
+    """Write the batch's lines not landed before, partitioned by kind and batch,
+    then record their files.
 
-    Files already recorded by another batch are skipped with an anti-join
-    against the small done-files table (one row per file). Both writes
+    Only if the small table of files says that an earlier batch landed part of
+    a file are its landed lines looked up and left out. Both writes
     replace only this batch's partitions (dynamic partition overwrite), so a
     replay after a stop rewrites them instead of adding a second copy.
     """
@@ -71,8 +74,11 @@ def land_lines(batch: DataFrame, target: str, files: str, epoch: int) -> None:
     rows = batch.select("file_name", "line_no", "line",
                         F.substring_index(F.col("file_name"), "/", 1).alias("kind"))
     if path_exists(spark, files):
-        done = spark.read.parquet(files).where(F.col("batch") != epoch).select("file_name")
-        rows = rows.join(done, "file_name", "left_anti")
+        done = spark.read.parquet(files).where(F.col("batch") != epoch).select("file_name").distinct()
+        begun = done.join(rows.select("file_name").distinct(), "file_name", "left_semi")
+        if not begun.isEmpty():
+            landed = spark.read.parquet(target).where(F.col("batch") != epoch).join(begun, "file_name", "left_semi")
+            rows = rows.join(landed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     (rows.withColumn("batch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "batch").parquet(target))
     if not path_exists(spark, target):

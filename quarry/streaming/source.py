@@ -2,62 +2,33 @@
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-log = logging.getLogger(__name__)
+from quarry.session import is_folder, table_path
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) in ``base_dir``.
+    """Stream the table ``<base_dir>/<name>.parquet``, a folder of part files or a single file.
 
-    New files landing in the folder are picked up by later runs; the
+    Part files landing in the folder are picked up by later runs; the
     source's own log in the checkpoint records which files were read.
     """
-    schema = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
-
-
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> int:
-    """Process everything available now, in as many micro-batches as needed, then stop.
-
-    Returns the number of rows the stateful operators dropped as older than
-    the watermark (0 for an input that arrives in event-time order); a
-    non-zero value is logged as a warning.
-    """
-    return run_all_to_end([(writer, checkpoint)])[0]
-
-
-def run_all_to_end(queries: list[tuple[DataStreamWriter, str]]) -> list[int]:
-    """Start independent streaming queries together and wait for all of them.
-
-    Each has its own checkpoint and sink, so they share the cluster instead
-    of running one after another. Returns the watermark drops per query.
-    """
-    started = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in queries]
-    for query in started:
-        query.awaitTermination()
-    for query in started:
-        if query.exception() is not None:
-            raise query.exception()
-    drops = []
-    for query in started:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                      for progress in query.recentProgress for op in progress.get("stateOperators", []))
-        if dropped:
-            log.warning("stream %s dropped %d rows older than its watermark", query.name or query.id, dropped)
-        drops.append(dropped)
-    return drops
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream reads folders only, so a single file is picked from its folder by name.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)
+
+
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, in as many micro-batches as needed, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

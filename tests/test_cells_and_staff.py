@@ -35,7 +35,7 @@ def test_upsert_twice_changes_nothing(spark, odd, tmp_path):
     store.upsert("a", writes.where(F.col("version") % 2 == 0))
     store.upsert("b", writes.where(F.col("version") % 2 == 1))
     first = sorted(store.current().collect())
-    assert not store.upsert("b", writes.where(F.col("version") % 2 == 1))
+    store.upsert("b", writes.where(F.col("version") % 2 == 1))
     assert sorted(store.current().collect()) == first
     assert first == sorted(cells.cell_table_scan(spark, odd).collect())
 
@@ -98,3 +98,36 @@ def test_resolution_matches_brute_force_on_built_rows(spark):
     assert {tuple(r) for r in keyed.conflicts(state).collect()} == want_conflicts
     # Resolving the resolved state again changes nothing.
     assert sorted(keyed.resolve(state).collect()) == sorted(state.collect())
+
+
+# Made-up writes: one cell with two values at its newest version.
+PUTS = [("1", "profile", "name", "Ana", 1), ("1", "profile", "name", "Eva", 2), ("2", "profile", "name", "Leo", 3), ("2", "profile", "name", "Lea", 3)]
+PUTS_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
+
+
+def test_kept_store_takes_new_writes(spark, tmp_path):
+    spark.createDataFrame(PUTS, PUTS_SCHEMA).write.parquet(str(tmp_path / "cell_puts.parquet"))
+    first = cells.cell_table_upsert(spark, str(tmp_path), cutoff=1, store_path=str(tmp_path / "store"))
+    assert [r.value for r in first.collect()] == ["Eva"]
+    spark.createDataFrame([("1", "profile", "name", "Ida", 9)], PUTS_SCHEMA).write.mode("append").parquet(str(tmp_path / "cell_puts.parquet"))
+    again = cells.cell_table_upsert(spark, str(tmp_path), cutoff=1, store_path=str(tmp_path / "store"))
+    assert [r.value for r in again.collect()] == ["Ida"]
+
+
+def test_conflicting_cells_are_stored(spark, tmp_path):
+    from quarry.streaming import feeds
+    spark.createDataFrame(PUTS, PUTS_SCHEMA).write.parquet(str(tmp_path / "cell_puts.parquet"))
+    cells.cell_table_scan(spark, str(tmp_path), str(tmp_path / "scan"))
+    feeds.cell_put_stream_apply(spark, str(tmp_path), str(tmp_path / "stream"))
+    spark.createDataFrame([("7,Ana,Clerk,10,Lom",), ("7,Ana,Cook,10,Lom",)], "line string").write.parquet(str(tmp_path / "staff_lines.parquet"))
+    staff.staff_keyed_load(spark, str(tmp_path), store_path=str(tmp_path / "staff"))
+    for folder, want in (("scan", ("2", "name")), ("stream/conflicts", ("2", "name")), ("staff/conflicts", ("7", "job"))):
+        assert [(r.row_key, r.qualifier) for r in spark.read.parquet(str(tmp_path / folder)).collect()] == [want]
+
+
+def test_schema_evolution_is_the_same_on_every_run(spark, tmp_path):
+    # The second salary has more digits than the first table's type.
+    spark.createDataFrame([("1,Ana,Cook,10.6,Lom",), ("2,Leo,Cook,99999999999,Lom",)], "line string").write.parquet(str(tmp_path / "staff_lines.parquet"))
+    for _ in range(2):
+        staff.staff_schema_evolution(spark, str(tmp_path), database="staffdb_twice")
+        assert sorted((r.id, r.salary, r.city) for r in spark.table("staffdb_twice.staff").collect()) == [(1, 11.0, None), (2, None, None)]

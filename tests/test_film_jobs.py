@@ -42,17 +42,21 @@ def _made_up_log(spark):
                                        "loaded_at timestamp")
 
 
-def test_nightly_batches_equal_one_batch(spark, tmp_path):
+def test_store_takes_up_new_nights_and_late_rows(spark, tmp_path):
     from pyspark.sql import functions as F
-    from quarry.operators.ratings import RatingStore, apply_in_batches, current_ratings
+    from quarry.operators.ratings import RatingStore, current_ratings
     log = _made_up_log(spark)
-    store = RatingStore(spark, str(tmp_path / "nightly"))
-    nightly = apply_in_batches(store, log, F.date_format("loaded_at", "yyyy-MM-dd"))
-    assert sorted(nightly.collect()) == sorted(current_ratings(log).collect())
-    assert {(r.user_id, r.film_id, r.stars) for r in nightly.collect()} == {(1, 10, 2), (2, 10, 3), (3, 12, 4)}
-    # a restart skips finished nights and changes nothing
-    again = apply_in_batches(store, log, F.date_format("loaded_at", "yyyy-MM-dd"))
-    assert sorted(again.collect()) == sorted(nightly.collect())
+    nights = sorted(r[0] for r in log.select(F.to_date("loaded_at")).distinct().collect())
+    store = RatingStore(spark, str(tmp_path / "store"))
+    for last in nights:  # one run a night
+        part = log.where(F.to_date("loaded_at") <= last)
+        assert sorted(store.load(part).collect()) == sorted(current_ratings(part).collect())
+    written = len(store.table.log())
+    assert sorted(store.load(log).collect()) == sorted(current_ratings(log).collect())
+    assert len(store.table.log()) == written  # nothing new, nothing written
+    late = log.union(log.where(F.to_date("loaded_at") == nights[0]).limit(1).withColumn("film_id", F.lit(99).cast("bigint")).withColumn("stars", F.lit(4)))
+    assert sorted(store.load(late).collect()) == sorted(current_ratings(late).collect())
+    assert store.current().where("film_id = 99").count() == 1
 
 
 def test_rerun_changes_nothing(spark, odd, tmp_path):

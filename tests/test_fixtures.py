@@ -14,21 +14,38 @@ def lines(spark, values):
     return spark.createDataFrame([("f.csv", v) for v in values], "file_name string, line string")
 
 
-def test_purchase_lines_from_a_small_file(spark):
-    # Five made-up purchase lines plus dirty ones; totals are worked out by hand.
-    df = lines(spark, ["44,1,37.45", "35,2,78.97", "0044,3,40.38", "47,4,14.98", " 47 , 5 , 0.00 ",
-                       "customer_id,product_id,amount", "", "3,4", "9,9,abc", "9,9,", "12,1,-5.50"])
+def test_purchase_totals(spark):
+    # One made-up customer per case: padding and leading zeros, a refund, tiny and huge amounts, a broken number.
+    cases = {
+        1: (["1,900,0.10", " 01 ,901, 0.20 ", "001,900,0.30"], 0.6),
+        2: (["2,900,5", "2,900,-8.25"], -3.25),
+        3: (["3,900,0.0000000000004"] * 5, 2e-12),
+        4: (["4,900," + "9" * 30], 1e30),
+        5: (["5,900,1.5\r", "5,900,2.5"], 2.5),
+    }
+    broken = ["6,900", "6,900,1,1", "6,x,1", "x,900,1", "6,900,", "6,900,1e3", "6,900,.5", ""]
+    df = lines(spark, [line for given, _ in cases.values() for line in given] + broken)
     got = {r.customer_id: r.total for r in purchases.spend_per_customer(df).collect()}
-    assert got == {44: pytest.approx(77.83), 35: pytest.approx(78.97), 47: pytest.approx(14.98), 12: -5.5}
-
-
-def test_view_lines_padding_and_codes(spark):
-    df = lines(spark, ["196 001 3 881250949", "186\t002\t3\t891717742", "  22   001  1  878887116 ",
-                       "244 1 2 880606923", "1 002 x 5", "7 003 4", "", "5 003 4 1 extra"])
-    counts = {r.film_code: r.n for r in views.film_code_counts(df).collect()}
-    assert counts == {"001": 2, "002": 2, "1": 1, "003": 2}
-    hist = {r.stars: r.n for r in views.star_histogram(df).collect()}
-    assert hist == {3: 2, 1: 1, 2: 1}
+    assert got == {c: pytest.approx(total, rel=1e-12) for c, (_, total) in cases.items()}
+
+
+def test_view_lines_by_their_reason(spark):
+    # Made-up lines: each rejected one breaks one rule.
+    good = ["50 000007 4 1735689600000", "\t51   000007\t2 1735689600001  ", "52 7 5 0"]
+    bad = ["50 000007 4", "50 000007 4 1735689600000 x", "-5 000007 4 1735689600000", "50 000007 four 1735689600000",
+           "50 000007 4 1735689600000000000", "50 000007 4 soon", "50 000007 4 1735689600000\r", " "]
+    checked = {r.line: r.reason for r in views.view_records(lines(spark, good + bad)).collect()}
+    assert {line for line, reason in checked.items() if reason is None} == set(good)
+    assert set(checked) == set(good + bad)
+    assert {r.stars: r.n for r in views.star_histogram(lines(spark, good + bad)).collect()} == {4: 1, 2: 1, 5: 1}
+
+
+def test_csv_keeps_texts_as_they_are(spark, tmp_path):
+    from quarry.plans import visits
+    texts = ["", "a\nb", 'say "hi", \\ there', " padded ", None, "\\", "x"]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "country string, age int")
+    visits.export_csv(df, str(tmp_path / "csv"))
+    assert {r.age: r.country for r in visits.read_csv_inferred(spark, str(tmp_path / "csv")).collect()} == dict(enumerate(texts))
 
 
 def test_member_lines_strict_and_lenient(spark, tmp_path):

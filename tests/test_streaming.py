@@ -1,6 +1,7 @@
 import shutil
 
 import duckdb
+import pytest
 
 from quarry.plans import cells
 from quarry.streaming import feeds, ratings
@@ -8,7 +9,7 @@ from tests.oracle import assert_same
 
 
 def _split_copy(src_dir, name, dst_dir, parts, order="1"):
-    """Write a table as several Parquet files, in ``order``, so that the stream sees several micro-batches.
+    """Write a table as a folder of several Parquet files, in ``order``, so that the stream sees several micro-batches.
 
     Rows are numbered once, so ties in ``order`` cannot move a row between files.
     """
@@ -17,10 +18,11 @@ def _split_copy(src_dir, name, dst_dir, parts, order="1"):
                 f"FROM '{src_dir}/{name}.parquet'")
     n = con.execute("SELECT count(*) FROM t").fetchall()[0][0]
     step = max(1, -(-n // parts))
-    con.execute(f"COPY (SELECT * EXCLUDE (_rn) FROM t LIMIT 0) TO '{dst_dir}/{name}.parquet'")
+    folder = dst_dir / f"{name}.parquet"
+    folder.mkdir()
     for i in range(parts):
         con.execute(f"COPY (SELECT * EXCLUDE (_rn) FROM t WHERE _rn > {i * step} AND _rn <= {(i + 1) * step}) "
-                    f"TO '{dst_dir}/{name}-part{i:03d}.parquet'")
+                    f"TO '{folder}/part-{i:03d}.parquet'")
 
 
 def test_film_counts(spark, odd, tmp_path):
@@ -32,10 +34,8 @@ def test_film_counts_restart_does_not_double_count(spark, odd, tmp_path):
     src.mkdir()
     _split_copy(odd, "film_ratings", src, 4, order="loaded_at")
     work = str(tmp_path / "w")
-    report = {}
-    first = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2, report=report)
+    first = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2)
     assert_same(first, odd, ratings.FILM_COUNTS_SQL)
-    assert report["dropped_by_watermark"] == 0
     again = ratings.rating_stream_film_counts(spark, str(src), work, max_files_per_trigger=2)
     assert_same(again, odd, ratings.FILM_COUNTS_SQL)
 
@@ -92,11 +92,27 @@ def test_landed_ingest_rerun_adds_nothing(spark, odd, tmp_path):
     assert files.count() == files.select("file_name").distinct().count() == out.select("file_name").distinct().count()
 
 
-def test_out_of_order_feed_is_reported(spark, odd, tmp_path):
-    # Files landed newest first: the watermark drops old rows, and the job says how many.
-    src = tmp_path / "src"
-    src.mkdir()
-    _split_copy(odd, "film_ratings", src, 4, order="loaded_at DESC")
-    report = {}
-    ratings.rating_stream_film_counts(spark, str(src), str(tmp_path / "w"), max_files_per_trigger=1, report=report)
-    assert report["dropped_by_watermark"] > 0
+@pytest.mark.parametrize("job,sql", [(ratings.rating_stream_film_counts, ratings.FILM_COUNTS_SQL),
+                                     (ratings.rating_stream_daily_windows, ratings.DAILY_WINDOWS_SQL)])
+def test_files_read_newest_first_lose_nothing(spark, odd, tmp_path, job, sql):
+    _split_copy(odd, "film_ratings", tmp_path, 4, order="loaded_at DESC")
+    assert_same(job(spark, str(tmp_path), str(tmp_path / "w"), max_files_per_trigger=1), odd, sql)
+
+
+TABLE_OF = {ratings.rating_stream_film_counts: "film_ratings", ratings.rating_stream_daily_windows: "film_ratings",
+            feeds.cell_put_stream_apply: "cell_puts", feeds.review_stream_dedup: "film_reviews", feeds.landed_file_ingest: "text_lines"}
+
+
+@pytest.mark.parametrize("job", TABLE_OF, ids=lambda job: job.__name__)
+def test_part_files_added_later_and_neighbouring_tables(spark, odd, tmp_path, job):
+    name = TABLE_OF[job]
+    _split_copy(odd, name, tmp_path, 3)
+    shutil.copy(f"{odd}/{name}.parquet", tmp_path / f"{name}_old.parquet")  # another table, not to be read
+    last = tmp_path / f"{name}.parquet" / "part-002.parquet"
+    last.rename(tmp_path / "later")
+    job(spark, str(tmp_path), str(tmp_path / "w"))
+    (tmp_path / "later").rename(last)
+    grown = job(spark, str(tmp_path), str(tmp_path / "w"))
+    whole = job(spark, odd, str(tmp_path / "whole"))
+    assert sorted(map(str, grown.collect())) == sorted(map(str, whole.collect()))
+    assert grown.count() > 0

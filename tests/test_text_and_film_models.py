@@ -57,3 +57,18 @@ def test_recommendations(spark, sf001):
     assert set(by_user) <= set(candidates)
     for user, n in candidates.items():
         assert len(by_user.get(user, [])) == min(5, n)
+
+
+def test_recommendations_for_large_ids_and_chosen_users(spark, tmp_path):
+    # Made-up ratings with ids beyond 32 bits.
+    import datetime as dt
+    day, base = dt.datetime(2025, 1, 1), 5_000_000_000
+    rows = [(base + u, base + f, 1 + (u * f) % 5, day, day) for u in range(12) for f in range(15) if (u + f) % 3]
+    spark.createDataFrame(rows, "user_id bigint, film_id bigint, stars int, rated_at timestamp, loaded_at timestamp").write.parquet(str(tmp_path / "film_ratings.parquet"))
+    spark.createDataFrame([(base + f, f"Film {f}") for f in range(15)], "film_id bigint, title string").write.parquet(str(tmp_path / "films.parquet"))
+    everyone = film_models.film_recommend_unseen(spark, str(tmp_path), k=3).collect()
+    rated = {(u, f) for u, f, *_ in rows}
+    assert len(everyone) == 36 and not any((r.user_id, r.film_id) in rated for r in everyone)
+    one = film_models.film_recommend_unseen(spark, str(tmp_path), k=3, chosen=spark.createDataFrame([(base + 4,)], "user_id bigint")).collect()
+    assert [(r.rank, r.film_id) for r in sorted(one)] == [(r.rank, r.film_id) for r in sorted(everyone) if r.user_id == base + 4]
+    assert film_models.film_rating_als(spark, str(tmp_path)).where(f"user_id < {base}").count() == 0
