@@ -155,7 +155,7 @@ def _page_number(record_id: str | None) -> int | None:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The page records of all archives named by ``archives(path)``, a task per archive.
+    """The page records of all archives named by ``archives(path)``, a task per partition of that table.
 
     Columns ``page_id, url, record_type, payload_bytes, payload_digest``
     (SHA-1 in hex), ``refers_to`` and ``payload`` (null for revisits). A
@@ -184,7 +184,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, r, strict=True)) for r in rows], kinds)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    return archives.select("path").mapInArrow(
         read, "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary")
 
 
