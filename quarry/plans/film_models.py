@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from quarry.operators import metrics
 from quarry.operators.ratings import current_ratings
 from quarry.operators.sampling import split_side
 from quarry.plans.films import films, ratings
-from quarry.session import materialize
+from quarry.session import materialize, read_table, scratch_path
 
 log = logging.getLogger(__name__)
 SEED = 42
@@ -42,19 +43,47 @@ def film_rating_als(spark: SparkSession, base_dir: str, report: dict | None = No
     return scored
 
 
-def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5, chosen: DataFrame | None = None) -> DataFrame:
-    """The ``k`` best-scored films that a user has no rating row for, with titles.
-
-    For every user with a current rating, or those of ``chosen(user_id)``.
-    """
-    log_rows = ratings(spark, base_dir)
-    cur = materialize(current_ratings(log_rows))
+def save_film_model(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Fit ALS on all current ratings and save it below ``path`` with the numbers of its users and films."""
+    cur = materialize(current_ratings(ratings(spark, base_dir)))
     users, items = number_ids(cur, "user_id"), number_ids(cur, "film_id")
     model = fit_als(cur.join(users, "user_id").join(items, "film_id"), "user_id_no", "film_id_no", "stars", seed=SEED)
+    model.write().overwrite().save(f"{path}/model")
+    users.write.mode("overwrite").parquet(f"{path}/users")
+    items.write.mode("overwrite").parquet(f"{path}/films")
+
+
+def recommend_from(spark: SparkSession, base_dir: str, path: str, k: int, chosen: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best films, by the model saved in ``path``, that each user has no rating row for.
+
+    For every user of the model, or those of ``chosen(user_id)``; users without
+    a current rating get no rows, and their number is logged.
+    """
+    model = ALSModel.load(f"{path}/model")
+    users, items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/films")
+    wanted, log_rows = None, ratings(spark, base_dir)
+    if chosen is not None:
+        chosen = chosen.select("user_id").distinct()
+        log.info("%d chosen users have no current rating", chosen.join(users, "user_id", "left_anti").count())
+        wanted = users.join(chosen, "user_id", "left_semi")
+        log_rows = log_rows.join(chosen, "user_id", "left_semi")
     seen = log_rows.select("user_id", "film_id").distinct().join(users, "user_id").join(items, "film_id")
     seen = materialize(seen.select("user_id_no", "film_id_no"))
-    wanted = users.join(chosen, "user_id", "left_semi") if chosen is not None else None
     recs = recommend_unseen(model, seen, "user_id_no", "film_id_no", k, items.count(), users=wanted)
     titles = films(spark, base_dir).select("film_id", "title")
     return (recs.join(users, "user_id_no").join(items, "film_id_no").join(titles, "film_id", "left")
             .select("user_id", "rank", "film_id", "title", "score"))
+
+
+def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For every user with a current rating, the ``k`` best-scored films they have no rating row for, with titles."""
+    path = scratch_path(spark, "film_model")
+    save_film_model(spark, base_dir, path)
+    return recommend_from(spark, base_dir, path, k)
+
+
+def film_recommend_chosen_users(spark: SparkSession, base_dir: str, k: int = 5, chosen: DataFrame | None = None) -> DataFrame:
+    """The same for chosen users only, by default those who have written a review."""
+    path = scratch_path(spark, "film_model")
+    save_film_model(spark, base_dir, path)
+    return recommend_from(spark, base_dir, path, k, chosen if chosen is not None else read_table(spark, base_dir, "film_reviews"))

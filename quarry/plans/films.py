@@ -38,6 +38,17 @@ def film_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "film_id", "title", "n_ratings", "mean_stars", "n1", "n2", "n3", "n4", "n5")
 
 
+def film_rating_histogram_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current stars by release year; films without a year, or not in the catalogue, form the null year."""
+    stars = F.col("stars")
+    per_film = current_ratings(ratings(spark, base_dir)).groupBy("film_id").agg(
+        F.count("*").alias("n"), F.sum(stars).alias("total"), *(F.count_if(stars == s).alias(f"n{s}") for s in range(1, 6)))
+    years = films(spark, base_dir).select("film_id", "release_year")
+    return per_film.join(years, "film_id", "left").groupBy("release_year").agg(
+        F.count("*").alias("n_films"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_stars"),
+        *(F.sum(f"n{s}").alias(f"n{s}") for s in range(1, 6)))
+
+
 def film_raters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct raters per film from mergeable HyperLogLog++ sketches.
 
@@ -144,6 +155,14 @@ WITH cur AS (
 
 CURRENT_RATINGS_BUILD_SQL = _CURRENT + "SELECT user_id, film_id, stars, rated_at FROM cur"
 
+FILM_RATING_HISTOGRAM_BY_YEAR_SQL = _CURRENT + r"""
+SELECT f.release_year, count(DISTINCT c.film_id) AS n_films, count(*) AS n_ratings, avg(c.stars) AS mean_stars,
+  count(*) FILTER (WHERE c.stars = 1) AS n1, count(*) FILTER (WHERE c.stars = 2) AS n2,
+  count(*) FILTER (WHERE c.stars = 3) AS n3, count(*) FILTER (WHERE c.stars = 4) AS n4,
+  count(*) FILTER (WHERE c.stars = 5) AS n5
+FROM cur c LEFT JOIN films f USING (film_id) GROUP BY f.release_year
+"""
+
 FILM_RATING_SUMMARY_SQL = _CURRENT + r"""
 SELECT c.film_id, f.title, count(*) AS n_ratings, avg(c.stars) AS mean_stars,
   count(*) FILTER (WHERE c.stars = 1) AS n1, count(*) FILTER (WHERE c.stars = 2) AS n2,

@@ -113,6 +113,24 @@ def staff_city_earners(spark: SparkSession, base_dir: str, bound: float = 10000.
                      staff=staff_rows(spark, base_dir).select(*STAFF_COLUMNS))
 
 
+def staff_latest_listing(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """One row per staff id: its latest listing by load time, file name and line number.
+
+    Lines without an integer id go to the folder ``rejects_path``.
+    """
+    lines = read_table(spark, base_dir, "staff_file_lines")
+    pieces = split_trimmed(F.col("line"), ",", TRIM)
+    id_text, name, job, salary, city = (F.nullif(piece(pieces, i), F.lit("")) for i in range(1, 6))
+    listed = lines.select(
+        F.when(id_text.rlike(SIGNED_INT), id_text.try_cast("bigint")).alias("id"), "loaded_at", "file_name", "line_no", "line",
+        F.struct(name.alias("name"), job.alias("job"), F.when(salary.rlike(DECIMAL), salary.try_cast("double")).alias("salary"),
+                 city.alias("city")).alias("listing"))
+    listed.where("id is null").select("file_name", "line_no", "loaded_at", "line").write.mode("overwrite").parquet(
+        rejects_path or scratch_path(spark, "staff_rejects"))
+    latest = F.max(F.struct("loaded_at", "file_name", "line_no", "listing")).alias("last")
+    return listed.where("id is not null").groupBy("id").agg(latest).select("id", "last.listing.*", "last.loaded_at")
+
+
 def keyed_staff_cells(rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
     """``(cells, conflicts)``: profile cells per staff id; a cell given two values in one load
     is not written and is reported instead."""
@@ -146,6 +164,15 @@ staff AS (SELECT CAST(s[1] AS INTEGER) AS id, s[2] AS name, s[3] AS job,
           FROM p WHERE regexp_matches(s[1], '^-?[0-9]+$'))
 """
 
+STAFF_LATEST_LISTING_SQL = r"""
+WITH p AS (SELECT *, list_transform(string_split(line, ','), lambda x: nullif(trim(x, ' ' || chr(9) || chr(13)), '')) AS s
+           FROM staff_file_lines)
+SELECT CAST(s[1] AS BIGINT) AS id, s[2] AS name, s[3] AS job,
+       CASE WHEN regexp_matches(s[4], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(s[4] AS DOUBLE) END AS salary,
+       s[5] AS city, loaded_at
+FROM p WHERE regexp_matches(s[1], '^-?[0-9]+$')
+QUALIFY row_number() OVER (PARTITION BY CAST(s[1] AS BIGINT) ORDER BY loaded_at DESC, file_name DESC, line_no DESC) = 1
+"""
 STAFF_STAGED_LOAD_SQL = _STAFF + "SELECT id, name, job, salary, city FROM staff"
 STAFF_SALARY_BY_CITY_SQL = _STAFF + "SELECT city, sum(salary) AS total_salary FROM staff GROUP BY city"
 STAFF_LOOKUP_BY_ID_SQL = _STAFF + "SELECT id, name, job, salary, city FROM staff WHERE id = 1002"

@@ -8,10 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml import classify, cluster
+from quarry.ml import classify, cluster, regression
+from quarry.operators import metrics
 from quarry.operators.sampling import split_side
 from quarry.plans.visits import assemble_visit_features, complete_visits, fit_visit_encoders, visits
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 
 SEED = 42
 NUMERIC = ["age", "repeat_visitor", "web_pages_viewed"]
@@ -45,6 +46,21 @@ def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None =
     return classify.scored(model, test_x, "status")
 
 
+def visit_pages_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages viewed explained by age, repeat visit and conversion, with the fit's quality on both sides of a 70/30 split."""
+    features, label = ["age", "repeat_visitor", "status"], "web_pages_viewed"
+    rows = visits(spark, base_dir).where("age is not null").select(*features, label)
+    rows = materialize(rows.where(" and ".join(f"{c} is not null" for c in [*features, label])).withColumn("is_train", F.rand(SEED) < 0.7))
+    model = regression.fit_linear(rows.where("is_train"), features, label)
+    slopes, intercept = regression.coefficients(model)
+    scored = model.transform(rows).select("is_train", F.col(label).alias("label"), "prediction")
+    train, test = (metrics.regression_metrics(scored.where(F.col("is_train") == side)) for side in (True, False))
+    both = train.select(F.col("n").alias("n_train"), F.col("r2").alias("r2_train")).join(
+        F.broadcast(test.select(F.col("n").alias("n_test"), F.col("r2").alias("r2_test"), F.col("mse").alias("mse_test"))), F.lit(True))
+    return both.select("n_train", "n_test", F.lit(intercept).alias("intercept"),
+                       *(F.lit(s).alias(f"coef_{f}") for f, s in zip(features, slopes, strict=True)), "r2_train", "r2_test", "mse_test")
+
+
 def fit_visit_forest(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
     rows = with_side(_numeric_rows(spark, base_dir))
     model = classify.forest_pipeline([f"{c}_d" for c in NUMERIC], "status", seed=SEED).fit(

@@ -131,3 +131,8 @@ def test_schema_evolution_is_the_same_on_every_run(spark, tmp_path):
     for _ in range(2):
         staff.staff_schema_evolution(spark, str(tmp_path), database="staffdb_twice")
         assert sorted((r.id, r.salary, r.city) for r in spark.table("staffdb_twice.staff").collect()) == [(1, 11.0, None), (2, None, None)]
+
+
+def test_latest_listing(spark, odd, sf001):
+    for base in (odd, sf001):
+        assert_same(staff.staff_latest_listing(spark, base), base, staff.STAFF_LATEST_LISTING_SQL)

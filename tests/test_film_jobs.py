@@ -75,3 +75,8 @@ def test_raters_estimate_within_bounds(spark, sf001):
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert all(abs(est[f] - exact[f]) <= 0.05 * exact[f] for f in exact if exact[f] <= 1000)
+
+
+def test_histogram_by_year(spark, odd, sf001):
+    for base in (odd, sf001):
+        assert_same(films.film_rating_histogram_by_year(spark, base), base, films.FILM_RATING_HISTOGRAM_BY_YEAR_SQL)

@@ -69,6 +69,6 @@ def test_recommendations_for_large_ids_and_chosen_users(spark, tmp_path):
     everyone = film_models.film_recommend_unseen(spark, str(tmp_path), k=3).collect()
     rated = {(u, f) for u, f, *_ in rows}
     assert len(everyone) == 36 and not any((r.user_id, r.film_id) in rated for r in everyone)
-    one = film_models.film_recommend_unseen(spark, str(tmp_path), k=3, chosen=spark.createDataFrame([(base + 4,)], "user_id bigint")).collect()
+    one = film_models.film_recommend_chosen_users(spark, str(tmp_path), k=3, chosen=spark.createDataFrame([(base + 4,)], "user_id bigint")).collect()
     assert [(r.rank, r.film_id) for r in sorted(one)] == [(r.rank, r.film_id) for r in sorted(everyone) if r.user_id == base + 4]
     assert film_models.film_rating_als(spark, str(tmp_path)).where(f"user_id < {base}").count() == 0

@@ -60,3 +60,11 @@ def test_kmeans_rows_sit_in_their_nearest_cluster(spark, sf001):
     everything = [p for ps in pts.values() for p in ps]
     mean = tuple(sum(p[i] for p in everything) / len(everything) for i in range(3))
     assert sum(d2(p, centres[c]) for c, ps in pts.items() for p in ps) <= sum(d2(p, mean) for p in everything)
+
+
+def test_pages_regression_laws(spark, sf001):
+    from quarry.plans import visits
+    row = visit_models.visit_pages_regression(spark, sf001).collect()[0]
+    n = visits.visits(spark, sf001).where("age is not null").count()
+    assert row.n_train + row.n_test == n and 0.25 * n <= row.n_test <= 0.35 * n
+    assert abs(row.r2_train - row.r2_test) < 0.15 and row.mse_test > 0
