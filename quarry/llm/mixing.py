@@ -27,7 +27,7 @@ FLATTEN = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 #: Tokens in the sample, as a share of the corpus.
 BUDGET = 0.5
 TOLERANCE = 0.005
-MAX_SWEEPS = 20
+MAX_SWEEPS = 10
 #: Cell tables of at most this many rows are broadcast; larger ones are joined by key.
 BROADCAST_CELLS = 10_000
 
