@@ -12,8 +12,10 @@ proposals are reported too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +113,12 @@ def proposed_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
     out = [(s, k, e, True, _votes(text, s, k, e, True)) for s, k, e in fixed]
     loose = [(m.start(), 0, m.end()) for m in _SPELLED_EMAIL.finditer(text)] if re.search(r"\bat\b", text, re.I) else []
     loose += [(m.start(), 3, m.end()) for m in _NATIONAL_PHONE.finditer(text)]
+    starts, reach, done = [s for s, *_ in fixed], list(accumulate((e for *_, e in fixed), max)), 0
     for s, k, e in sorted(loose):
-        if not any(s < end and start < e for start, _, end, *_ in out):
+        begun = bisect_left(starts, e)  # strict spans that start before this one ends
+        if s >= done and not (begun and reach[begun - 1] > s):
             out.append((s, k, e, False, _votes(text, s, k, e, False)))
+            done = e
     return sorted(out)
 
 

@@ -104,15 +104,15 @@ class Lexicon:
         if not text or not len(self.automaton()):
             return 0.0, 0.0
         folded = fold(text)
-        excused, hits = [], {}
+        excused, hits = set(), {}
         for end, (size, weight, is_stem) in self.automaton().iter(folded):
             start = end + 1 - size
             if weight is None:
-                excused.append((start, end))
+                excused.update(range(start, end + 1))
             elif (start == 0 or not folded[start - 1].isalpha()) and (
                     is_stem or end + 1 == len(folded) or not folded[end + 1].isalpha()):
                 hits[start] = max(hits.get(start, 0.0), weight)
-        total = sum(w for s, w in hits.items() if not any(a <= s <= b for a, b in excused))
+        total = sum(w for s, w in hits.items() if s not in excused)
         return math.log1p(total), math.log1p(100 * total / (1 + len(text) / 6))
 
     def score(self, text: str | None) -> float:

@@ -63,6 +63,18 @@ def test_fixed_spans_match_plain_patterns():
     assert pii.fixed_spans("1" * 200_000 + "a" * 200_000 + "@") == []
 
 
+def test_looser_spans_overlap_nothing_and_long_texts_take_linear_time():
+    # Made-up numbers that look like national phone numbers, next to card and phone numbers.
+    parts = ["020 7946 0958", "4111 1111 1111 1111", "+1 555 010 9999", "jo at site dot com", "a", " ", "-", "x "]
+    rng = random.Random(3)
+    for _ in range(1000):
+        spans = pii.proposed_spans("".join(rng.choices(parts, k=rng.randrange(1, 10))))
+        loose = [(s, e) for s, _, e, strict, _ in spans if not strict]
+        assert not any(s < end and start < e for s, e in loose for start, _, end, *_ in spans if (start, end) != (s, e))
+    assert len(pii.proposed_spans("020 7946 0958, " * 50_000)) == 50_000
+    assert toxicity.Lexicon({"trash": 1.0}).evidence("trash can " * 50_000) == (0, 0)
+
+
 def test_redaction_keeps_rows_and_other_columns(spark):
     rows = [(1, "Call phone +1 (555) 010-9999 or write to jo@site.example.com now", 60, "x"), (2, None, None, "y"), (3, "", 0, None), (3, "", 0, None), (None, "plain", 5, "z")]
     out = pii.redact(spark.createDataFrame(rows, "doc_id int, text string, n_chars int, spans string"))
