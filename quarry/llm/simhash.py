@@ -170,6 +170,16 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
     return found.where("b is not null").select("a", "b").union(large.select("a", "b"))
 
 
+def group_labels(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(fp, component_id)`` for every distinct fingerprint of ``marked(doc_id, fp)``."""
+    smallest = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(close_links(smallest.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    linked = materialize(roots.join(smallest, "fp"))
+    groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
+    grouped = linked.join(groups, "root").select("fp", "group_id")
+    return smallest.join(grouped, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fp, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -180,13 +190,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     component (null if no linked document has an id).
     """
     marked = materialize(docs.select("doc_id", fingerprints(F.col("text"), width).alias("fp")))
-    smallest = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(close_links(smallest.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    linked = materialize(roots.join(smallest, "fp"))
-    groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    grouped = linked.join(groups, "root").select("fp", "group_id")
-    labels = smallest.join(grouped, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
-    return marked.join(labels, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(group_labels(marked, max_bits), "fp").select("doc_id", "fp", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,6 +206,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     cannot be told apart and all stay.
     """
     known = docs.where("doc_id is not null")
-    kept = near_duplicates(known).where("doc_id = component_id").select("doc_id").distinct()
+    marked = materialize(known.select("doc_id", fingerprints(F.col("text")).alias("fp")))
+    kept = group_labels(marked).select(F.col("component_id").alias("doc_id")).distinct()
     return known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
         docs.where("doc_id is null"))
