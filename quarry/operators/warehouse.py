@@ -9,6 +9,7 @@ atomic: assume one writer per table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
@@ -93,3 +94,19 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """``(position, column, data_type, comment)`` from catalog metadata, in table order."""
     rows = [(i + 1, c.name, c.dataType, c.description) for i, c in enumerate(spark.catalog.listColumns(table))]
     return spark.createDataFrame(rows, "position int, column string, data_type string, comment string")
+
+
+def list_tables(spark: SparkSession, databases: list[str]) -> DataFrame:
+    """``(database, table_name, n_columns, n_rows)`` of all tables in ``databases``, without temporary views.
+
+    An absent database is an error.
+    """
+    out = spark.createDataFrame([], "database string, table_name string, n_columns int, n_rows bigint")
+    for database in databases:
+        if not spark.catalog.databaseExists(database):
+            raise KeyError(f"there is no database {database}")
+        for name in (t.name for t in spark.catalog.listTables(database) if not t.isTemporary):
+            table = spark.table(f"`{database}`.`{name}`")
+            out = out.union(table.agg(F.count("*").alias("n_rows")).select(
+                F.lit(database), F.lit(name), F.lit(len(table.columns)), "n_rows"))
+    return out.orderBy("database", "table_name")

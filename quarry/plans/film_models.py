@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml.recommend import fit_als, number_ids, recommend_unseen
@@ -43,6 +45,50 @@ def film_rating_als(spark: SparkSession, base_dir: str, report: dict | None = No
     return scored
 
 
+def film_mean_rmse(train: DataFrame, pairs: DataFrame) -> float | None:
+    """Error of predicting the stars of ``pairs`` by their film's mean in ``train``, from sums per film."""
+    means = train.groupBy("film_id").agg(F.avg("stars").alias("m"))
+    sums = pairs.groupBy("film_id").agg(F.count("*").alias("n"), F.sum("stars").alias("s"), F.sum(F.col("stars") * F.col("stars")).alias("q"))
+    squares = F.col("q") - 2 * F.col("m") * F.col("s") + F.col("n") * F.col("m") * F.col("m")
+    return sums.join(means, "film_id").agg(F.sqrt(F.greatest(F.sum(squares), F.lit(0.0)) / F.sum("n"))).first()[0]
+
+
+def film_als_selection(spark: SparkSession, base_dir: str, candidates: tuple[float, ...] = (0.01, 0.03, 0.1, 0.3),
+                       model_path: str | None = None, report: dict | None = None) -> DataFrame:
+    """Choose the rating model's regularisation on training ratings, then measure it on held-out ones.
+
+    A quarter of the current ratings is the test side; a quarter of the rest
+    validates the candidates. The best one (ties: the larger) is fitted again
+    on all but the test side and saved. The error of predicting film means for
+    the same test pairs is logged and put in ``report``.
+    """
+    cur = current_ratings(ratings(spark, base_dir))
+    numbered = cur.join(number_ids(cur, "user_id"), "user_id").join(number_ids(cur, "film_id"), "film_id")
+    pair = F.concat_ws("/", "user_id", "film_id")
+    rows = materialize(numbered.withColumn("part", F.when(split_side(pair, 0.75, SEED) == "test", "test").when(
+        split_side(pair, 0.75, SEED + 1) == "test", "validation").otherwise("fitting")))
+    fitting, validation, test = (rows.where(F.col("part") == p) for p in ("fitting", "validation", "test"))
+
+    def validated(reg: float) -> Row:
+        model = fit_als(fitting, "user_id_no", "film_id_no", "stars", reg=reg, seed=SEED)
+        return metrics.rmse(model.transform(validation), "stars", "prediction").first()
+
+    with ThreadPoolExecutor(len(candidates)) as pool:  # small jobs, so the fits share the cluster
+        errors = dict(zip(candidates, pool.map(validated, candidates), strict=True))
+    chosen = min(candidates, key=lambda reg: (math.inf if errors[reg].rmse is None else errors[reg].rmse, -reg))
+    train = rows.where(F.col("part") != "test")
+    final = fit_als(train, "user_id_no", "film_id_no", "stars", reg=chosen, seed=SEED)
+    final.write().overwrite().save(model_path or scratch_path(spark, "film_als"))
+    scored = materialize(final.transform(test))
+    rmse_test, by_mean = metrics.rmse(scored, "stars", "prediction").first().rmse, film_mean_rmse(train, scored)
+    log.info("film_als_selection: regularisation %s, test RMSE %s, by film means %s", chosen, rmse_test, by_mean)
+    if report is not None:
+        report.update(film_mean_rmse=by_mean)
+    return spark.createDataFrame(
+        [(reg, e.n, e.rmse, reg == chosen, rmse_test if reg == chosen else None) for reg, e in errors.items()],
+        "reg_param double, n_validation bigint, rmse_validation double, chosen boolean, rmse_test double")
+
+
 def save_film_model(spark: SparkSession, base_dir: str, path: str) -> None:
     """Fit ALS on all current ratings and save it below ``path`` with the numbers of its users and films."""
     cur = materialize(current_ratings(ratings(spark, base_dir)))

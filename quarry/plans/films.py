@@ -3,12 +3,17 @@ catalogue lookups."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import warehouse
 from quarry.operators.ratings import RatingStore, current_ratings
 from quarry.session import read_table, scratch_path
 
+log = logging.getLogger(__name__)
+
 #: Relative standard deviation of the distinct-user sketch (HyperLogLog++).
 RATERS_RSD = 0.01
 
@@ -26,6 +31,15 @@ def current_ratings_build(spark: SparkSession, base_dir: str, store_path: str |
     return RatingStore(spark, store_path or scratch_path(spark, "current_ratings")).load(ratings(spark, base_dir))
 
 
+def film_warehouse_publish(spark: SparkSession, base_dir: str, database: str = "filmdb", listed: list[str] | None = None) -> DataFrame:
+    """Publish the film tables in ``database`` and list the tables of the databases ``listed``, by default of that one."""
+    warehouse.ensure_database(spark, database)
+    for name in ("films", "film_ratings", "film_reviews"):
+        warehouse.replace_table(read_table(spark, base_dir, name), f"{database}.{name}")
+    log.info("databases: %s", ", ".join(d.name for d in spark.catalog.listDatabases()))
+    return warehouse.list_tables(spark, [database] if listed is None else listed)
+
+
 def film_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rated film: title, number of current ratings, mean stars and a 1-5 histogram."""
     cur = current_ratings(ratings(spark, base_dir))
@@ -218,3 +232,11 @@ def current_star_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CURRENT_STAR_HISTOGRAM_SQL = _CURRENT + "SELECT stars, count(*) AS n FROM cur GROUP BY stars ORDER BY stars"
+
+FILM_WAREHOUSE_PUBLISH_SQL = """
+SELECT 'filmdb' AS database, 'film_ratings' AS table_name, (SELECT count(*) FROM (DESCRIBE film_ratings))::INT AS n_columns,
+       (SELECT count(*) FROM film_ratings) AS n_rows
+UNION ALL SELECT 'filmdb', 'film_reviews', (SELECT count(*) FROM (DESCRIBE film_reviews))::INT, (SELECT count(*) FROM film_reviews)
+UNION ALL SELECT 'filmdb', 'films', (SELECT count(*) FROM (DESCRIBE films))::INT, (SELECT count(*) FROM films)
+ORDER BY 1, 2
+"""

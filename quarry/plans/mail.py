@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ALNUM_PATTERN, code_points, unicode_words
@@ -32,16 +33,24 @@ def mail_message_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.avg(F.when(upper, 1.0).otherwise(0.0)).alias("upper_subject_share")))
 
 
+def message_words() -> Column:
+    """Words of a message's subject and body."""
+    return unicode_words(F.concat_ws(" ", F.coalesce(F.col("subject"), F.lit("")), F.col("body")), ALNUM_PATTERN)
+
+
+def fit_spam_filter(mail: DataFrame) -> PipelineModel:
+    """Multinomial naive Bayes over the words of ``mail(folder, subject, body)``; predicts 1 for spam from ``words``."""
+    rows = mail.select(message_words().alias("words"), F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"))
+    return naive_bayes_pipeline(vocabulary_size(rows, "words"), "words", "label").fit(rows)
+
+
 def mail_spam_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial naive Bayes on subject and body words; scores held-out messages."""
-    text = F.concat_ws(" ", F.coalesce(F.col("subject"), F.lit("")), F.col("body"))
-    rows = messages(spark, base_dir).select(
-        "message_id", unicode_words(text, ALNUM_PATTERN).alias("words"),
-        F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"),
-        split_side(F.col("message_id"), 0.75, SEED).alias("side"))
-    train = rows.where(F.col("side") == "train")
-    model = naive_bayes_pipeline(vocabulary_size(train, "words"), "words", "label").fit(train)
-    return model.transform(rows.where(F.col("side") == "test")).select("message_id", "label", "prediction")
+    rows = messages(spark, base_dir).withColumn("side", split_side(F.col("message_id"), 0.75, SEED))
+    model = fit_spam_filter(rows.where(F.col("side") == "train"))
+    test = rows.where(F.col("side") == "test").select(
+        "message_id", F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"), message_words().alias("words"))
+    return model.transform(test).select("message_id", "label", "prediction")
 
 
 MAIL_MESSAGE_STATS_SQL = r"""

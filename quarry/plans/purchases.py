@@ -13,21 +13,29 @@ AMOUNT_TYPE = "decimal(38,12)"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def purchases(lines: DataFrame) -> DataFrame:
-    """Usable purchase lines as ``(customer_id, product_id, amount, beyond)``.
+def purchase_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with typed ids, the amount's ``text`` and whether the line is ``usable``.
 
-    Exactly three comma pieces, trimmed; integer ids (leading zeros allowed)
-    and a decimal amount with an optional minus sign, which is the exact
-    ``amount`` plus what is ``beyond`` its type.
+    Usable lines have exactly three comma pieces, trimmed; integer ids
+    (leading zeros allowed) and a decimal amount with an optional minus sign.
     """
     pieces = split_trimmed(F.col("line"), ",")
     amount = piece(pieces, 3)
     parsed = lines.select(
-        F.size(pieces).alias("n"),
+        "*", F.size(pieces).alias("n"),
         int_or_null(piece(pieces, 1), SIGNED_INT, "bigint").alias("customer_id"),
         int_or_null(piece(pieces, 2), SIGNED_INT, "bigint").alias("product_id"),
         F.when(amount.rlike(AMOUNT_PATTERN), amount).alias("text"))
-    usable = parsed.where((F.col("n") == 3) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("text").isNotNull())
+    return parsed.withColumn("usable", (F.col("n") == 3) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+                             & F.col("text").isNotNull())
+
+
+def purchases(lines: DataFrame) -> DataFrame:
+    """Usable purchase lines as ``(customer_id, product_id, amount, beyond)``.
+
+    An amount is the exact ``amount`` plus what is ``beyond`` its type.
+    """
+    usable = purchase_fields(lines.select("line")).where("usable")
     fits = F.length(F.regexp_extract("text", r"^-?0*([0-9]*)", 1)) <= 26
     main = F.when(fits, F.regexp_extract("text", r"^(-?[0-9]+(\.[0-9]{1,12})?)", 1).try_cast(AMOUNT_TYPE))
     # Digits after the twelfth fraction digit, or all of an amount too large for the type.

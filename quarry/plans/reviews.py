@@ -3,18 +3,22 @@ length statistics."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import udfs
 from quarry.functions.text import (ascii_only_words, code_points, english_stop_words, unicode_words,
                                    whitespace_tokens, word_count)
 from quarry.ml.text import count_logit_pipeline, vocabulary_size
 from quarry.operators import metrics
 from quarry.operators.sampling import sample_by_key, split_side
 from quarry.operators.terms import hashed_term_counts, term_counts, tf_idf
-from quarry.session import read_table
+from quarry.session import read_table, scratch_path
 
 SEED = 42
 CLEAN_LABELS = ["0", "1"]
@@ -182,18 +186,49 @@ FROM s
 """
 
 
+def sentiment_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(review_id, sentiment, refined, n_tokens)`` of every distinct review with text."""
+    rows = texts(spark, base_dir, ("review_id", "review", "sentiment")).select(
+        "review_id", "sentiment", whitespace_tokens(F.col("review")).alias("tokens"))
+    return remove_stop_words(rows, "tokens", "refined").drop("tokens").withColumn("n_tokens", F.size("refined").cast("double"))
+
+
+def fit_sentiment(rows: DataFrame) -> PipelineModel:
+    """Logistic regression on term counts and token count, fitted on ``rows`` with a clean '0' or '1' as sentiment."""
+    rows = rows.withColumn("label", F.col("sentiment").cast("double"))
+    return count_logit_pipeline(vocabulary_size(rows, "refined"), "refined", ["n_tokens"], "label").fit(rows)
+
+
 def review_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic regression on term counts plus token count, vocabulary from training reviews only.
+    """Sentiment predicted for held-out labelled reviews, by a model that saw training reviews only.
+
+    The sides are those of :func:`review_train_test_split`.
+    """
+    rows = sentiment_features(spark, base_dir).where(F.col("sentiment").isin(*CLEAN_LABELS)).withColumn(
+        "side", split_side(F.col("review_id"), 0.75, SEED))
+    model = fit_sentiment(rows.where(F.col("side") == "train"))
+    return model.transform(rows.where(F.col("side") == "test")).select(
+        "review_id", F.col("sentiment").cast("double").alias("label"), "prediction", vector_to_array("probability")[1].alias("probability"))
+
+
+def review_unlabelled_sentiment(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Sentiment predicted for reviews without a clean label, by a saved model of all labelled ones."""
+    rows = sentiment_features(spark, base_dir)
+    is_labelled = F.coalesce(F.col("sentiment").isin(*CLEAN_LABELS), F.lit(False))
+    path = model_path or scratch_path(spark, "sentiment_model")
+    fit_sentiment(rows.where(is_labelled)).write().overwrite().save(path)
+    return PipelineModel.load(path).transform(rows.where(~is_labelled)).select(
+        "review_id", "sentiment", "prediction", vector_to_array("probability")[1].alias("probability"))
+
+
+def review_key_phrases(spark: SparkSession, base_dir: str, phrases_of: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
+    """Phrases found by a function from a review's tokens to any number of phrases, most frequent first.
 
-    Rows: distinct reviews with text and a clean '0'/'1' label, split by
-    :func:`review_train_test_split`.
+    By default, runs of two or more tokens without a stop word between them.
     """
-    rows = (texts(spark, base_dir, ("review_id", "review", "sentiment")).where(F.col("sentiment").isin(*CLEAN_LABELS))
-            .select("review_id", F.col("sentiment").cast("double").alias("label"),
-                    whitespace_tokens(F.col("review")).alias("tokens"),
-                    split_side(F.col("review_id"), 0.75, SEED).alias("side")))
-    rows = remove_stop_words(rows, "tokens", "refined").withColumn("n_tokens", F.size("refined").cast("double"))
-    train = rows.where(F.col("side") == "train")
-    model = count_logit_pipeline(vocabulary_size(train, "refined"), "refined", ["n_tokens"], "label").fit(train)
-    return (model.transform(rows.where(F.col("side") == "test"))
-            .select("review_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")))
+    find = udfs.on_lists(phrases_of or udfs.runs_without(english_stop_words()), "array<string>")
+    tokens = F.array_remove(whitespace_tokens(F.col("review")), "")
+    found = texts(spark, base_dir).select("review_id", F.explode(find(tokens)).alias("phrase"))
+    per_review = found.groupBy("phrase", "review_id").agg(F.count("*").alias("n"))
+    return (per_review.groupBy("phrase").agg(F.sum("n").alias("n"), F.count("*").alias("n_reviews"))
+            .select("phrase", F.size(F.split("phrase", " ")).alias("n_words"), "n", "n_reviews").orderBy(F.desc("n"), "phrase"))

@@ -21,13 +21,13 @@ STAFF_COLUMNS = ["id", "name", "job", "salary", "city"]
 TAB_DELIMITED = {"sep": "\t"}
 
 
-def parse_staff(lines: DataFrame) -> DataFrame:
-    """Typed staff fields with ``salary_text`` kept and a ``reason`` for rejected lines."""
+def parse_staff(lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed staff fields with ``salary_text`` and the columns ``keep`` kept and a ``reason`` for rejected lines."""
     pieces = split_trimmed(F.col("line"), ",", TRIM)
     text = [F.nullif(piece(pieces, i), F.lit("")) for i in range(1, 6)]
     id_text, name, job, salary, city = text
     return lines.select(
-        "line",
+        *keep, "line",
         F.when(id_text.rlike(SIGNED_INT), id_text.try_cast("int")).alias("id"),
         name.alias("name"), job.alias("job"),
         F.when(salary.rlike(DECIMAL), salary.try_cast("double")).alias("salary"),

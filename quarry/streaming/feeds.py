@@ -20,19 +20,21 @@ from quarry.session import path_exists, scratch_path
 from quarry.streaming.source import run_to_end, stream_table
 
 
-def append_new_keys(batch: DataFrame, target: str, key: str, partition_by: list[str] | None = None) -> None:
+def append_new_keys(batch: DataFrame, target: str, key: str, time: str) -> None:
     """Append rows whose ``key`` is not yet in ``target``, one row per key.
 
-    The anti-join makes a replayed micro-batch a no-op.
+    ``target`` is partitioned by the month of ``time``, which copies of a row
+    share, so only the months between the batch's first and last are looked
+    up. The anti-join makes a replayed micro-batch a no-op.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    month = F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
+    fresh = batch.dropDuplicates([key]).withColumn("stored_month", month)
     if path_exists(spark, target):
-        fresh = fresh.join(spark.read.parquet(target).select(key).distinct(), key, "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        first, last = fresh.agg(F.min("stored_month"), F.max("stored_month")).first()
+        known = spark.read.schema(fresh.schema).parquet(target).where(F.col("stored_month").between(F.lit(first), F.lit(last)))
+        fresh = fresh.join(known.select(key), key, "left_anti")
+    fresh.write.mode("append").partitionBy("stored_month").parquet(target)
 
 
 def review_stream_dedup(spark: SparkSession, base_dir: str, work_path: str | None = None,
@@ -41,9 +43,9 @@ def review_stream_dedup(spark: SparkSession, base_dir: str, work_path: str | Non
     work = work_path or scratch_path(spark, "review_stream_dedup")
     source = stream_table(spark, base_dir, "film_reviews", max_files_per_trigger)
     target = f"{work}/reviews"
-    run_to_end(source.writeStream.foreachBatch(lambda b, _e: append_new_keys(b, target, "review_id")),
+    run_to_end(source.writeStream.foreachBatch(lambda b, _e: append_new_keys(b, target, "review_id", "posted_at")),
                f"{work}/checkpoint")
-    return spark.read.schema(source.schema).parquet(target)
+    return spark.read.schema(source.schema).parquet(target).select(source.columns)
 
 
 def cell_put_stream_apply(spark: SparkSession, base_dir: str, work_path: str | None = None,
