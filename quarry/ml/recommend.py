@@ -7,24 +7,17 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.encode import numbered
 from quarry.session import materialize
 
 
 def number_ids(ratings: DataFrame, column: str) -> DataFrame:
     """``(column, <column>_no)``: every id with an integer of its own, as ALS takes 32-bit numbers only.
 
-    Numbers follow the ids' order: ids are dealt out by range, numbered within
-    each range, and moved up by the sizes of the ranges before it.
+    Numbers follow the ids' order.
     """
     ids = ratings.select(column).where(F.col(column).isNotNull()).distinct()
-    ranged = materialize(ids.repartitionByRange(column).sortWithinPartitions(column)
-                         .select(column, F.monotonically_increasing_id().alias("_at")))
-    part = F.shiftright("_at", 33)
-    sizes = ranged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("_part", before.alias("_start"))
-    number = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return materialize(ranged.withColumn("_part", part).join(starts, "_part").select(column, number.cast("int").alias(f"{column}_no")))
+    return materialize(numbered(ids, [F.col(column)], f"{column}_no").withColumn(f"{column}_no", F.col(f"{column}_no").cast("int")))
 
 
 def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 10, max_iter: int = 10,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import warehouse
+from quarry.operators.encode import frequency_index
 from quarry.operators.ratings import RatingStore, current_ratings
 from quarry.session import read_table, scratch_path
 
@@ -129,19 +130,9 @@ def rating_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                          distinct_rows.alias("n_distinct_rows"))
 
 
-def film_frequency_index(log: DataFrame) -> DataFrame:
-    """``(film_id, n, film_index)``: 0 for the film with most rows, ties by id.
-
-    The window runs over per-film counts, i.e. over the catalogue, not the log.
-    """
-    counts = log.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.desc("n"), "film_id")
-    return counts.withColumn("film_index", (F.row_number().over(order) - 1).cast("int"))
-
-
 def film_index_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index films by rating count, then map each index back to its film id and title."""
-    index = film_frequency_index(ratings(spark, base_dir))
+    index = frequency_index(ratings(spark, base_dir), "film_id", "film_index", index_type="int")
     inverse = index.select("film_index", F.col("film_id").alias("restored_id"))
     titles = films(spark, base_dir).select(F.col("film_id").alias("restored_id"), "title")
     return (index.join(inverse, "film_index").join(titles, "restored_id", "left")

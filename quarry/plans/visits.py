@@ -3,7 +3,7 @@ encodings, row functions, CSV export and rule-based evaluation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import udfs
@@ -53,9 +53,7 @@ def search_engine_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def visit_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countries indexed by frequency with a one-hot vector of k - 1 slots."""
     idx = frequency_index(visits(spark, base_dir), "country", index="country_index")
-    k = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    return (idx.withColumn("k", k)
-            .select("country", "n", "country_index", one_hot(F.col("country_index"), F.col("k")).alias("one_hot")))
+    return idx.select("country", "n", "country_index", one_hot(F.col("country_index"), F.lit(idx.count())).alias("one_hot"))
 
 
 def complete_visits(spark: SparkSession, base_dir: str) -> DataFrame:
