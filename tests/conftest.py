@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,6 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", "quarry-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
     yield session
 
 
