@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import rewrite
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -24,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller nodes until every component is one star, which takes a
     logarithmic number of rounds. A round only aggregates minima and joins
     them back, so a hub's neighbours are never gathered in one place; its
-    edges are checkpointed so that a lost executor repeats one round at most.
+    edges are written out so that a lost executor repeats one round at most.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = materialize(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    edges = rewrite(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
     seen = _signature(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         below = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(below, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = materialize(small.union(below).distinct())
+        edges = rewrite(small.union(below).distinct())
         now = _signature(edges)
         if now == seen:
             break

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.sampling import hash_sample
 from quarry.llm.shingles import space_words
-from quarry.session import materialize, read_table
+from quarry.session import materialize, read_table, rewrite
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Targets are the natural token shares to these powers: below 1, small sources and languages gain.
@@ -109,7 +109,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
             scale = now.join(goal, name).select(name, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(1.0).alias(f"by_{name}"))
             weighted = weighted.join(scale, name).withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
             off.append(F.max(F.abs(F.col(f"by_{name}") - 1)))
-        weighted = materialize(weighted)
+        weighted = rewrite(weighted)
         worst = max((x or 0.0 for x in weighted.agg(*(o.alias(str(i)) for i, o in enumerate(off))).first()), default=0.0)
         weighted = weighted.drop(*(f"by_{n}" for n in goals))
         if worst <= tolerance:
