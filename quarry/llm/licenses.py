@@ -45,6 +45,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``scope`` is ``text`` if the whole document is the licence, and ``line``
     if one of several lines is. Each is reported once per document row;
     documents without a known licence, empty and null texts give no rows.
+    Mark ``known`` for broadcast where its size is bounded.
     """
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
     whole = F.array(F.struct(F.lit("text").alias("scope"), F.sha2(F.array_join("lines", " "), 256).alias("digest")))
@@ -55,4 +56,5 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences and licence notices in every document."""
-    return scan_licenses(read_table(spark, base_dir, "documents"), known_digests(spark))
+    # The built-in list is a constant of this library, so it may be broadcast.
+    return scan_licenses(read_table(spark, base_dir, "documents"), F.broadcast(known_digests(spark)))
