@@ -119,6 +119,8 @@ def _read(page: str) -> tuple[_Element, list[str]]:
                 close("p")
             if here.tag == ENDS_OPEN.get(tag):
                 close(here.tag)
+            if tag == "body" and open_tags.get("head"):
+                close("head")
             if dropped is None:
                 pieces.append(" ")
         here = _Element(tag, here, len(pieces))

@@ -106,6 +106,10 @@ def test_main_text():
     assert main_text("<b>" * 50_000 + "deep" + "</i>" * 50_000) == "deep"
 
 
+def test_a_body_ends_an_open_head():
+    assert main_text("<html><head><title>T</title><body><p>The article &amp; more.</p></body></html>") == "The article & more."
+
+
 def test_every_page_has_a_text(spark, sf0001):
     got = page_texts(spark, sf0001)
     assert got.count() == read_table(spark, sf0001, "pages").count()
