@@ -171,13 +171,19 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
 
 
 def group_labels(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(fp, component_id)`` for every distinct fingerprint of ``marked(doc_id, fp)``."""
+    """``(fp, first_id, root, component_id)`` for every distinct fingerprint of ``marked(doc_id, fp)``.
+
+    ``first_id`` is the smallest id with the fingerprint, ``component_id`` that
+    of its whole group. ``root`` names the group by a fingerprint, which tells
+    groups apart even if an id occurs in several.
+    """
     smallest = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(close_links(smallest.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     linked = materialize(roots.join(smallest, "fp"))
     groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    grouped = linked.join(groups, "root").select("fp", "group_id")
-    return smallest.join(grouped, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
+    grouped = linked.join(groups, "root").select("fp", "root", "group_id")
+    return smallest.join(grouped, "fp", "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root"), F.coalesce("group_id", "first_id").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -202,11 +208,14 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents left when only the smallest id of each near-duplicate group stays.
 
-    A kept id that several rows repeat keeps one of them. Rows without an id
-    cannot be told apart and all stay.
+    Of rows that repeat this id within the group, one stays; the same id on a
+    text of another group stays too. Rows without an id cannot be told apart
+    and all stay.
     """
-    known = docs.where("doc_id is not null")
-    marked = materialize(known.select("doc_id", fingerprints(F.col("text")).alias("fp")))
-    kept = group_labels(marked).select(F.col("component_id").alias("doc_id")).distinct()
-    return known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.where("doc_id is null"))
+    known = docs.where("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+    marked = materialize(known.select("doc_id", "_text_hash", fingerprints(F.col("text")).alias("fp")))
+    firsts = group_labels(marked).where("first_id = component_id").groupBy("root", F.col("component_id").alias("doc_id")).agg(
+        F.min("fp").alias("fp"))
+    kept = marked.join(firsts, ["doc_id", "fp"]).groupBy("doc_id", "fp").agg(F.min("_text_hash").alias("_text_hash"))
+    return (known.join(kept, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+            .select(docs.columns).union(docs.where("doc_id is null")))

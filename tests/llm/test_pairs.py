@@ -88,6 +88,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(odd_docs(spark).limit(0)).count() == 0
 
 
+def test_an_id_on_texts_of_two_groups_keeps_both(spark):
+    # Made-up rows: id 2 is a copy of row 1 and also, twice, a text that nothing else is like.
+    copy, other = (" ".join(f"{p}{i}" for i in range(50)) for p in "ab")
+    rows = [(1, copy), (2, copy), (2, other), (2, other), (3, other)]
+    left = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, left.collect())) == [(1, copy), (2, other)]
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
