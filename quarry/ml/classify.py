@@ -8,7 +8,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def logit_model(label: str, features: str = "features") -> LogisticRegression:
-    """Logistic regression on an assembled vector: no regularisation, intercept, threshold 0.5."""
-    return LogisticRegression(featuresCol=features, labelCol=label, regParam=0.0, fitIntercept=True,
-                              threshold=0.5, maxIter=100)
+def logit_pipeline(indexes: list[str], numeric: list[str], label: str) -> Pipeline:
+    """Logistic regression on one-hot coded index columns, then numeric ones: no regularisation, intercept, threshold 0.5."""
+    slots = [f"{c}_slots" for c in indexes]
+    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.0, fitIntercept=True,
+                            threshold=0.5, maxIter=100)
+    return Pipeline(stages=[OneHotEncoder(inputCols=indexes, outputCols=slots),
+                            VectorAssembler(inputCols=[*slots, *numeric], outputCol="features"), lr])
 
 
 def forest_pipeline(numeric: list[str], label: str, trees: int = 50, depth: int = 5, seed: int = 42) -> Pipeline:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 #: Number of hashed buckets (2^18, the HashingTF default).
 HASH_BUCKETS = 1 << 18
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def term_counts(docs: DataFrame, doc: str, tokens: str) -> DataFrame:
@@ -22,15 +21,10 @@ def term_counts(docs: DataFrame, doc: str, tokens: str) -> DataFrame:
 
 
 def hashed_term_counts(docs: DataFrame, doc: str, tokens: str, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """``(doc, bucket, n)`` using Spark ML's HashingTF (MurmurHash3 x86-32, seed 42).
-
-    The sparse vector is unpacked through its JSON form, which keeps the work
-    on the JVM instead of a Python function per row.
-    """
+    """``(doc, bucket, n)`` using Spark ML's HashingTF (MurmurHash3 x86-32, seed 42)."""
     hashed = HashingTF(inputCol=tokens, outputCol="_v", numFeatures=buckets).transform(docs.select(doc, tokens))
-    sparse = F.from_json(F.to_json(F.struct(F.col("_v").alias("v"))), _SPARSE).alias("s")
-    return (hashed.select(doc, sparse)
-            .select(doc, F.explode(F.arrays_zip("s.v.indices", "s.v.values")).alias("e"))
+    return (hashed.select(doc, F.unwrap_udt("_v").alias("v"))
+            .select(doc, F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
             .select(doc, F.col("e.indices").alias("bucket"), F.col("e.values").cast("bigint").alias("n")))
 
 

@@ -4,14 +4,14 @@ forest, and k-means clusters with their elbow curve."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import classify, cluster, regression
 from quarry.operators import metrics
 from quarry.operators.sampling import split_side
-from quarry.plans.visits import assemble_visit_features, complete_visits, fit_visit_encoders, visits
+from quarry.plans.visits import CATEGORIES, complete_visits, fit_visit_encoders, visits, with_category_indexes
 from quarry.session import materialize, scratch_path
 
 SEED = 42
@@ -30,20 +30,18 @@ def _numeric_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None = None) -> DataFrame:
-    """Logistic regression on the assembled visit features; scores held-out rows.
+    """Logistic regression on one-hot categories and the numeric columns; scores held-out rows.
 
     The category encoders are learned from the training side only and the
     test side is encoded with them (unseen categories give all-zero slots).
+    Vectors are sparse, so their size does not grow with the categories.
     """
     rows = with_side(complete_visits(spark, base_dir))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-    vec = array_to_vector(F.col("features")).alias("features")
     encoders = fit_visit_encoders(train)
-    train_x = assemble_visit_features(train, encoders).select(vec, "status")
-    test_x = assemble_visit_features(test, encoders).select(vec, "status")
-    model = classify.logit_model("status").fit(train_x)
+    model = classify.logit_pipeline([f"{c}_idx" for c in CATEGORIES], NUMERIC, "status").fit(with_category_indexes(train, encoders))
     classify.report_coefficients(model, report)
-    return classify.scored(model, test_x, "status")
+    return classify.scored(model, with_category_indexes(test, encoders), "status")
 
 
 def visit_pages_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def forest_model_reload(spark: SparkSession, base_dir: str, model_path: str | No
         *rows.drop("side").columns, F.col("prediction").alias("p1"), F.col("probability").alias("prob1"))
     both = loaded.transform(first)
     same = ((F.col("p1") == F.col("prediction"))
-            & (F.to_json(F.struct(F.col("prob1").alias("v"))) == F.to_json(F.struct(F.col("probability").alias("v")))))
+            & (vector_to_array("prob1") == vector_to_array("probability")))
     return both.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(same).alias("n_equal"))
 
 

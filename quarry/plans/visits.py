@@ -79,6 +79,14 @@ def fit_visit_encoders(fit_rows: DataFrame) -> list[tuple[str, DataFrame, int]]:
     return encoders
 
 
+def with_category_indexes(rows: DataFrame, encoders: list[tuple[str, DataFrame, int]]) -> DataFrame:
+    """``rows`` with each category's index; an unseen one gets the last index, which one-hot codes as all zeros."""
+    for col, table, k in encoders:
+        index = f"{col}_idx"
+        rows = rows.join(table, col, "left").withColumn(index, F.coalesce(index, F.lit(float(k - 1))))
+    return rows
+
+
 def assemble_visit_features(rows: DataFrame, encoders: list[tuple[str, DataFrame, int]] | None = None,
                             keep: tuple[str, ...] = ()) -> DataFrame:
     """``features`` = one-hot engine, one-hot country (k - 1 slots each), age,
@@ -88,12 +96,10 @@ def assemble_visit_features(rows: DataFrame, encoders: list[tuple[str, DataFrame
     ``rows``); a category unseen when fitting gets all-zero slots, and every
     row has the same length.
     """
-    encoded, parts = rows, []
-    for col, table, k in (encoders if encoders is not None else fit_visit_encoders(rows)):
-        encoded = encoded.join(table, col, "left")
-        parts.append(one_hot(F.col(f"{col}_idx"), F.lit(k)))
+    encoders = encoders if encoders is not None else fit_visit_encoders(rows)
+    parts = [one_hot(F.col(f"{col}_idx"), F.lit(k)) for col, _, k in encoders]
     numbers = F.array(*[F.col(c).cast("double") for c in ("age", "repeat_visitor", "web_pages_viewed")])
-    return encoded.select(F.concat(*parts, numbers).alias("features"), "status", *keep)
+    return with_category_indexes(rows, encoders).select(F.concat(*parts, numbers).alias("features"), "status", *keep)
 
 
 def visit_feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
