@@ -15,7 +15,7 @@ def vocabulary_size(rows: DataFrame, tokens: str) -> int:
     return max(rows.select(F.explode(tokens).alias("term")).distinct().count(), 1)
 
 
-def count_logit_pipeline(vocabulary: int, tokens: str, extra: list[str], label: str, reg: float = 0.003,
+def count_logit_pipeline(vocabulary: int, tokens: str, extra: list[str], label: str, reg: float = 0.001,
                          max_iter: int = 100) -> Pipeline:
     """Term counts plus ``extra`` numeric columns into logistic regression (threshold 0.5)."""
     cv = CountVectorizer(inputCol=tokens, outputCol="tf", vocabSize=vocabulary, minDF=1.0)
