@@ -55,10 +55,3 @@ def code_points(text: Column | str) -> Column:
 def english_stop_words() -> list[str]:
     """The standard English stop-word list shipped with Spark ML (181 words)."""
     return StopWordsRemover.loadDefaultStopWords("english")
-
-
-def drop_stop_words(tokens: Column | str, stop_words: list[str] | None = None) -> Column:
-    """Tokens not in the stop list (matched case-insensitively), order and repeats kept."""
-    words = sorted({w.lower() for w in (stop_words if stop_words is not None else english_stop_words())})
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))

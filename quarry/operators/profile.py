@@ -90,8 +90,3 @@ def distinct_with_total(df: DataFrame, column: str) -> DataFrame:
     values = df.select(column).distinct()
     total = values.agg(F.count(F.lit(1))).scalar()
     return values.select(column, total.alias("n_distinct"))
-
-
-def table_shape(df: DataFrame) -> DataFrame:
-    """``(n_rows, n_cols)``."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(len(df.columns)).alias("n_cols"))

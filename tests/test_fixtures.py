@@ -48,6 +48,15 @@ def test_csv_keeps_texts_as_they_are(spark, tmp_path):
     assert {r.age: r.country for r in visits.read_csv_inferred(spark, str(tmp_path / "csv")).collect()} == dict(enumerate(texts))
 
 
+def test_written_lines_are_read_back_with_their_file(spark, tmp_path):
+    from quarry.sources.text import text_scan, write_lines
+    texts = ["one", "", " two\t", "é"]
+    write_lines(spark.createDataFrame([(t,) for t in texts], "line string"), str(tmp_path / "lines"))
+    rows = text_scan(spark, str(tmp_path / "lines")).collect()
+    assert sorted(r.line for r in rows) == sorted(texts)
+    assert all("/lines/part-" in r.file_name for r in rows)
+
+
 def test_member_lines_strict_and_lenient(spark, tmp_path):
     # Made-up member lines: one good, the rest each broken in one way.
     df = lines(spark, ["1,Ann,034,10", "2,Bob,,5", "3,\"Lee, Jr\",40,2", "4,Cy,41,NaN", "id,name,age,friends",
