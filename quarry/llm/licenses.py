@@ -35,7 +35,8 @@ def canonical_lines(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
     """``(license_id, digest)`` of the known texts."""
-    known = spark.createDataFrame(texts, "license_id string, text string")
+    rows = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in texts]
+    known = spark.range(1).select(F.inline(F.array(*rows)))
     return known.select("license_id", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest")).distinct()
 
 
