@@ -63,7 +63,7 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_
     relative = np.array([np.array(r.x) - average[r.lang] for r in rows]).reshape(-1, WORD_BUCKETS)
     centres = np.unique(relative.round(9), axis=0) if len(rows) else np.zeros((1, WORD_BUCKETS))
     if len(centres) > topics:
-        points = docs.sparkSession.createDataFrame([(x,) for x in relative.tolist()], "x array<double>")
+        points = docs.sparkSession.createDataFrame(pa.table({"x": relative.tolist()}))
         centres = np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points.select(array_to_vector("x").alias("features"))).clusterCenters())
 
     @F.arrow_udf("struct<topic:int,n_tokens:bigint>")
@@ -74,8 +74,9 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_
             found.append({"topic": int(((centres - (x - average.get(lang.as_py(), origin))) ** 2).sum(axis=1).argmin()), "n_tokens": n})
         return pa.array(found, pa.struct([("topic", pa.int32()), ("n_tokens", pa.int64())]))
 
+    once = assign.asNondeterministic()  # else a filter on the result would compute it a second time
     others = [c for c in docs.columns if c not in ("topic", "n_tokens")]
-    return docs.select(*others, assign(F.col("text").cast("binary"), F.col("lang").cast("string")).alias("_t")).select(*others, "_t.topic", "_t.n_tokens")
+    return docs.select(*others, once(F.col("text").cast("binary"), F.col("lang").cast("string")).alias("_t")).select(*others, "_t.topic", "_t.n_tokens")
 
 
 def _key(name: str) -> Column:
@@ -96,24 +97,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     targets contradict each other. Weights average one over all tokens.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    goals = {}
+    weighted = cells.withColumn("weight", F.lit(1.0))
     for name, table in targets.items():
         present = table.join(cells.select(name).distinct(), name)
         whole = present.agg(F.sum("target")).first()[0] or 1.0
-        goals[name] = materialize(present.select(name, (F.col("target") / whole * total).alias("goal")))
-    weighted = cells.withColumn("weight", F.lit(1.0))
+        weighted = weighted.join(present.select(name, (F.col("target") / whole * total).alias(f"goal_{name}")), name)
+    weighted = rewrite(weighted)
     for _ in range(max_sweeps):
         off = []
-        for name, goal in goals.items():
-            now = weighted.groupBy(name).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
-            scale = now.join(goal, name).select(name, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(1.0).alias(f"by_{name}"))
+        for name in targets:
+            now = F.sum(F.col("tokens") * F.col("weight"))
+            scale = weighted.groupBy(name).agg(F.when(now > 0, F.max(f"goal_{name}") / now).otherwise(1.0).alias(f"by_{name}"))
             weighted = weighted.join(scale, name).withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
             off.append(F.max(F.abs(F.col(f"by_{name}") - 1)))
         weighted = rewrite(weighted)
         worst = max((x or 0.0 for x in weighted.agg(*(o.alias(str(i)) for i, o in enumerate(off))).first()), default=0.0)
-        weighted = weighted.drop(*(f"by_{n}" for n in goals))
+        weighted = weighted.drop(*(f"by_{n}" for n in targets))
         if worst <= tolerance:
             break
+    weighted = weighted.drop(*(f"goal_{n}" for n in targets))
     return weighted
 
 
