@@ -6,6 +6,8 @@ their tag or class. Every remaining element gets a density: characters per
 tag, lowered where links hold the characters. The element whose children's
 densities sum highest, among those at least as dense as the page's body, is
 the core of the article; an enclosing article or main element completes it.
+Without one, the article may have several parts: those around the core that
+are as dense as the sparsest element holding it belong to the text too.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ DROPPED_NAMES = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                         "span strike strong sub sup time tt u var wbr".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content is plain characters up to their end tag.
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 #: An element of the key's kind ends an open one of the values.
@@ -146,6 +149,56 @@ def _density(e: _Element, body: _Element) -> float:
     return chars / tags * math.log(max(chars / link_chars * tags / link_tags, 1.0)) / math.log(max(base, 1.0001) + 1)
 
 
+def _blocks(e: _Element, whole: _Element, pieces: list[str]) -> list[_Element]:
+    """The blocks in an element, in page order; a run of bare text and inline elements is one too, but never holds ``whole``."""
+    blocks: list[_Element] = []
+    run, at = None, e.first
+    for child in [*e.children, None]:
+        end = e.last if child is None else child.first
+        size = sum(len(p) - p.count(" ") for p in pieces[at:end])
+        inline = child is not None and child is not whole and child.tag in INLINE_TAGS
+        if run is None and (size or inline):
+            run = _Element("", e, at)
+            blocks.append(run)
+        if run is not None:
+            run.chars += size
+            run.last = end
+        if child is None:
+            break
+        at = child.last
+        if inline:
+            run.chars += child.chars
+            run.tags += child.tags + 1
+            run.link_chars += child.link_chars
+            run.link_tags += child.link_tags + (child.tag == "a")
+            run.last = at
+        else:
+            blocks.append(child)
+            run = None
+    return blocks
+
+
+def _with_other_parts(core: _Element, body: _Element, pieces: list[str]) -> list[_Element]:
+    """The core and all blocks around it that are as dense as the sparsest element from the body to the core, in page order.
+
+    A heading belongs to the part that it stands before.
+    """
+    path = [core]
+    while path[-1] is not body and path[-1].parent is not None:
+        path.append(path[-1].parent)
+    if path[-1] is not body:
+        return [core]
+    least = min(_density(e, body) for e in path)
+    parts = [core]
+    for inner, outer in zip(path, path[1:], strict=False):
+        follows = False
+        for block in reversed(_blocks(outer, inner, pieces)):
+            follows = block is inner or _density(block, body) >= least or (follows and block.tag in HEADING_TAGS)
+            if follows and block is not inner:
+                parts.append(block)
+    return sorted(parts, key=lambda e: e.first)
+
+
 def main_text(page: str | None) -> str:
     """The article's text, white space runs as one space; empty for pages without any."""
     if not page:
@@ -163,13 +216,11 @@ def main_text(page: str | None) -> str:
         total = sum(density[id(c)] for c in e.children)
         if total > most and density[id(e)] >= least and e.tag not in INLINE_TAGS:
             best, most = e, total
-    up = best
-    while up is not None:
-        if up.tag in ("article", "main"):
-            best = up
-            break
+    up: _Element | None = best
+    while up is not None and up.tag not in ("article", "main"):
         up = up.parent
-    return " ".join("".join(pieces[best.first:best.last]).split())
+    parts = _with_other_parts(best, body, pieces) if up is None else [up]
+    return " ".join(" ".join("".join(pieces[e.first:e.last]) for e in parts).split())
 
 
 def extract_text(html: F.Column) -> F.Column:

@@ -110,6 +110,17 @@ def test_a_body_ends_an_open_head():
     assert main_text("<html><head><title>T</title><body><p>The article &amp; more.</p></body></html>") == "The article & more."
 
 
+def test_all_sections_of_a_page_without_an_article_element():
+    paragraphs = [f"{i} " + "word " * 48 for i in range(12)]
+    first, second = ("".join(f"<p>{p}</p>" for p in part) for part in (paragraphs[:6], paragraphs[6:]))
+    links = "<div><ul>" + "<li><a href=/x>Some other page</a></li>" * 12 + "</ul></div>"
+    whole = " ".join(" ".join(paragraphs).split())
+    assert main_text(f"<body>{links}<div id=content><section>{first}</section><section>{second}</section></div>{links}</body>") == whole
+    assert main_text(f"<body>{links}<div>{first}</div>{links}<div><div>{second}</div></div>{links}</body>") == whole
+    bare = "<br><br>".join(paragraphs[:6]).replace("word", "<i>word</i>", 1)
+    assert main_text(f"<body>{links}<div><h2>One</h2>{bare}<h2>Two</h2><div>{second}</div></div></body>") == f"One {whole}".replace(" 6 word", " Two 6 word")
+
+
 def test_every_page_has_a_text(spark, sf0001):
     got = page_texts(spark, sf0001)
     assert got.count() == read_table(spark, sf0001, "pages").count()
