@@ -2,7 +2,8 @@
 
 A page is read into a tree of elements. Parts that are never content
 (scripts, navigation, forms, adverts, notices, comments) are left out by
-their tag or class. Every remaining element gets a density: characters per
+their tag or class, unless an element with such a class holds the article
+itself. Every remaining element gets a density: characters per
 tag, lowered where links hold the characters. The element whose children's
 densities sum highest, among those at least as dense as the page's body, is
 the core of the article; an enclosing article or main element completes it.
@@ -25,13 +26,24 @@ from quarry.session import read_table
 #: Elements left out with everything in them.
 DROPPED_TAGS = frozenset("head title script style noscript template svg math iframe object nav header footer aside menu form "
                          "button select textarea dialog".split())
-#: Words in class, id or role that mark an element as something other than the article.
-DROPPED_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion promoted "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside widget related recommended "
-    "footer header masthead topbar toolbar cookie cookies consent notice notices notification alert popup modal overlay "
-    "newsletter subscribe subscription signup login social share sharing comment comments disqus replies respond "
-    "form search contentinfo complementary".split())
+#: Whole classes, ids and roles, without hyphens and underscores, that mark an element as something other than the article.
+DROPPED_NAMES = frozenset(name.replace("-", "") for name in (
+    "ad ads adv advert adverts advertisement advertisements advertising ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper "
+    "banner sponsor sponsored sponsored-content promo promotion promoted promo-box "
+    "nav navbar navigation menu main-nav main-menu main-navigation site-nav site-navigation top-nav nav-bar nav-menu nav-links post-navigation "
+    "breadcrumb breadcrumbs pagination pager sidebar aside left-sidebar right-sidebar sidebar-left sidebar-right widget widget-area "
+    "related related-posts related-articles related-content related-links related-stories recommended recommended-posts recommended-articles "
+    "footer header masthead topbar toolbar site-footer site-header page-footer main-footer main-header global-footer global-header "
+    "cookie cookies consent cookie-notice cookie-banner cookie-bar cookie-consent cookie-popup cookie-message consent-banner "
+    "notice notices notification alert popup modal overlay "
+    "newsletter subscribe subscription signup login newsletter-signup newsletter-form subscribe-form signup-form login-form "
+    "social share sharing social-links social-media social-icons social-share share-buttons share-bar share-links "
+    "comment comments disqus replies respond comment-list comments-area comments-section comment-section comment-form disqus-thread "
+    "form search search-form search-box search-bar contentinfo complementary").split())
+#: Elements that stay whatever they are named.
+UNNAMED_TAGS = frozenset("html body article main".split())
+#: Asides of fewer characters, such as an advert on a page with little text, are not taken for the article however short the rest is.
+LEAST_ARTICLE_CHARS = 150
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                         "span strike strong sub sup time tt u var wbr".split())
@@ -42,25 +54,25 @@ RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 ENDS_OPEN = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "children")
+    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "own_chars", "own_link_chars", "aside")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int):
+    def __init__(self, tag: str, parent: _Element | None, first: int, aside: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.own_chars = self.own_link_chars = 0
+        self.aside = aside
         self.children: list[_Element] = []
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
-    if tag in DROPPED_TAGS:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+def _is_aside(tag: str, attributes: str) -> bool:
+    """Whether an element's names say that it is not the article; headings often have their own words as id."""
+    if "=" not in attributes or tag in HEADING_TAGS:
         return False
     named = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+    return not DROPPED_NAMES.isdisjoint(named.replace("-", "").replace("_", "").split())
 
 
 def _read(page: str) -> tuple[_Element, list[str]]:
@@ -76,8 +88,8 @@ def _read(page: str) -> tuple[_Element, list[str]]:
             piece = unescape(raw) if "&" in raw else raw
             pieces.append(piece)
             size = len(piece) - piece.count(" ")
-            here.chars += size
-            here.link_chars += size if in_link else 0
+            here.own_chars += size
+            here.own_link_chars += size if in_link else 0
 
     def close(tag: str) -> None:
         nonlocal here, dropped, in_link
@@ -90,10 +102,6 @@ def _read(page: str) -> tuple[_Element, list[str]]:
                 dropped = None
             elif dropped is None:
                 here.children.append(done)
-                here.chars += done.chars
-                here.tags += done.tags + 1
-                here.link_chars += done.link_chars
-                here.link_tags += done.link_tags + (done.tag == "a")
                 if done.tag not in INLINE_TAGS:
                     pieces.append(" ")
             if done.tag == tag:
@@ -126,10 +134,10 @@ def _read(page: str) -> tuple[_Element, list[str]]:
                 close("head")
             if dropped is None:
                 pieces.append(" ")
-        here = _Element(tag, here, len(pieces))
+        here = _Element(tag, here, len(pieces), dropped is None and _is_aside(tag, m[3]))
         open_tags[tag] = open_tags.get(tag, 0) + 1
         in_link += tag == "a"
-        if dropped is None and _is_dropped(tag, m[3]):
+        if dropped is None and tag in DROPPED_TAGS:
             dropped = here
         if tag in RAW_TAGS:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
@@ -139,6 +147,58 @@ def _read(page: str) -> tuple[_Element, list[str]]:
     return root, pieces
 
 
+def _counted(root: _Element) -> list[_Element]:
+    """All elements of a tree, parents before children, with their characters and tags counted."""
+    elements = [root]
+    for e in elements:  # grows while it is read
+        e.chars, e.link_chars, e.tags, e.link_tags = e.own_chars, e.own_link_chars, 0, 0
+        elements.extend(e.children)
+    for e in reversed(elements):
+        if e is not root:
+            e.parent.chars += e.chars
+            e.parent.tags += e.tags + 1
+            e.parent.link_chars += e.link_chars
+            e.parent.link_tags += e.link_tags + (e.tag == "a")
+    return elements
+
+
+def _without_asides(root: _Element, pieces: list[str]) -> list[_Element]:
+    """The page's elements except asides; their text is blanked.
+
+    An aside stays if it holds the longest article element, or most of that
+    article's text. Where no article stands outside asides, one with most of
+    the page's text stays too.
+    """
+    elements = _counted(root)
+    if not any(e.aside for e in elements):
+        return elements
+    marked = [e for e in elements if e.tag == "article" and not e.aside] or [e for e in elements if e.tag == "main"]
+    article = max(marked, key=lambda e: e.chars, default=None)
+    around, up = set(), article
+    while up is not None:
+        around.add(up)
+        up = up.parent
+    hidden = article is None or any(e.aside and e.tag not in UNNAMED_TAGS for e in around)
+
+    def stays(e: _Element) -> bool:
+        if not e.aside or e.tag in UNNAMED_TAGS or e in around:
+            return True
+        if e.chars < LEAST_ARTICLE_CHARS:
+            return False
+        if article is not None and article.first <= e.first and e.last <= article.last:
+            return 2 * e.chars > article.chars
+        return hidden and 2 * e.chars > root.chars
+
+    left = [root]
+    for e in left:  # grows while it is read
+        for child in e.children:
+            if not stays(child):
+                pieces[child.first:child.last] = [""] * (child.last - child.first)
+        e.children = [child for child in e.children if stays(child)]
+        left.extend(e.children)
+    return _counted(root)
+
+
 def _density(e: _Element, body: _Element) -> float:
     """Characters per tag, scaled down by how much of the element is links."""
     chars, tags = e.chars, max(e.tags, 1)
@@ -204,11 +264,8 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root, pieces = _read(page)
-    elements, body = [root], root
-    for e in elements:  # grows while it is read: breadth first, parents before children
-        elements.extend(e.children)
-        if e.tag == "body" and body is root:
-            body = e
+    elements = _without_asides(root, pieces)
+    body = next((e for e in elements if e.tag == "body"), root)
     density = {id(e): _density(e, body) for e in elements}
     least = density[id(body)]
     best, most = body, -1.0

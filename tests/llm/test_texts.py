@@ -121,6 +121,18 @@ def test_all_sections_of_a_page_without_an_article_element():
     assert main_text(f"<body>{links}<div><h2>One</h2>{bare}<h2>Two</h2><div>{second}</div></div></body>") == f"One {whole}".replace(" 6 word", " Two 6 word")
 
 
+def test_names_that_only_contain_a_word_for_asides():
+    text = "<p>" + "word " * 50 + "</p>"
+    whole = " ".join(["word"] * 50)
+    assert main_text(f'<body><div class="layout with-sidebar"><article>{text}</article></div></body>') == whole
+    page = f'<body><article><h2 id="related">Work</h2>{text}<section id="search-and-form">More.</section><div class="site_footer">Us</div></article></body>'
+    assert main_text(page) == f"Work {whole} More."
+    assert main_text(f'<body><div class="sidebar"><article>{text}</article></div><div class="share">Share</div></body>') == whole
+    assert main_text(f'<body><main><div class="form">{text}</div><div class="share">Share</div></main></body>') == whole
+    assert main_text(f'<body><div class="form">{text * 3}</div><div class="related"><article><a href=/x>Other</a></article></div></body>') == " ".join([whole] * 3)
+    assert main_text(f'<body><article>{text}</article><div class="comments">{"<p>A reader's opinion.</p>" * 90}</div></body>') == whole
+
+
 def test_every_page_has_a_text(spark, sf0001):
     got = page_texts(spark, sf0001)
     assert got.count() == read_table(spark, sf0001, "pages").count()
