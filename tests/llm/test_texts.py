@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +179,14 @@ def test_known_licences_in_other_spellings(spark):
     assert sorted(map(tuple, got.collect())) == [(1, "MIT", "text"), (2, "MIT", "line"), (6, "MIT", "text")]
 
 
+def test_known_licences_at_any_line_breaks(spark):
+    rows = [(f"{i} {width} {len(notice)}", notice + textwrap.fill(text, width), name) for i, (name, text) in enumerate(LICENSE_TEXTS)
+            for width in (30, 45, 60, 72, 79, 100) for notice in ("", "Copyright 2020 Some Person\n(c) The Others\nAll rights reserved.\n\n")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, name string")
+    got = licenses.scan_licenses(docs, licenses.known_digests(spark)).where("scope = 'text'")
+    assert sorted(map(tuple, got.select("doc_id", "license_id").collect())) == sorted((r[0], r[2]) for r in rows)
+
+
 def test_raking_meets_all_targets(spark):
     cells = [(s, lang, t, 10 + 7 * i % 90) for i, (s, lang, t) in enumerate((s, lang, t) for s in "abc" for lang in "xy" for t in "12")]
     table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens bigint")
