@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.license_texts import LICENSE_TEXTS
+from quarry.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS
 from quarry.session import read_table
 
 #: Words after "copyright" or "(c)" where a licence's own sentence goes on, so that no holder is named.
@@ -52,11 +52,14 @@ def text_digests(lines: Column) -> Column:
     return F.when(F.size(others) < F.size(lines), F.array(digest(others), digest(lines))).otherwise(F.array(digest(lines)))
 
 
-def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
-    """``(license_id, digest)`` of the known texts."""
+def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS,
+                  digests: list[tuple[str, str]] = LICENSE_DIGESTS) -> DataFrame:
+    """``(license_id, digest)`` of the known texts, and of long ones of which only digests are kept."""
     rows = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in texts]
     known = spark.range(1).select(F.inline(F.array(*rows)))
-    return known.select("license_id", F.explode(text_digests(canonical_lines(F.col("text")))).alias("digest")).distinct()
+    given = F.array(*(F.struct(F.lit(name).alias("license_id"), F.lit(digest).alias("digest")) for name, digest in digests))
+    computed = known.select("license_id", F.explode(text_digests(canonical_lines(F.col("text")))).alias("digest"))
+    return (computed.union(spark.range(1).select(F.inline(given))) if digests else computed).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from quarry.llm.html import main_text, page_texts
 from quarry.llm.license_texts import LICENSE_TEXTS
 from quarry.session import read_table
 
+COMMON_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_folding_undoes_disguises():
     assert toxicity.fold("1D10T, ｓｔｕｐｉｄ ѕtuріd $tupid l0ser m0r0n5") == "idiot, stupid stupid stupid loser morons"
@@ -187,6 +190,19 @@ def test_known_licences_at_any_line_breaks(spark):
     assert sorted(map(tuple, got.select("doc_id", "license_id").collect())) == sorted((r[0], r[2]) for r in rows)
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_at_any_line_breaks(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = []
+    for file, name in names.items():
+        text = (COMMON_LICENSES / file).read_text("utf8")
+        rows += [(f"{name} {i}", form, name) for i, form in enumerate([text, *(textwrap.fill(text, width) for width in (50, 72, 100))])]
+    rows.append(("filled in", rows[0][1].replace("[yyyy] [name of copyright owner]", "2020 Some Person"), "Apache-2.0"))
+    rows.append(("no appendix", rows[0][1].split("END OF TERMS")[0], "Apache-2.0"))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string, name string"), licenses.known_digests(spark))
+    assert sorted(map(tuple, got.collect())) == sorted((r[0], r[2], "text") for r in rows)
+
+
 def test_raking_meets_all_targets(spark):
     cells = [(s, lang, t, 10 + 7 * i % 90) for i, (s, lang, t) in enumerate((s, lang, t) for s in "abc" for lang in "xy" for t in "12")]
     table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens bigint")
