@@ -8,6 +8,7 @@ the rest, so a repeated run draws the same sample.
 
 from __future__ import annotations
 
+import logging
 from zlib import crc32
 
 import numpy as np
@@ -27,8 +28,9 @@ FLATTEN = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 #: Tokens in the sample, as a share of the corpus.
 BUDGET = 0.5
 TOLERANCE = 0.005
-MAX_SWEEPS = 10
-#: Cell tables of at most this many rows are broadcast; larger ones are joined by key.
+#: Raking gives up when its error has not fallen by a hundredth in so many sweeps.
+PATIENCE = 10
+#: Cell tables of at most this many rows are raked in memory and broadcast; larger ones are joined by key.
 BROADCAST_CELLS = 10_000
 
 TOPICS = 8
@@ -88,13 +90,35 @@ def flattened_targets(cells: DataFrame, name: str, power: float) -> DataFrame:
     return cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
+def _settled(errors: list[float], tolerance: float) -> bool:
+    """Whether the last sweep's error is within the tolerance, or errors have stopped falling."""
+    return errors[-1] <= tolerance or (len(errors) > PATIENCE and min(errors[-PATIENCE:]) > 0.99 * min(errors[:-PATIENCE]))
+
+
+def _rake_in_memory(cells: pa.Table, names: list[str], tolerance: float) -> tuple[pa.Table, list[float]]:
+    """``cells`` with their final ``weight``, and each sweep's error."""
+    tokens, weight = cells["tokens"].to_numpy().astype(float), np.ones(len(cells))
+    groups = {n: np.unique(cells[n].to_numpy(), return_inverse=True)[1] for n in names}
+    goals = {n: cells[f"goal_{n}"].to_numpy() for n in names}
+    errors: list[float] = []
+    while not errors or not _settled(errors, tolerance):
+        worst = 0.0
+        for n in names:
+            now = np.bincount(groups[n], tokens * weight)[groups[n]]
+            scale = np.divide(goals[n], now, out=np.ones(len(now)), where=now > 0)
+            weight *= scale
+            worst = max(worst, float(np.abs(scale - 1).max(initial=0.0)))
+        errors.append(worst)
+    return cells.set_column(cells.column_names.index("weight"), "weight", pa.array(weight)), errors
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
     """``cells`` with a ``weight`` by which their ``tokens`` meet all targets.
 
     ``targets`` maps a column to a table ``(column, target)`` of relative shares;
-    values without tokens are left out. Ends when no share is
-    off by more than ``tolerance`` of itself, or after ``max_sweeps`` if the
-    targets contradict each other. Weights average one over all tokens.
+    values without tokens are left out. Ends when no share is off by more than
+    ``tolerance`` of itself. If targets contradict each other, it ends when the
+    error stops falling, and logs what remains. Weights average one over all tokens.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     weighted = cells.withColumn("weight", F.lit(1.0))
@@ -103,7 +127,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         whole = present.agg(F.sum("target")).first()[0] or 1.0
         weighted = weighted.join(present.select(name, (F.col("target") / whole * total).alias(f"goal_{name}")), name)
     weighted = rewrite(weighted)
-    for _ in range(max_sweeps):
+    errors: list[float] = []
+    if weighted.count() <= BROADCAST_CELLS:
+        table, errors = _rake_in_memory(weighted.toArrow(), list(targets), tolerance)
+        weighted = cells.sparkSession.createDataFrame(table, weighted.schema)
+    while not errors or not _settled(errors, tolerance):
         off = []
         for name in targets:
             now = F.sum(F.col("tokens") * F.col("weight"))
@@ -111,12 +139,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
             weighted = weighted.join(scale, name).withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
             off.append(F.max(F.abs(F.col(f"by_{name}") - 1)))
         weighted = rewrite(weighted)
-        worst = max((x or 0.0 for x in weighted.agg(*(o.alias(str(i)) for i, o in enumerate(off))).first()), default=0.0)
+        errors.append(max((x or 0.0 for x in weighted.agg(*(o.alias(str(i)) for i, o in enumerate(off))).first()), default=0.0))
         weighted = weighted.drop(*(f"by_{n}" for n in targets))
-        if worst <= tolerance:
-            break
-    weighted = weighted.drop(*(f"goal_{n}" for n in targets))
-    return weighted
+    if errors[-1] > tolerance:
+        logging.getLogger(__name__).warning("Mixing targets contradict each other: shares are up to %.1f%% off.", 100 * errors[-1])
+    return weighted.drop(*(f"goal_{n}" for n in targets))
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: float = BUDGET) -> DataFrame:

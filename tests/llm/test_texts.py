@@ -216,6 +216,27 @@ def test_raking_meets_all_targets(spark):
                 assert sum(r.tokens * r.weight for r in rows if r[name] == value) == pytest.approx(share * total, rel=1e-3)
 
 
+@pytest.mark.parametrize("in_memory", [10_000, 0])
+def test_raking_goes_on_until_reachable_targets_are_met(spark, monkeypatch, caplog, in_memory):
+    monkeypatch.setattr(mixing, "BROADCAST_CELLS", in_memory)
+    other = 0.01 if in_memory else 0.05  # the smaller, the more sweeps
+    cells = [(s, lang, int(size * (1 - other if s == lang else other / 2))) for s, size in (("a", 900_000), ("b", 60_000), ("c", 40_000)) for lang in "abc"]
+    table = spark.createDataFrame(cells, "source string, lang string, tokens bigint")
+    goals = {"source": {"a": 0.6, "b": 0.2, "c": 0.2}, "lang": {"a": 0.55, "b": 0.25, "c": 0.2}}
+    rows = mixing.rake(table, {k: spark.createDataFrame(list(v.items()), f"{k} string, target double") for k, v in goals.items()}).collect()
+    for name, goal in goals.items():
+        for value, share in goal.items():
+            assert sum(r.tokens * r.weight for r in rows if r[name] == value) == pytest.approx(share * sum(c[2] for c in cells), rel=0.006)
+    assert not caplog.records
+
+
+def test_raking_reports_targets_that_contradict_each_other(spark, caplog):
+    table = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens bigint")
+    goals = {"source": [("a", 0.9), ("b", 0.1)], "lang": [("x", 0.5), ("y", 0.5)]}
+    assert mixing.rake(table, {k: spark.createDataFrame(v, f"{k} string, target double") for k, v in goals.items()}).count() == 2
+    assert "contradict" in caplog.text
+
+
 def test_mix_draws_the_budget_and_repeats_itself(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["big"] * 9 + ["small", None]), rng.choice(["en", "de"]), rng.randrange(3), rng.randrange(50, 150), "c") for i in range(5000)]
