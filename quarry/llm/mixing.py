@@ -14,11 +14,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.sampling import hash_sample
 from quarry.llm.shingles import space_words
 from quarry.session import materialize, read_table, rewrite
 
@@ -35,8 +35,6 @@ BROADCAST_CELLS = 10_000
 
 TOPICS = 8
 WORD_BUCKETS = 64
-#: Most documents that topics are learned from, taken in hash order of their ids.
-TOPIC_SAMPLE_ROWS = 5_000
 
 
 def _word_profile(text: bytes | None) -> tuple[int, np.ndarray]:
@@ -46,39 +44,33 @@ def _word_profile(text: bytes | None) -> tuple[int, np.ndarray]:
     return len(words), counts / max(float(np.linalg.norm(counts)), 1e-9)
 
 
-def with_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE_ROWS) -> DataFrame:
+def with_topics(docs: DataFrame, topics: int = TOPICS, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``topic`` (0 to ``topics`` - 1) and ``n_tokens`` (its words).
 
-    Topics are k-means clusters of word profiles, learned from at most
-    ``sample_rows`` documents, each taken relative to its language's average
-    so that they do not merely repeat the language.
+    Topics are k-means clusters of all documents' word profiles, each taken
+    relative to its language's average so that they do not merely repeat the
+    language. Profiles are written once, with the other columns; the text is
+    among these only if ``keep_text`` is set.
     """
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("struct<x:array<float>,n_tokens:bigint>")
     def profile(texts: pa.Array) -> pa.Array:
-        return pa.array([_word_profile(t.as_py())[1] for t in texts], pa.list_(pa.float64()))
-
-    sample = hash_sample(docs, sample_rows).select("lang", profile(F.col("text").cast("binary")).alias("x"))
-    rows = sample.collect()
-    average = {lang: np.mean([r.x for r in rows if r.lang == lang], axis=0) for lang in {r.lang for r in rows}}
-    origin = np.mean([r.x for r in rows], axis=0) if rows else np.zeros(WORD_BUCKETS)
-
-    relative = np.array([np.array(r.x) - average[r.lang] for r in rows]).reshape(-1, WORD_BUCKETS)
-    centres = np.unique(relative.round(9), axis=0) if len(rows) else np.zeros((1, WORD_BUCKETS))
-    if len(centres) > topics:
-        points = docs.sparkSession.createDataFrame(pa.table({"x": relative.tolist()}))
-        centres = np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points.select(array_to_vector("x").alias("features"))).clusterCenters())
-
-    @F.arrow_udf("struct<topic:int,n_tokens:bigint>")
-    def assign(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        found = []
-        for text, lang in zip(texts, langs, strict=True):
-            n, x = _word_profile(text.as_py())
-            found.append({"topic": int(((centres - (x - average.get(lang.as_py(), origin))) ** 2).sum(axis=1).argmin()), "n_tokens": n})
-        return pa.array(found, pa.struct([("topic", pa.int32()), ("n_tokens", pa.int64())]))
-
-    once = assign.asNondeterministic()  # else a filter on the result would compute it a second time
-    others = [c for c in docs.columns if c not in ("topic", "n_tokens")]
-    return docs.select(*others, once(F.col("text").cast("binary"), F.col("lang").cast("string")).alias("_t")).select(*others, "_t.topic", "_t.n_tokens")
+        found = [_word_profile(t.as_py()) for t in texts]
+        return pa.array([{"x": x.astype(np.float32), "n_tokens": n} for n, x in found], pa.struct([("x", pa.list_(pa.float32())), ("n_tokens", pa.int64())]))
+
+    once = profile.asNondeterministic()  # else each field would compute it anew
+    others = [c for c in docs.columns if c not in ("topic", "n_tokens") and (keep_text or c != "text")]
+    profiles = rewrite(docs.select(*others, F.col("lang").cast("string").alias("_lang"), once(F.col("text").cast("binary")).alias("_t")))
+    average = rewrite(profiles.groupBy(F.col("_lang").alias("_of")).agg(
+        vector_to_array(Summarizer.mean(array_to_vector(F.col("_t.x").cast("array<double>")))).alias("_mean")))
+    relative = F.zip_with(F.col("_t.x").cast("array<double>"), "_mean", lambda x, mean: x - mean)
+    points = profiles.join(average, F.col("_lang").eqNullSafe(F.col("_of"))).withColumn("_x", array_to_vector(relative))
+    point = F.xxhash64(F.transform(relative, lambda v: F.round(v, 6) + 0.0))  # the sum makes -0.0 equal to 0.0
+    distinct = sorted(r[0] for r in points.select(point).distinct().limit(topics + 1).collect())
+    if len(distinct) <= topics:  # each is a topic of its own
+        number = F.array_position(F.array(*map(F.lit, distinct)), point) - 1 if distinct else F.lit(0)
+        return points.select(*others, number.cast("int").alias("topic"), "_t.n_tokens")
+    model = KMeans(k=topics, seed=1, maxIter=20, featuresCol="_x", predictionCol="_topic").fit(points.select("_x"))
+    return model.transform(points).select(*others, F.col("_topic").alias("topic"), "_t.n_tokens")
 
 
 def _key(name: str) -> Column:
@@ -170,4 +162,4 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: fl
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents drawn for a mix with flattened source, language and topic shares."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "lang", "text")
-    return mix(materialize(with_topics(docs).drop("text")))
+    return mix(materialize(with_topics(docs, keep_text=False)))

@@ -254,3 +254,10 @@ def test_topics_of_odd_rows(spark):
     got = mixing.with_topics(docs, topics=2).collect()
     assert sorted(r.n_tokens for r in got) == [0, 0, 0, 3] and all(0 <= r.topic < 2 for r in got)
     assert mixing.with_topics(docs.limit(0)).count() == 0
+
+
+def test_topics_of_a_rare_language_do_not_repeat_the_language(spark):
+    words = {"en": ["the sun sets", "a red car"], "xx": ["qo lem vat", "zu pir dok"]}
+    rows = [(i, words["en"][i % 2], "en") for i in range(20_000)] + [(i, words["xx"][i % 2], "xx") for i in range(20_000, 20_004)]
+    got = mixing.with_topics(spark.createDataFrame(rows, "doc_id int, text string, lang string"), topics=4).where("lang = 'xx'").collect()
+    assert len({(r.text, r.topic) for r in got}) == len({r.topic for r in got}) == 2
