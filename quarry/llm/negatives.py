@@ -72,11 +72,12 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows packed into about ``count / size`` arrays by the hash of their ids."""
+def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """Rows packed into numbered arrays of about ``size`` by the hash of their ids, and the number of arrays."""
     parts = -(-vectors.count() // size) or 1
-    return (vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("_block"))
-            .agg(F.collect_list(F.struct(*vectors.columns)).alias(name)).select(name))
+    packed = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("block")).agg(
+        F.collect_list(F.struct(*vectors.columns)).alias(name))
+    return materialize(packed), parts
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -149,12 +150,13 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5,
     filled up with zeros.
     """
     vectors = materialize(vectors)
-    blocks = materialize(_blocks(vectors, BLOCK_ROWS, "vectors"))
+    blocks = _blocks(vectors, BLOCK_ROWS, "vectors")[0].select("vectors")
 
     def searched(asked: DataFrame, negatives: bool) -> DataFrame:
-        packed = materialize(_blocks(asked, BLOCK_ANCHORS, "anchors"))
+        packed, parts = _blocks(asked, BLOCK_ANCHORS, "anchors")
         task = _searches(n_negatives if negatives else n_positives, negatives, share)
-        return blocks.crossJoin(packed).mapInArrow(task, FOUND)
+        pairs = blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+        return pairs.join(packed, "block").mapInArrow(task, FOUND)
 
     anchors = materialize(anchors.select("vec_id", "label", "v"))
     positives = _ranked(searched(anchors, False), ["anchor_id"], n_positives).groupBy(F.col("anchor_id").alias("vec_id")).agg(
