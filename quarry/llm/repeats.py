@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quarry.operators.encode import numbered
-from quarry.session import materialize, read_table
+from quarry.session import materialize, read_table, rewrite
 
 WINDOW = 400
 #: Stretches of a text that are anchored at a time.
 CHUNK = 1 << 20
 PLACE_BITS = np.uint64(24)
+#: Bytes that a stretch has around its anchor where suffixes are sorted.
+SYMBOLS = 4
 
 
 def anchors(text: np.ndarray, window: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -238,7 +240,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``text`` is binary. A text may have many ranges, which may touch.
     """
-    coarse, fine = max(window // 3, 1), window - window // 25
+    coarse, fine = window // 2, window - SYMBOLS
     doc, run = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first", "last")
     spots = docs.mapInArrow(_strings(window, coarse), f"{DOC}, first int, last int, anchor bigint, content binary")
     strings = materialize(spots.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(run).alias("at")))
@@ -247,7 +249,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def unsettled(kinds: DataFrame) -> DataFrame:
         return kinds.join(kinds.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
 
-    spans = unsettled(strings).select("at.*", "n").groupBy(*doc).agg(F.collect_list(F.struct("first", "last", "n")).alias("spans"))
+    # A written table has its real size, so Spark spares the texts a shuffle if it is small enough to be broadcast.
+    spans = rewrite(unsettled(strings).select("at.*", "n").groupBy(*doc).agg(F.collect_list(F.struct("first", "last", "n")).alias("spans")))
     same_doc = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in doc]
     texts = docs.alias("d").join(spans.alias("s"), same_doc).select("d.*", "spans")
     piece = ["anchor", "before", "after"]
@@ -272,41 +275,48 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return whole.union(copies).union(single)
 
 
-def without_ranges(text: bytes, ranges: list[dict], window: int) -> tuple[bytes, int]:
-    """``text`` without the stretches that start in ``ranges``, and the number of runs removed."""
-    kept, at, spans = [], 0, 0
+def merged(ranges: list[dict], window: int) -> list[dict]:
+    """Byte spans ``{start, end}`` covered by the stretches that start in ``ranges``; spans that touch are one."""
+    spans: list[dict] = []
     for r in sorted(ranges, key=lambda r: r["first"]):
-        if r["first"] > at or not spans:
-            kept.append(text[at:r["first"]])
-            spans += 1
-        at = max(at, r["last"] + window)
-    return b"".join([*kept, text[at:]]), spans
+        if spans and r["first"] <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], r["last"] + window)
+        else:
+            spans.append({"start": r["first"], "end": r["last"] + window})
+    return spans
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs(doc_id, text)`` with ``kept`` (binary), ``n_bytes`` and ``n_spans``.
+    """``docs(doc_id, text)`` as ``(doc_id, n_bytes, kept, n_spans)``, without what occurs more than once.
 
-    Texts are read as UTF-8 bytes, null as empty. ``kept`` lacks every byte
-    covered by a stretch of ``window`` bytes that also starts anywhere else, in
-    the same text or another; ``n_spans`` counts the runs removed. Stretches
-    never cross texts. Repeated rows are copies of each other like any other
-    texts; ids may be null or repeated.
+    Texts are read as UTF-8 bytes, null as empty. ``kept`` (binary) lacks every
+    byte covered by a stretch of ``window`` bytes that also starts anywhere
+    else, in the same text or another; ``n_spans`` counts the runs removed.
+    Stretches never cross texts. Repeated rows are copies of each other like
+    any other texts; ids may be null or repeated. ``window`` is 8 or more.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), text.alias("text"))
-    ranges = repeated_ranges(keyed, window).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("first", "last")).alias("ranges"))
-
-    @F.arrow_udf("kept binary, n_spans bigint")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = [without_ranges(t.as_py(), r.as_py() or [], window) for t, r in zip(texts, found, strict=True)]
-        return pa.StructArray.from_arrays([pa.array([k for k, _ in out], pa.binary()), pa.array([n for _, n in out], pa.int64())],
-                                          names=["kept", "n_spans"])
 
+    @F.arrow_udf("array<struct<start:int,end:int>>")
+    def merge(ranges: pa.Array) -> pa.Array:
+        return pa.array([merged(r.as_py(), window) for r in ranges], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts, spans, strict=True):
+            text, found = text.as_py(), found.as_py() or []
+            starts, ends = [0, *(s["end"] for s in found)], [*(s["start"] for s in found), len(text)]
+            out.append(b"".join(text[a:b] for a, b in zip(starts, ends, strict=True)))
+        return pa.array(out, pa.binary())
+
+    found = repeated_ranges(keyed, window).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    found = rewrite(found.select("doc_id", "text_hash", merge("ranges").alias("spans")))
     same_doc = [F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("doc_id", "text_hash")]
-    joined = keyed.alias("d").join(ranges.alias("r"), same_doc, "left").select("d.doc_id", "text", "ranges")
-    return joined.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "ranges").alias("c")).select(
-        "doc_id", "n_bytes", "c.kept", "c.n_spans")
+    joined = keyed.alias("d").join(found.alias("r"), same_doc, "left")
+    return joined.select("d.doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans").alias("kept"),
+                         F.coalesce(F.size("spans"), F.lit(0)).cast("bigint").alias("n_spans"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
