@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from quarry.operators.encode import numbered
-from quarry.session import materialize, read_table, rewrite
+from quarry.session import read_table, rewrite
 
 WINDOW = 400
 #: Stretches of a text that are anchored at a time.
@@ -81,12 +81,12 @@ def _strings(window: int, width: int):
                 text = text.as_py() or b""
                 for first, last, at in anchored(text, 0, len(text) - window, window, width):
                     for column, value in zip(out, (row, first, last, xxh3_64_intdigest(text[at:at + width]) >> 1,
-                                                   xxh3_128_digest(text[first:last + window])), strict=True):
+                                                   xxh3_64_intdigest(text[first:last + window]) >> 1), strict=True):
                         column.append(value)
             rows = pa.array(out[0], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()),
-                 pa.array(out[3], pa.int64()), pa.array(out[4], pa.binary())],
+                 pa.array(out[3], pa.int64()), pa.array(out[4], pa.int64())],
                 names=["doc_id", "text_hash", "first", "last", "anchor", "content"])
     return run
 
@@ -136,7 +136,7 @@ def smaller_keys(rows: DataFrame, keys: list[str], marked: F.Column | None = Non
 
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    counted = materialize(ranged.mapInArrow(count, f"{fields}, _part int, _below bigint, _marked_below bigint"))
+    counted = rewrite(ranged.mapInArrow(count, f"{fields}, _part int, _below bigint, _marked_below bigint"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     sizes = counted.groupBy("_part").agg(F.count("*").alias("_n"), F.count_if("_marked").alias("_m"))
     offsets = sizes.select("_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_n", "_m")))
@@ -179,7 +179,7 @@ def suffix_ranks(strings: DataFrame) -> DataFrame:
         third = F.floor(i / 3).cast("int")
         return F.coalesce(F.when(i % 3 == 1, F.get("r1", third)).when(i % 3 == 2, F.get("r2", third)), F.lit(0))
 
-    places = materialize(strings.join(ranks, "sid", "left")).withColumn("i", F.explode(F.sequence(F.lit(0), F.size("s") - 1)))
+    places = rewrite(strings.join(ranks, "sid", "left")).withColumn("i", F.explode(F.sequence(F.lit(0), F.size("s") - 1)))
     rest = place % 3 == 0
     by_one = smaller_keys(places.where(place % 3 != 2).select(
         "sid", "i", rank(place).alias("own"), name(place).alias("a"), rank(place + 1).alias("b")), ["a", "b"], rest)
@@ -225,7 +225,7 @@ def shared_prefixes(strings: DataFrame, length: int) -> DataFrame:
             yield out([last[0]], [last[1]], last[2], True)
 
     order = ["rank", "sid", "i"]
-    compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    compared = rewrite(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compare, "sid bigint, i int, prefix array<bigint>, part int, is_last boolean"))
     along = Window.orderBy("part", "is_last")  # two rows per range
     edges = compared.where("is_last is not null").select(
@@ -235,43 +235,54 @@ def shared_prefixes(strings: DataFrame, length: int) -> DataFrame:
     return compared.where("is_last is null").select("sid", "i").union(met.select("sid", "i")).distinct()
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Those of ``rows(anchor, content, n, ...)`` whose anchor occurs again, with ``copies`` and ``mixed``.
+
+    ``n`` says how many equal rows one stands for, ``copies`` how many have its
+    content, and ``mixed`` whether its anchor has other contents too. Only
+    numbers per anchor are compared at first, which rules out most rows.
+    """
+    low, high, total = F.min("content"), F.max("content"), F.sum("n")
+    again = rows.groupBy("anchor").agg((low != high).alias("mixed"), total.alias("total")).where("mixed or total > 1")
+    found = rewrite(rows.join(again, "anchor"))
+    counts = found.where("mixed").groupBy("anchor", "content").agg(F.sum("n").alias("copies"))
+    return rewrite(found.join(counts, ["anchor", "content"], "left").withColumn("copies", F.coalesce("copies", "total")).drop("total"))
+
+
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, text_hash, first, last)``: places in ``docs(doc_id, text_hash, text)`` where repeated stretches start.
 
     ``text`` is binary. A text may have many ranges, which may touch.
     """
-    coarse, fine = window // 2, window - SYMBOLS
-    doc, run = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first", "last")
-    spots = docs.mapInArrow(_strings(window, coarse), f"{DOC}, first int, last int, anchor bigint, content binary")
-    strings = materialize(spots.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(run).alias("at")))
-    whole = spots.join(strings.where("n > 1").select("content"), "content", "left_semi").select(*doc, "first", "last")
-
-    def unsettled(kinds: DataFrame) -> DataFrame:
-        return kinds.join(kinds.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
-
-    # A written table has its real size, so Spark spares the texts a shuffle if it is small enough to be broadcast.
-    spans = rewrite(unsettled(strings).select("at.*", "n").groupBy(*doc).agg(F.collect_list(F.struct("first", "last", "n")).alias("spans")))
+    coarse, fine = window * 5 // 8, window - SYMBOLS
+    doc, place = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first", "last")
+    strings = with_copies(docs.mapInArrow(_strings(window, coarse), f"{DOC}, first int, last int, anchor bigint, content bigint").withColumn(
+        "n", F.lit(1).cast("bigint")))
+    whole = strings.where("copies > 1").select(*doc, "first", "last")
+
+    # One of each string that shares its anchor with others goes on, cut at longer anchors. A written table has its
+    # real size, so Spark spares the texts a shuffle if it is small enough to be broadcast.
+    unsettled = strings.where("mixed").groupBy("anchor", "content").agg(F.min(place).alias("at"), F.max("copies").alias("n"))
+    spans = rewrite(unsettled.select("at.*", "n").groupBy(*doc).agg(F.collect_list(F.struct("first", "last", "n")).alias("spans")))
     same_doc = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in doc]
     texts = docs.alias("d").join(spans.alias("s"), same_doc).select("d.*", "spans")
-    piece = ["anchor", "before", "after"]
-    pieces = materialize(texts.mapInArrow(_pieces(window, fine), (
-        f"{DOC}, first int, last int, n bigint, anchor bigint, before binary, after binary")))
-    kinds = materialize(pieces.groupBy(*piece).agg(F.sum("n").alias("n"), F.min(run).alias("at")))
-    copies = pieces.where("n = 1").join(kinds.where("n > 1"), piece, "left_semi").select(*doc, "first", "last")
+    pieces = texts.mapInArrow(_pieces(window, fine), f"{DOC}, first int, last int, n bigint, anchor bigint, before binary, after binary")
+    pieces = with_copies(pieces.withColumn("content", F.xxhash64("before", "after")))
+    copies = pieces.where("n = 1 and copies > 1").select(*doc, "first", "last")
 
     def names(part):  # the bytes of a binary column as numbers from 1 to 256
-        digits = F.hex(part)
-        return F.transform(F.sequence(F.lit(1), F.length(part)), lambda i: F.conv(F.substring(digits, i * 2 - 1, F.lit(2)), 16, 10).cast("bigint") + 1)
-
-    def listed(part):
-        return F.when(F.length(part) > 0, names(part)).otherwise(F.array().cast("array<bigint>"))
+        digits, size = F.hex(part), F.length(part)
+        listed = F.transform(F.sequence(F.lit(1), size), lambda i: F.conv(F.substring(digits, i * 2 - 1, F.lit(2)), 16, 10).cast("bigint") + 1)
+        return F.when(size > 0, listed).otherwise(F.array().cast("array<bigint>"))
 
-    open_kinds = numbered(unsettled(kinds), [F.col(c) for c in piece], "sid")
+    key = ["anchor", "before", "after"]
+    kinds = pieces.where("mixed").groupBy(*key).agg(F.min(place).alias("at"), F.max("copies").alias("copies"))
     anchor = F.array(F.shiftright("anchor", 1) + 257)
-    written = materialize(open_kinds.select("sid", "n", "at", F.concat(listed("before"), anchor, listed("after")).alias("s")))
-    starts = shared_prefixes(written.select("sid", "s"), window - fine + 1).join(written.where("n = 1"), "sid")
-    place = F.col("at.first") + F.col("i")
-    single = starts.select("at.doc_id", "at.text_hash", place.alias("first"), place.alias("last"))
+    written = rewrite(numbered(kinds, [F.col(c) for c in key], "sid").select(
+        "sid", "copies", "at", F.concat(names("before"), anchor, names("after")).alias("s")))
+    starts = shared_prefixes(written.select("sid", "s"), window - fine + 1).join(written.where("copies = 1"), "sid")
+    start = F.col("at.first") + F.col("i")
+    single = starts.select("at.doc_id", "at.text_hash", start.alias("first"), start.alias("last"))
     return whole.union(copies).union(single)
 
 
