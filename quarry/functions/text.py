@@ -36,7 +36,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     ``pyspark.ml.feature.Tokenizer`` - but with a locale-free lower-casing.
     """
     lowered = F.lower(_col(text))
-    body = F.regexp_replace(lowered, r"\s+$", "")
+    body = F.regexp_replace(lowered, r"(?<!\s)\s+$", "")  # tries each run of blanks once
     tokens = F.split(body, r"\s", -1)
     only_space = (F.length(lowered) > 0) & (F.length(body) == 0)
     return F.when(only_space, F.array().cast("array<string>")).otherwise(tokens)

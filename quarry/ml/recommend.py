@@ -3,8 +3,13 @@ items a user has never rated."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.encode import numbered
@@ -32,51 +37,120 @@ def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 1
     return als.fit(ratings)
 
 
-def _top_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, user: str, item: str,
-                want: int) -> DataFrame:
-    recs = (model.recommendForUserSubset(users, want)
-            .select(F.col(user), F.array_min("recommendations.rating").alias("lowest"), F.explode("recommendations").alias("r"))
-            .select(user, "lowest", F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score")))
-    return recs.join(seen, [user, item], "left_anti")
+#: Items that are searched in one pass over the users, which is also the most that a task is sent.
+ITEMS_AT_A_TIME = 1 << 16
+#: Items scored between two looks at who can stop.
+STEP = 512
 
 
-def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int,
-                     n_items: int, first_extra: int = 16, users: DataFrame | None = None) -> DataFrame:
-    """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``.
+def _ordered_key(scores: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Whole numbers that sort like the score (float32), then like the smaller item."""
+    bits = np.ascontiguousarray(scores, np.float32).view(np.int32)
+    return ((bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32) + (0x7FFFFFFF - items)
 
-    ``users(user)`` chooses whom to recommend to, by default everyone in the
-    model. Equal scores go by item. Spark's blocked top-k is asked for ``k +
-    extra`` items per user; after the anti-join with ``seen``, a user is done
-    if the ``k``-th best score left is above the lowest one asked for, as no
-    other item can then reach or equal it. Users left short ask again with ``extra`` doubled, until the
-    request covers the whole catalogue. Most users finish in the first
-    round, so long candidate lists are only computed for the few heavy
-    users - an exact answer without scoring every user-item pair. Only one
-    count per round reaches the driver.
+
+def _key_score(keys: np.ndarray) -> np.ndarray:
+    bits = (keys >> 32).astype(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).view(np.float32)
+
+
+def best_unseen(factors: np.ndarray, seen: list[np.ndarray], items: np.ndarray, item_factors: np.ndarray, best: np.ndarray,
+                after: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best items per user, carried on from ``best``, among ``items`` in order of falling length of their factors.
+
+    ``best`` and the result hold :func:`_ordered_key` values. A user stops as
+    soon as the product of both lengths, which no score exceeds, is below the
+    last of the user's best. Also returns who could still gain from items no
+    longer than ``after``, and the number of items scored per user.
     """
-    seen = seen.select(user, item).distinct()
-    pending = model.userFactors.select(F.col("id").alias(user))
+    k = best.shape[1]
+    lengths = np.append(np.linalg.norm(item_factors, axis=1), after) * (1 + 1e-6)
+    reach, scored = np.linalg.norm(factors, axis=1), np.zeros(len(factors), np.int64)
+    order = np.argsort(items)
+    owner = np.repeat(np.arange(len(seen)), [len(s) for s in seen])
+    known = np.concatenate([*seen, np.empty(0, np.int64)]).astype(np.int64)
+    place = np.minimum(np.searchsorted(items, known, sorter=order), len(items) - 1)
+    owner, place = owner[items[order[place]] == known], order[place][items[order[place]] == known]
+    active = np.arange(len(factors))
+    for start in range(0, len(items), STEP):
+        active = active[reach[active] * lengths[start] >= _key_score(best[active, 0])]
+        if not len(active):
+            break
+        part = slice(start, start + STEP)
+        keys = _ordered_key(factors[active] @ item_factors[part].T, items[part])
+        row = np.full(len(factors), -1)
+        row[active] = np.arange(len(active))
+        hidden = (place >= start) & (place < start + STEP) & (row[owner] >= 0)
+        keys[row[owner[hidden]], place[hidden] - start] = NOTHING
+        best[active] = np.partition(np.hstack([best[active], keys]), -k, axis=1)[:, -k:]
+        best[active] = np.sort(best[active], axis=1)
+        scored[active] += keys.shape[1]
+    return best, reach * lengths[-1] >= _key_score(best[:, 0]), scored
+
+
+#: The key of a missing item, below any other.
+NOTHING = np.int64(-0x7F800001 << 32)
+
+SEARCHED = "best array<bigint>, open boolean, n_scored bigint"
+
+
+def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None,
+                  at_a_time: int = ITEMS_AT_A_TIME) -> DataFrame:
+    """``(user, best, n_scored)``: each user's best items not in ``seen`` as sortable keys, and how many were scored.
+
+    Items are searched by the length of their factors, longest first, so most
+    users stop long before the end. A task is sent at most ``at_a_time`` items;
+    users who could gain from shorter ones go on in another pass.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
+    items = numbered(model.itemFactors.withColumn("length", length), [F.desc("length"), F.col("id")], "place")
+    n_items = items.count()
+    known = seen.select(user, item).distinct().groupBy(user).agg(F.collect_list(item).alias("seen"))
+    pending = model.userFactors.withColumnRenamed("id", user)
     if users is not None:
         pending = pending.join(users.select(user).distinct(), user, "left_semi")
-    extra, parts = first_extra, []
-    while True:
-        want = min(k + extra, n_items)
-        found = _top_unseen(model, pending, seen, user, item, want)
-        if want >= n_items:
-            parts.append(found.select(user, item, "score"))
-            break
-        best = F.row_number().over(Window.partitionBy(user).orderBy(F.desc("score"), item))
-        kth = F.max(F.when(F.col("_rank") == k, F.col("score"))).over(Window.partitionBy(user))
-        found = materialize(found.withColumn("_rank", best).withColumn("_done", F.coalesce(kth > F.col("lowest"), F.lit(False))))
-        parts.append(found.where("_done").select(user, item, "score"))
-        pending = pending.join(found.where("_done").select(user).distinct(), user, "left_anti")
-        pending = materialize(pending)
-        if pending.count() == 0:
+    pending = pending.join(known, user, "left").select(
+        user, "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"),
+        F.array_repeat(F.lit(int(NOTHING)), k).alias("best"), F.lit(True).alias("open"), F.lit(0).cast("bigint").alias("n_scored"))
+    parts = [pending.where(F.lit(n_items == 0))]
+    for start in range(0, n_items, at_a_time):
+        block = items.where((F.col("place") >= start) & (F.col("place") <= start + at_a_time)).orderBy("place").collect()
+        after = block[at_a_time].length if len(block) > at_a_time else -1.0
+        ids = np.array([r.id for r in block[:at_a_time]], np.int64)
+        factors = np.array([r.features for r in block[:at_a_time]], np.float64)
+
+        def search(batches: Iterator[pa.RecordBatch], ids=ids, factors=factors, after=after) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    own = np.stack(batch.column("features").to_numpy(zero_copy_only=False)).astype(np.float64)
+                    lists = batch.column("seen").to_numpy(zero_copy_only=False)
+                    best = np.stack(batch.column("best").to_numpy(zero_copy_only=False))
+                    best, still_open, scored = best_unseen(own, list(lists), ids, factors, best, after)
+                    columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {
+                        "best": pa.array(list(best), pa.list_(pa.int64())), "open": pa.array(still_open & (after >= 0)),
+                        "n_scored": pa.array(batch.column("n_scored").to_numpy() + scored)}
+                    yield pa.RecordBatch.from_pydict(columns)
+
+        found = materialize(pending.mapInArrow(search, pending.schema))
+        parts.append(found.where("not open"))
+        pending = found.where("open")
+        if pending.isEmpty():
             break
-        extra *= 2
-    unseen = parts[0]
-    for p in parts[1:]:
-        unseen = unseen.unionByName(p)
-    order = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
-    return (unseen.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k).select(user, "rank", item, "score"))
+    return reduce(DataFrame.union, parts).select(user, "best", "n_scored")
+
+
+def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None) -> DataFrame:
+    """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``, equal scores by item.
+
+    ``users(user)`` chooses whom to recommend to, by default everyone in the
+    model. The result is exact, though few pairs are scored (see
+    :func:`search_unseen`).
+    """
+    @F.arrow_udf("float")
+    def score(keys: pa.Array) -> pa.Array:
+        return pa.array(_key_score(keys.to_numpy()))
+
+    found = search_unseen(model, seen, user, item, k, users)
+    ranked = found.select(user, F.posexplode(F.reverse("best")).alias("at", "key")).where(F.col("key") > int(NOTHING))
+    low = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
+    return ranked.select(user, (F.col("at") + 1).alias("rank"), (F.lit(0x7FFFFFFF) - low).cast("int").alias(item), score("key").alias("score"))

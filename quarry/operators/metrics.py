@@ -6,9 +6,11 @@ confusion counts first, which are at most classes squared rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``(n, mse, r2)``; r2 is null when the labels have no spread."""
@@ -59,3 +61,30 @@ def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     return classes.agg(
         (F.sum(F.coalesce(F.col("n_hit"), F.lit(0))) / F.sum("n_label")).alias("accuracy"),
         (F.sum(F.col("n_label") * precision) / F.sum("n_label")).alias("weighted_precision"))
+
+
+def threshold_curve(scored: DataFrame, label: str = "label", probability: str = "probability") -> DataFrame:
+    """What predicting 1 from each threshold on would catch and miss, highest threshold first.
+
+    One row per different probability: ``(threshold, tp, fp, tn, fn, precision,
+    recall, auc)``. ``auc`` is the share of all pairs of a positive and a
+    negative row that the probability puts in order, equal ones counting half;
+    null without both classes, as ``recall`` is without positives. Running
+    sums are kept per range of probabilities, so no task sees all of them.
+    """
+    y = F.col(label).cast("double") == 1.0
+    per_value = scored.where(y.isNotNull()).groupBy(F.col(probability).alias("threshold")).agg(
+        F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
+    ranged = materialize(per_value.repartitionByRange(F.desc("threshold")).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    sizes = ranged.groupBy("_part").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    before = sizes.select("_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_pos", "_neg")))
+    inside = Window.partitionBy("_part").orderBy(F.desc("threshold"))
+    curve = ranged.join(F.broadcast(before), "_part").select(
+        "threshold", "pos", "neg", (F.sum("pos").over(inside) + F.col("_pos")).alias("tp"), (F.sum("neg").over(inside) + F.col("_neg")).alias("fp"))
+    tp, fp, pos, neg = (F.col(c) for c in ("tp", "fp", "pos", "neg"))
+    totals = curve.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(neg * (tp - pos / 2)).alias("ordered"))
+    p, n = F.col("p"), F.col("n")
+    return curve.join(F.broadcast(totals), F.lit(True)).select(
+        "threshold", "tp", "fp", (n - fp).alias("tn"), (p - tp).alias("fn"), (tp / (tp + fp)).alias("precision"),
+        F.try_divide(tp, p).alias("recall"), F.try_divide("ordered", p * n).alias("auc")).orderBy(F.desc("threshold"))

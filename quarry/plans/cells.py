@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import keyed
+from quarry.operators.history import CellHistory
 from quarry.session import materialize, read_table, scratch_path
 
 
@@ -41,6 +42,22 @@ def cell_table_upsert(spark: SparkSession, base_dir: str, cutoff: int | None = N
     return store.current()
 
 
+def cell_history_lookup(spark: SparkSession, base_dir: str, row_key: str | None = None, store_path: str | None = None,
+                        n_files: int | None = None) -> DataFrame:
+    """Everything the cells of one row key have held, by default of the key with the most writes.
+
+    All writes are stored first; the lookup then reads only the files that can
+    hold the key and logs how many these are.
+    """
+    writes = puts(spark, base_dir)
+    history = CellHistory(spark, store_path or scratch_path(spark, "cell_history"))
+    history.append(writes, n_files)
+    if row_key is None:
+        busiest = writes.groupBy("row_key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "row_key").first()
+        row_key = busiest.row_key if busiest else ""
+    return history.periods_of(row_key)
+
+
 _CURRENT = r"""
 WITH w AS (SELECT row_key, family, qualifier, version, min(value) AS lo, max(value) AS hi
            FROM cell_puts WHERE value IS NOT NULL GROUP BY ALL),
@@ -59,3 +76,14 @@ WHERE lo = hi AND ends_with(row_key, '011') AND family = 'profile' AND qualifier
 """
 
 CELL_TABLE_UPSERT_SQL = CELL_TABLE_SCAN_SQL
+
+CELL_HISTORY_LOOKUP_SQL = r"""
+WITH k AS (SELECT row_key FROM cell_puts GROUP BY row_key ORDER BY count(*) DESC, row_key COLLATE "binary" LIMIT 1),
+v AS (SELECT row_key, family, qualifier, version, CASE WHEN min(value) = max(value) THEN min(value) END AS value
+      FROM cell_puts SEMI JOIN k USING (row_key) WHERE value IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w > 1 AND value IS NOT DISTINCT FROM lag(value) OVER w AS unchanged
+      FROM v WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY version)),
+p AS (SELECT *, lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+      FROM c WHERE NOT unchanged)
+SELECT row_key, family, qualifier, value, version AS valid_from, valid_to FROM p WHERE value IS NOT NULL
+"""

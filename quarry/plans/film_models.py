@@ -115,7 +115,7 @@ def recommend_from(spark: SparkSession, base_dir: str, path: str, k: int, chosen
         log_rows = log_rows.join(chosen, "user_id", "left_semi")
     seen = log_rows.select("user_id", "film_id").distinct().join(users, "user_id").join(items, "film_id")
     seen = materialize(seen.select("user_id_no", "film_id_no"))
-    recs = recommend_unseen(model, seen, "user_id_no", "film_id_no", k, items.count(), users=wanted)
+    recs = recommend_unseen(model, seen, "user_id_no", "film_id_no", k, users=wanted)
     titles = films(spark, base_dir).select("film_id", "title")
     return (recs.join(users, "user_id_no").join(items, "film_id_no").join(titles, "film_id", "left")
             .select("user_id", "rank", "film_id", "title", "score"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ALNUM_PATTERN, code_points, unicode_words
-from quarry.ml.text import naive_bayes_pipeline, vocabulary_size
+from quarry.ml.text import NaiveBayes
 from quarry.operators.sampling import split_side
 from quarry.session import read_table
 
@@ -38,10 +37,10 @@ def message_words() -> Column:
     return unicode_words(F.concat_ws(" ", F.coalesce(F.col("subject"), F.lit("")), F.col("body")), ALNUM_PATTERN)
 
 
-def fit_spam_filter(mail: DataFrame) -> PipelineModel:
+def fit_spam_filter(mail: DataFrame) -> NaiveBayes:
     """Multinomial naive Bayes over the words of ``mail(folder, subject, body)``; predicts 1 for spam from ``words``."""
     rows = mail.select(message_words().alias("words"), F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"))
-    return naive_bayes_pipeline(vocabulary_size(rows, "words"), "words", "label").fit(rows)
+    return NaiveBayes.fit(rows, "words", "label")
 
 
 def mail_spam_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def mail_spam_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_spam_filter(rows.where(F.col("side") == "train"))
     test = rows.where(F.col("side") == "test").select(
         "message_id", F.when(F.col("folder") == "spam", 1.0).otherwise(0.0).alias("label"), message_words().alias("words"))
-    return model.transform(test).select("message_id", "label", "prediction")
+    return test.select("message_id", "label").join(model.predict(test, "message_id", "words"), "message_id")
 
 
 MAIL_MESSAGE_STATS_SQL = r"""

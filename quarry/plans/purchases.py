@@ -48,9 +48,15 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 def spend_per_customer(lines: DataFrame) -> DataFrame:
     """Exact total per customer; the sum is partial per partition, so a customer
-    holding a large share of lines does not create a hot task."""
-    return (purchases(lines).groupBy("customer_id")
-            .agg((F.sum("amount").cast("double") + F.sum("beyond")).alias("total")))
+    holding a large share of lines does not create a hot task.
+
+    Billions and what is below them are summed apart, so that no number of
+    large amounts exceeds the type of a sum.
+    """
+    parts = purchases(lines).select("customer_id", "beyond", F.expr("amount div 1000000000").cast("decimal(20,0)").alias("billions"),
+                                    F.expr("amount % 1000000000").cast("decimal(21,12)").alias("rest"))
+    total = F.sum("billions").cast("double") * 1e9 + F.sum("rest").cast("double") + F.sum("beyond")
+    return parts.groupBy("customer_id").agg(total.alias("total"))
 
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:

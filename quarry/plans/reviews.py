@@ -221,6 +221,22 @@ def review_unlabelled_sentiment(spark: SparkSession, base_dir: str, model_path:
         "review_id", "sentiment", "prediction", vector_to_array("probability")[1].alias("probability"))
 
 
+def review_telling_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of the labelled reviews with how much more it is used in positive than in negative ones, highest first.
+
+    ``score`` is the logarithm of the two shares of reviews that contain the
+    word, each with one review added for and one against it.
+    """
+    rows = sentiment_features(spark, base_dir).where(F.col("sentiment").isin(*CLEAN_LABELS))
+    positive = F.col("sentiment") == "1"
+    sides = rows.agg(F.count_if(positive).alias("p"), F.count_if(~positive).alias("n"))
+    words = rows.select("sentiment", F.explode(F.array_distinct("refined")).alias("word")).where("word != ''")
+    counts = words.groupBy("word").agg(F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg"))
+    share_pos = (F.col("n_pos") + 1) / (sides.select("p").scalar() + 2)
+    share_neg = (F.col("n_neg") + 1) / (sides.select("n").scalar() + 2)
+    return counts.withColumn("score", F.log(share_pos) - F.log(share_neg)).orderBy(F.desc("score"), "word")
+
+
 def review_key_phrases(spark: SparkSession, base_dir: str, phrases_of: Callable[[list[str]], list[str]] | None = None) -> DataFrame:
     """Phrases found by a function from a review's tokens to any number of phrases, most frequent first.
 

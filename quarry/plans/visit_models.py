@@ -44,6 +44,11 @@ def visit_status_logit(spark: SparkSession, base_dir: str, report: dict | None =
     return classify.scored(model, with_category_indexes(test, encoders), "status")
 
 
+def visit_threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each decision threshold of the conversion model would catch and miss among held-out visits."""
+    return metrics.threshold_curve(visit_status_logit(spark, base_dir), label="status")
+
+
 def visit_pages_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages viewed explained by age, repeat visit and conversion, with the fit's quality on both sides of a 70/30 split."""
     features, label = ["age", "repeat_visitor", "status"], "web_pages_viewed"

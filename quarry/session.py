@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -70,6 +71,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).getFileStatus(_path(spark, path)).isDirectory()
 
 
+def file_url(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``; local ones begin with three slashes."""
+    return re.sub("^file:/+", "file:///", _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toString())
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

@@ -63,6 +63,10 @@ def cell_put_stream_apply(spark: SparkSession, base_dir: str, work_path: str | N
     return store.current()
 
 
+LANDED = "file_name string, line_no bigint, line string, kind string, batch bigint"
+FILES = "file_name string, kind string, batch bigint"
+
+
 def land_lines(batch: DataFrame, target: str, files: str, epoch: int) -> None:
     """Write the batch's lines not landed before, partitioned by kind and batch,
     then record their files.
@@ -76,17 +80,15 @@ def land_lines(batch: DataFrame, target: str, files: str, epoch: int) -> None:
     rows = batch.select("file_name", "line_no", "line",
                         F.substring_index(F.col("file_name"), "/", 1).alias("kind"))
     if path_exists(spark, files):
-        done = spark.read.parquet(files).where(F.col("batch") != epoch).select("file_name").distinct()
+        done = spark.read.schema(FILES).parquet(files).where(F.col("batch") != epoch).select("file_name").distinct()
         begun = done.join(rows.select("file_name").distinct(), "file_name", "left_semi")
         if not begun.isEmpty():
-            landed = spark.read.parquet(target).where(F.col("batch") != epoch).join(begun, "file_name", "left_semi")
+            landed = spark.read.schema(LANDED).parquet(target).where(F.col("batch") != epoch).join(begun, "file_name", "left_semi")
             rows = rows.join(landed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     (rows.withColumn("batch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "batch").parquet(target))
-    if not path_exists(spark, target):
-        return
     # the done-files record is read back from what was just written (batch partitions only)
-    landed_now = (spark.read.parquet(target).where(F.col("batch") == epoch)
+    landed_now = (spark.read.schema(LANDED).parquet(target).where(F.col("batch") == epoch)
                   .select("file_name", "kind", "batch").distinct())
     (landed_now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(files))
@@ -103,12 +105,12 @@ def landed_file_ingest(spark: SparkSession, base_dir: str, work_path: str | None
     source = stream_table(spark, base_dir, "text_lines", max_files_per_trigger)
     run_to_end(source.writeStream.foreachBatch(lambda b, e: land_lines(b, target, files, e)),
                f"{work}/checkpoint")
-    return spark.read.parquet(target).select("file_name", "line_no", "line", "kind")
+    return spark.read.schema(LANDED).parquet(target).select("file_name", "line_no", "line", "kind")
 
 
 def landed_files(spark: SparkSession, work_path: str) -> DataFrame:
     """The files recorded as landed, with the batch that landed each."""
-    return spark.read.parquet(f"{work_path}/files")
+    return spark.read.schema(FILES).parquet(f"{work_path}/files")
 
 
 REVIEW_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM film_reviews"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml.text import NaiveBayes
 from quarry.plans.mail import fit_spam_filter, message_words, messages
 from quarry.session import materialize, path_exists, scratch_path
 from quarry.streaming.feeds import append_new_keys
@@ -27,14 +28,18 @@ def mail_stream_spam_filter(spark: SparkSession, base_dir: str, work_path: str |
     stored once, however often it is delivered.
     """
     work = work_path or scratch_path(spark, "mail_stream")
-    if not path_exists(spark, f"{work}/checkpoint"):  # the stream starts only after the filter is complete
+    chosen = f"{work}/filter"
+    if not path_exists(spark, f"{chosen}/_SUCCESS"):  # names the folder of the filter, once that is complete
         past = messages(spark, base_dir, ("message_id", "folder", "subject", "body", "received_at")).where(F.col("received_at") < since)
-        fit_spam_filter(past).write().overwrite().save(f"{work}/filter")
-    model = PipelineModel.load(f"{work}/filter")
+        folder = f"{work}/filter-{uuid.uuid4().hex}"
+        fit_spam_filter(past).save(folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.parquet(chosen)
+    model = NaiveBayes.load(spark, spark.read.schema("folder string").parquet(chosen).first().folder)
 
     def sort_mail(batch: DataFrame, _epoch: int) -> None:
         said = F.when(F.col("prediction") == 1, "spam").otherwise("ham")
-        scored = model.transform(batch.select("message_id", "received_at", message_words().alias("words")))
+        new = materialize(batch.select("message_id", "received_at", message_words().alias("words")).dropDuplicates(["message_id"]))
+        scored = new.join(model.predict(new, "message_id", "words"), "message_id")
         scored = materialize(scored.select("message_id", "received_at", said.alias("predicted_folder")))
         for folder, table in FOLDERS.items():
             append_new_keys(scored.where(F.col("predicted_folder") == folder), f"{work}/{table}", "message_id", "received_at")

@@ -42,7 +42,7 @@ def test_als_learns_two_taste_groups_and_never_recommends_seen_items(spark):
     base = metrics.rmse(test.withColumn("p", F.lit(mean)), "stars", "p").collect()[0].rmse
     assert als_rmse < base
     full = fit_als(df, "user_id", "film_id", "stars", max_iter=15, reg=0.05)
-    recs = recommend_unseen(full, df, "user_id", "film_id", 5, 20, first_extra=1).collect()
+    recs = recommend_unseen(full, df, "user_id", "film_id", 5).collect()
     seen = {(r.user_id, r.film_id) for r in df.collect()}
     assert not any((r.user_id, r.film_id) in seen for r in recs)
     per_user = {}

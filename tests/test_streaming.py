@@ -1,3 +1,4 @@
+import os
 import shutil
 
 import duckdb
@@ -116,3 +117,26 @@ def test_part_files_added_later_and_neighbouring_tables(spark, odd, tmp_path, jo
     whole = job(spark, odd, str(tmp_path / "whole"))
     assert sorted(map(str, grown.collect())) == sorted(map(str, whole.collect()))
     assert grown.count() > 0
+
+
+@pytest.mark.parametrize("name, job, sql", [
+    ("text_lines", feeds.landed_file_ingest, feeds.LANDED_FILE_INGEST_SQL),
+    ("film_reviews", feeds.review_stream_dedup, feeds.REVIEW_STREAM_DEDUP_SQL),
+    ("cell_puts", feeds.cell_put_stream_apply, cells.CELL_TABLE_SCAN_SQL),
+    ("film_ratings", ratings.rating_stream_film_counts, ratings.FILM_COUNTS_SQL),
+    ("film_ratings", ratings.rating_stream_daily_windows, ratings.DAILY_WINDOWS_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_empty_part_files_come_first_in_the_middle_and_last(spark, odd, tmp_path, name, job, sql):
+    _split_copy(odd, name, tmp_path, 5)
+    folder = tmp_path / f"{name}.parquet"
+    empty = tmp_path / "empty"
+    duckdb.connect().execute(f"COPY (SELECT * FROM '{odd}/{name}.parquet' LIMIT 0) TO '{empty}' (FORMAT parquet)")
+    for i, part in enumerate(sorted(folder.iterdir())):
+        if i in (0, 2, 4):  # the rows of these parts move to the one after or before them
+            shutil.copy(part, folder / f"part-{i:03d}b.parquet")
+            shutil.copy(empty, part)
+    shutil.copy(empty, folder / "part-999.parquet")
+    for age, part in enumerate(sorted(folder.iterdir())):  # streams take the oldest file first
+        os.utime(part, (1_700_000_000 + age, 1_700_000_000 + age))
+    work = str(tmp_path / "w")
+    assert_same(job(spark, str(tmp_path), work, max_files_per_trigger=1), odd, sql)
+    assert_same(job(spark, str(tmp_path), work, max_files_per_trigger=1), odd, sql)
