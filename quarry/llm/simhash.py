@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.shingles import shingle_hashes, space_words
+from quarry.llm.skew import join_keys
 from quarry.session import materialize, read_table
 
 SHINGLE_WORDS = 4
@@ -171,19 +172,19 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
 
 
 def group_labels(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(fp, first_id, root, component_id)`` for every distinct fingerprint of ``marked(doc_id, fp)``.
+    """``(fp, n, first_id, root, component_id)`` for every distinct fingerprint of ``marked(doc_id, fp)``.
 
-    ``first_id`` is the smallest id with the fingerprint, ``component_id`` that
-    of its whole group. ``root`` names the group by a fingerprint, which tells
+    ``n`` rows have the fingerprint. ``first_id`` is the smallest id with it,
+    ``component_id`` that of its whole group. ``root`` names the group by a fingerprint, which tells
     groups apart even if an id occurs in several.
     """
-    smallest = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    smallest = marked.groupBy("fp").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     roots = connected_components(close_links(smallest.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    linked = materialize(roots.join(smallest, "fp"))
+    linked = materialize(roots.join(smallest.drop("n"), "fp"))
     groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
     grouped = linked.join(groups, "root").select("fp", "root", "group_id")
     return smallest.join(grouped, "fp", "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"), F.coalesce("group_id", "first_id").alias("component_id"))
+        "fp", "n", "first_id", F.coalesce("root", "fp").alias("root"), F.coalesce("group_id", "first_id").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     component (null if no linked document has an id).
     """
     marked = materialize(docs.select("doc_id", fingerprints(F.col("text"), width).alias("fp")))
-    return marked.join(group_labels(marked, max_bits), "fp").select("doc_id", "fp", "component_id")
+    return join_keys(marked, group_labels(marked, max_bits), ["fp"], "n").select("doc_id", "fp", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
