@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from quarry.llm.skew import join_keys
 from quarry.operators.encode import numbered
 from quarry.session import read_table, rewrite
 
@@ -244,9 +245,10 @@ def with_copies(rows: DataFrame) -> DataFrame:
     """
     low, high, total = F.min("content"), F.max("content"), F.sum("n")
     again = rows.groupBy("anchor").agg((low != high).alias("mixed"), total.alias("total")).where("mixed or total > 1")
-    found = rewrite(rows.join(again, "anchor"))
+    found = rewrite(join_keys(rows, again, ["anchor"], "total"))
     counts = found.where("mixed").groupBy("anchor", "content").agg(F.sum("n").alias("copies"))
-    return rewrite(found.join(counts, ["anchor", "content"], "left").withColumn("copies", F.coalesce("copies", "total")).drop("total"))
+    alone = found.where("not mixed").withColumnRenamed("total", "copies")
+    return rewrite(alone.unionByName(join_keys(found.where("mixed").drop("total"), counts, ["anchor", "content"], "copies")))
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
