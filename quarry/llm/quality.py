@@ -4,8 +4,10 @@ A document's statistics are transformed so that ordinary texts are spread
 about evenly, and compared with the other documents of its language and
 source. Location and scatter come from a minimum-covariance-determinant
 estimate: the three quarters of the rows that lie closest together, found by
-repeating "estimate, then keep the closest". Everything is built from Spark
-SQL functions.
+repeating "estimate, then keep the closest". Every estimate also leans on that
+of the language, and this on that of all documents, by as much as a few rows
+would weigh: it decides for groups of a few documents and fades as they grow.
+Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import materialize, read_table
+from quarry.session import materialize, read_table, rewrite
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -34,8 +36,8 @@ CONSISTENCY = 1.412
 CHI2_CUTOFF = 35.89
 #: Variance that every feature has at least, so that one which is mostly constant rejects no small deviation.
 LEAST_VARIANCE = 0.01
-#: Groups of fewer rows are compared with all documents.
-MIN_GROUP_ROWS = 200
+#: Rows of its language that each group is given on top of its own, and each language of all documents.
+LENT_ROWS = 50
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,12 +90,27 @@ def _features() -> list[Column]:
             F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), F.col("n_repeat_words") / words]
 
 
-def _moments(n: Column, sums: list[Column], products: dict[tuple[int, int], Column]) -> tuple[list[Column], list[list[Column]]]:
-    """Means and covariance matrix of a group from the sums over its core of values and of their products."""
-    mean = [s / n for s in sums]
-    cov = [[CONSISTENCY * (products[min(i, j), max(i, j)] / n - mean[i] * mean[j]) + (LEAST_VARIANCE if i == j else 0)
-            for j in range(N)] for i in range(N)]
-    return mean, cov
+PAIRS = [(i, j) for i in range(N) for j in range(i, N)]
+SUMS = ["n", *(f"s{i}" for i in range(N)), *(f"p{i}{j}" for i, j in PAIRS)]
+
+
+def _blended(groups: DataFrame, lent_rows: int) -> DataFrame:
+    """``group``, means ``m`` and covariances ``c`` from each group's sums over its core of values and of their products.
+
+    ``groups(group, parent, ...)`` is small; the sums of parents and of everything add up from it.
+    """
+    parents = groups.groupBy("parent").agg(*(F.sum(c).alias(f"parent_{c}") for c in SUMS))
+    everything = groups.agg(*(F.sum(c).alias(f"all_{c}") for c in SUMS))
+    joined = groups.join(parents, "parent").join(F.broadcast(everything), F.lit(True))
+
+    def mean(c: str) -> Column:
+        parent = (F.col(f"parent_{c}") + lent_rows * F.col(f"all_{c}") / F.col("all_n")) / (F.col("parent_n") + lent_rows)
+        return (F.col(c) + lent_rows * parent) / (F.col("n") + lent_rows)
+
+    means = joined.select("group", *(mean(c).alias(c) for c in SUMS[1:]))
+    return means.select("group", *(F.col(f"s{i}").alias(f"m{i}") for i in range(N)), *(
+        (CONSISTENCY * (F.col(f"p{j}{i}") - F.col(f"s{i}") * F.col(f"s{j}")) + (LEAST_VARIANCE if i == j else 0)).alias(f"c{i}{j}")
+        for i in range(N) for j in range(i + 1)))
 
 
 def _with_inverse(groups: DataFrame) -> DataFrame:
@@ -114,7 +131,8 @@ def _with_inverse(groups: DataFrame) -> DataFrame:
             for k in range(j, i):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"w{k}{j}")
             out = out.withColumn(f"w{i}{j}", rest / F.col(f"l{i}{i}"))
-    return materialize(out.select("group", "n", *(f"m{i}" for i in range(N)), *(f"w{i}{j}" for i in range(N) for j in range(i + 1))))
+    # A written table has its real size, so Spark broadcasts it if it is small, and rows of one group stay apart.
+    return rewrite(out.select("group", *(f"m{i}" for i in range(N)), *(f"w{i}{j}" for i in range(N) for j in range(i + 1))))
 
 
 def _distance() -> Column:
@@ -128,28 +146,26 @@ def _distance() -> Column:
     return total
 
 
-def robust_estimates(points: DataFrame, core_share: float = CORE_SHARE, steps: int = STEPS) -> DataFrame:
-    """Minimum-covariance-determinant estimate per ``group`` of ``points(group, x0, x1, ...)``.
+def robust_estimates(points: DataFrame, core_share: float = CORE_SHARE, steps: int = STEPS, lent_rows: int = LENT_ROWS) -> DataFrame:
+    """Minimum-covariance-determinant estimate per ``group`` of ``points(group, parent, x0, x1, ...)``.
 
     Starts from medians and quartile distances, then repeats: measure every
-    row, keep the closest ``core_share`` of its group, estimate anew.
-    All per-group values are mergeable sums or quantile sketches.
+    row, keep the closest ``core_share`` of its group, estimate anew, with
+    ``lent_rows`` average rows of the ``parent`` added. All per-group values are
+    mergeable sums or quantile sketches.
     """
-    quartiles = points.groupBy("group").agg(F.count("*").alias("n"), *(
+    quartiles = points.groupBy("group").agg(*(
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 10_000).alias(f"q{i}") for i in range(N)))
     spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + LEAST_VARIANCE for i in range(N)]
-    estimate = _with_inverse(quartiles.select("group", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(N)), *(
+    estimate = _with_inverse(quartiles.select("group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(N)), *(
         (spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(N) for j in range(i + 1))))
     for _ in range(steps):
-        measured = points.join(estimate.drop("n"), "group").select("group", *(f"x{i}" for i in range(N)), _distance().alias("d"))
-        limits = materialize(measured.groupBy("group").agg(F.percentile_approx("d", core_share, 10_000).alias("limit")))
-        pairs = [(i, j) for i in range(N) for j in range(i, N)]
+        measured = points.join(estimate, "group").select("group", "parent", *(f"x{i}" for i in range(N)), _distance().alias("d"))
+        limits = rewrite(measured.groupBy("group").agg(F.percentile_approx("d", core_share, 10_000).alias("limit")))
         sums = measured.join(limits, "group").where("d <= limit").groupBy("group").agg(
-            F.count("*").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(N)),
-            *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in pairs))
-        mean, cov = _moments(F.col("n"), [F.col(f"s{i}") for i in range(N)], {(i, j): F.col(f"p{i}{j}") for i, j in pairs})
-        estimate = _with_inverse(sums.select("group", "n", *(m.alias(f"m{i}") for i, m in enumerate(mean)), *(
-            cov[i][j].alias(f"c{i}{j}") for i in range(N) for j in range(i + 1))))
+            F.max("parent").alias("parent"), F.count("*").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(N)),
+            *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in PAIRS))
+        estimate = _with_inverse(_blended(rewrite(sums), lent_rows))
     return estimate
 
 
@@ -158,19 +174,15 @@ def judge_documents(docs: DataFrame, cutoff: float = CHI2_CUTOFF) -> DataFrame:
 
     ``base_failed`` marks documents of under ``MIN_WORDS`` words or mostly
     repeated ones; only the others are estimated from and measured. Null
-    languages and sources are groups of their own; groups of fewer than
-    ``MIN_GROUP_ROWS`` documents are compared with all documents.
+    languages and sources are groups of their own.
     """
-    counted = materialize(docs.select("doc_id", F.struct("lang", "source").alias("of"), text_statistics(F.col("text")).alias("s")))
-    group = F.to_json("of")
+    counted = docs.select("doc_id", F.to_json(F.struct("lang", "source")).alias("group"), F.to_json(F.struct("lang")).alias("parent"),
+                          text_statistics(F.col("text")).alias("s"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = counted.select("doc_id", group.alias("own"), "s.*").withColumn("base_failed", failed).select(
+    rows = materialize(counted).select("doc_id", "group", "parent", "s.*").withColumn("base_failed", failed).select(
         "*", *(x.alias(f"x{i}") for i, x in enumerate(_features())))
-    sound = rows.where(~F.col("base_failed"))
-    estimates = robust_estimates(sound.select(F.explode(F.array("own", F.lit("all"))).alias("group"), *(f"x{i}" for i in range(N))))
-    large = rows.where(~F.col("base_failed")).groupBy("own").agg((F.count("*") >= MIN_GROUP_ROWS).alias("large"))
-    measured = (rows.join(large, "own", "left").withColumn("group", F.when(F.col("large"), F.col("own")).otherwise("all"))
-                .join(estimates.drop("n"), "group", "left").withColumn("distance", _distance()))
+    estimates = robust_estimates(rows.where(~F.col("base_failed")).select("group", "parent", *(f"x{i}" for i in range(N))))
+    measured = rows.join(estimates, "group", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                            kept.alias("kept"), "distance")
