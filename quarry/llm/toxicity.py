@@ -30,8 +30,6 @@ from quarry.session import materialize, read_table
 SAMPLE_ROWS = 10_000
 #: Parts that the sample is worked on in, so that the term lists of one fit a task.
 SAMPLE_PARTS = 64
-#: Most entries a learned lexicon keeps, heaviest evidence first.
-LEXICON_ENTRIES = 2_000
 THRESHOLD = 0.7
 #: Word beginnings of these lengths may become entries, besides whole words.
 STEM_LENGTHS = range(4, 9)
@@ -67,8 +65,8 @@ def fold(text: str) -> str:
 
 
 def candidate_terms(folded: str) -> set[str]:
-    """Words of at least four letters and their beginnings, the latter marked by a trailing ``*``."""
-    words = {w for w in _LETTERS.findall(folded) if len(w) >= 4}
+    """Words of at least two letters and their longer beginnings, the latter marked by a trailing ``*``."""
+    words = {w for w in _LETTERS.findall(folded) if len(w) >= 2}
     return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if n <= len(w)}
 
 
@@ -88,12 +86,13 @@ class Lexicon:
 
     def automaton(self) -> ahocorasick.Automaton:
         if self._automaton is None:
-            found = ahocorasick.Automaton()
-            for phrase in self.exceptions:
-                found.add_word(phrase, (len(phrase), None, False))
+            # What an entry's letters mean as an exception, as a whole word and as a beginning.
+            entries = {phrase: [True, 0.0, 0.0] for phrase in self.exceptions}
             for term, weight in self.weights.items():
-                stem = term.rstrip("*")
-                found.add_word(stem, (len(stem), weight, term.endswith("*")))
+                entries.setdefault(term.rstrip("*"), [False, 0.0, 0.0])[1 + term.endswith("*")] = weight
+            found = ahocorasick.Automaton()
+            for letters, meaning in entries.items():
+                found.add_word(letters, (len(letters), *meaning))
             if len(found):
                 found.make_automaton()
             self._automaton = found
@@ -105,13 +104,13 @@ class Lexicon:
             return 0.0, 0.0
         folded = fold(text)
         excused, hits = set(), {}
-        for end, (size, weight, is_stem) in self.automaton().iter(folded):
+        for end, (size, excuses, as_word, as_beginning) in self.automaton().iter(folded):
             start = end + 1 - size
-            if weight is None:
+            if excuses:
                 excused.update(range(start, end + 1))
-            elif (start == 0 or not folded[start - 1].isalpha()) and (
-                    is_stem or end + 1 == len(folded) or not folded[end + 1].isalpha()):
-                hits[start] = max(hits.get(start, 0.0), weight)
+            if start == 0 or not folded[start - 1].isalpha():
+                whole = end + 1 == len(folded) or not folded[end + 1].isalpha()
+                hits[start] = max(hits.get(start, 0.0), as_beginning, as_word if whole else 0.0)
         total = sum(w for s, w in hits.items() if s not in excused)
         return math.log1p(total), math.log1p(100 * total / (1 + len(text) / 6))
 
@@ -142,7 +141,8 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
     without a label are left out. A term's
     weight is its log odds among toxic texts; it is kept if that many toxic
     texts would be very unlikely by chance. Of a word's beginnings, the
-    shortest one that is as good as any longer one is kept.
+    shortest one that is as good as any longer one is kept. The sample bounds
+    the number of entries, as each needs three toxic texts.
     """
     sample = materialize(labelled.where("toxic is not null")
                          .select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -155,10 +155,10 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
     terms = (sample.select("toxic", F.explode(_term_lists(F.col("text"))).alias("term"))
              .groupBy("term").agg(F.sum("toxic").alias("b"), F.sum(1 - F.col("toxic")).alias("g"))
              .where(rate > 0.75).withColumn("gain", gain).where("b >= 3 and gain >= 5")
-             .orderBy(F.desc("gain"), F.length("term"), "term").limit(LEXICON_ENTRIES).collect())
+             .orderBy(F.desc("gain"), F.length("term"), "term").collect())
     weights: dict[str, float] = {}
     for t in terms:
-        if not any(t.term.startswith(k[:-1]) for k in weights if k.endswith("*")):
+        if not any(t.term[:n] + "*" in weights for n in STEM_LENGTHS):
             weights[t.term] = math.log((t.b + 0.5) / (t.g + 0.5)) - math.log(prior / (1 - prior))
     lexicon = Lexicon(weights, exceptions)
 

@@ -1,6 +1,7 @@
 """Toxicity, personal data, page text, quality, licences and mixing on rows made up for the tests."""
 
 import collections
+import math
 import random
 import re
 import textwrap
@@ -30,6 +31,40 @@ def test_entries_count_at_word_starts_outside_exceptions():
     assert lexicon.evidence(None) == lexicon.evidence("") == (0, 0)
 
 
+def test_an_entry_may_be_a_word_and_a_beginning():
+    lexicon = toxicity.Lexicon({"clown": 5.0, "clown*": 2.0, "zut": 4.0}, exceptions=("zut",))
+    assert lexicon.evidence("clown")[0] > lexicon.evidence("clowns")[0] > 0
+    assert lexicon.evidence("zut") == (0, 0)
+
+
+def test_matching_agrees_with_a_plain_search():
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(40)]
+    lexicon = toxicity.Lexicon({w + rng.choice(["", "*"]): float(i + 1) for i, w in enumerate(words)}, exceptions=("ab ca", "bb"))
+    for _ in range(300):
+        text = " ".join("".join(rng.choices("abc", k=rng.randint(1, 6))) for _ in range(8))
+        excused = {i for e in lexicon.exceptions for m in re.finditer(f"(?={e})", text) for i in range(m.start(), m.start() + len(e))}
+        total = 0.0
+        for m in re.finditer("[a-c]+", text):
+            found = [v for k, v in lexicon.weights.items() if (m[0].startswith(k[:-1]) if k.endswith("*") else m[0] == k)]
+            total += max(found, default=0.0) * (m.start() not in excused)
+        assert lexicon.evidence(text)[0] == pytest.approx(math.log1p(total))
+
+
+def test_short_insults_and_thousands_of_entries_are_learned(spark):
+    # Made-up insults: one of three letters, and many words that occur in toxic texts only.
+    rng = random.Random(10)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    rude = [word() for _ in range(2500)]
+    plain = [word() for _ in range(300)]
+    rows = [(i, " ".join(rng.sample(plain, 20) + (rng.sample(rude, 100) if i % 2 else []) + (["zut"] if i % 4 == 1 else [])), i % 2) for i in range(600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    assert "zut" in lexicon.weights and len(lexicon.weights) > 2000
+    assert lexicon.score("zut " + " ".join(plain[:20])) > lexicon.score(" ".join(plain[:20]))
+
+
 def test_held_out_toxicity(spark, sf001):
     labels = read_table(spark, sf001, "labels").select("doc_id", "toxic")
     scored = toxicity.document_toxicity(spark, sf001)
@@ -174,6 +209,22 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark):
     assert quality.judge_documents(spark.createDataFrame([], "doc_id int, text string, lang string, source string")).count() == 0
 
 
+def test_quality_of_small_groups_changes_smoothly(spark):
+    rng = random.Random(12)
+
+    def texts(n, low, high):
+        return [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(low, high))) for _ in range(rng.randint(60, 300))) for _ in range(n)]
+    common = [(i, t, "en", "a") for i, t in enumerate(texts(500, 2, 9))]
+    long_words = [(1000 + i, t, "fi", "b") for i, t in enumerate(texts(60, 14, 22))]
+    distances = []
+    for n in (3, 59, 60):  # a language of its own, whose ordinary documents have long words
+        rows = spark.createDataFrame(common + long_words[:n], "doc_id int, text string, lang string, source string")
+        judged = {r.doc_id: r for r in quality.judge_documents(rows).collect()}
+        assert all(judged[1000 + i].kept for i in range(n))
+        distances.append([judged[1000 + i].distance for i in range(3)])
+    assert distances[1] == pytest.approx(distances[2], rel=0.3, abs=0.3)
+
+
 def test_known_licences_in_other_spellings(spark):
     mit = LICENSE_TEXTS[0][1]
     rows = [(1, "Copyright (c) 2020 Some Person\n\n" + mit.upper().replace(",", " ,").replace("\n", "\n\n")), (2, "Text.\nReleased under the MIT Licence!\nMore."),
