@@ -53,26 +53,63 @@ RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 #: An element of the key's kind ends an open one of the values.
 ENDS_OPEN = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+_MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+_IN_TAG = re.compile(r""">|=\s*(["'])""")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+#: Parts of a class that make it one for readers' comments, and those that only say whether there are any.
+COMMENT_PARTS, ABOUT_COMMENTS = frozenset(["comment", "comments"]), frozenset(["with", "has", "no"])
+
+
+class _TagEnds:
+    """Finds the ends of a page's tags in one pass; values in quotes may hold ``>``."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.unclosed = {'"': len(page), "'": len(page)}  # from where on no such quote is left
+
+    def after(self, at: int) -> int:
+        """Place of the ``>`` that ends the tag read up to ``at``; -1 if none is left."""
+        while m := _IN_TAG.search(self.page, at):
+            at = m.end()
+            if not m[1]:
+                return m.start()
+            if at < self.unclosed[m[1]]:
+                end = self.page.find(m[1], at)
+                if end < 0:
+                    self.unclosed[m[1]] = at
+                else:
+                    at = end + 1
+        return -1
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "own_chars", "own_link_chars", "aside")
+    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "own_chars", "own_link_chars", "aside",
+                 "comments")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int, aside: bool = False):
+    def __init__(self, tag: str, parent: _Element | None, first: int, aside: bool = False, comments: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.chars = self.tags = self.link_chars = self.link_tags = self.own_chars = self.own_link_chars = 0
-        self.aside = aside
+        self.aside, self.comments = aside, comments
         self.children: list[_Element] = []
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's names say that it is not the article; headings often have their own words as id."""
+def _holds_comments(names: str) -> bool:
+    parts = [set(name.replace("_", "-").split("-")) for name in names.split()] if "comment" in names else []
+    return any(p & COMMENT_PARTS and not p & ABOUT_COMMENTS for p in parts)
+
+
+def _is_aside(names: str) -> bool:
+    """Whether an element's names say that it is not the article."""
+    return _holds_comments(names) or not DROPPED_NAMES.isdisjoint(names.replace("-", "").replace("_", "").split())
+
+
+def _names(tag: str, attributes: str) -> str:
+    """An element's classes, id and role; none for headings, which often have their own words as id."""
     if "=" not in attributes or tag in HEADING_TAGS:
-        return False
-    named = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not DROPPED_NAMES.isdisjoint(named.replace("-", "").replace("_", "").split())
+        return ""
+    return " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
 
 
 def _read(page: str) -> tuple[_Element, list[str]]:
@@ -81,7 +118,7 @@ def _read(page: str) -> tuple[_Element, list[str]]:
     pieces: list[str] = []
     open_tags: dict[str, int] = {}
     dropped: _Element | None = None  # the outermost open element that is left out
-    in_link, at = 0, 0
+    in_link, at, tag_ends = 0, 0, _TagEnds(page)
 
     def text(raw: str) -> None:
         if raw and dropped is None:
@@ -113,10 +150,18 @@ def _read(page: str) -> tuple[_Element, list[str]]:
             text(page[at:])
             break
         text(page[at:m.start()])
-        at = m.end()
+        if m[0] == "<!--":
+            end = page.find("-->", m.end())
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        end = page.find(">", m.end()) if m[2] is None else tag_ends.after(m.end())
+        if end < 0:  # no tag ends after this
+            text(page[m.start():])
+            break
+        at = end + 1
         if m[2] is None:
             continue
-        tag = m[2].lower()
+        tag, attributes = m[2].lower(), page[m.end():end]
         if m[1]:
             if open_tags.get(tag):
                 close(tag)
@@ -134,7 +179,8 @@ def _read(page: str) -> tuple[_Element, list[str]]:
                 close("head")
             if dropped is None:
                 pieces.append(" ")
-        here = _Element(tag, here, len(pieces), dropped is None and _is_aside(tag, m[3]))
+        names = _names(tag, attributes) if dropped is None else ""
+        here = _Element(tag, here, len(pieces), _is_aside(names), _holds_comments(names))
         open_tags[tag] = open_tags.get(tag, 0) + 1
         in_link += tag == "a"
         if dropped is None and tag in DROPPED_TAGS:
@@ -185,9 +231,11 @@ def _without_asides(root: _Element, pieces: list[str]) -> list[_Element]:
             return True
         if e.chars < LEAST_ARTICLE_CHARS:
             return False
-        if article is not None and article.first <= e.first and e.last <= article.last:
-            return 2 * e.chars > article.chars
-        return hidden and 2 * e.chars > root.chars
+        inside = article is not None and article.first <= e.first and e.last <= article.last
+        whole = article.chars if inside else root.chars
+        if e.comments:  # there may be more of them than of the article
+            return e.chars == whole
+        return (inside or hidden) and 2 * e.chars > whole
 
     left = [root]
     for e in left:  # grows while it is read
@@ -259,12 +307,20 @@ def _with_other_parts(core: _Element, body: _Element, pieces: list[str]) -> list
     return sorted(parts, key=lambda e: e.first)
 
 
+def _spaced(parts: list[_Element], pieces: list[str]) -> str:
+    return " ".join(" ".join("".join(pieces[e.first:e.last]) for e in parts).split())
+
+
 def main_text(page: str | None) -> str:
     """The article's text, white space runs as one space; empty for pages without any."""
     if not page:
         return ""
     root, pieces = _read(page)
     elements = _without_asides(root, pieces)
+    # An article element with most of the page's text beside links is the article, however little it holds.
+    article = max((e for e in elements if e.tag == "article"), key=lambda e: e.chars, default=None)
+    if article is not None and 2 * (article.chars - article.link_chars) > root.chars - root.link_chars:
+        return _spaced([article], pieces)
     body = next((e for e in elements if e.tag == "body"), root)
     density = {id(e): _density(e, body) for e in elements}
     least = density[id(body)]
@@ -277,7 +333,7 @@ def main_text(page: str | None) -> str:
     while up is not None and up.tag not in ("article", "main"):
         up = up.parent
     parts = _with_other_parts(best, body, pieces) if up is None else [up]
-    return " ".join(" ".join("".join(pieces[e.first:e.last]) for e in parts).split())
+    return _spaced(parts, pieces)
 
 
 def extract_text(html: F.Column) -> F.Column:

@@ -5,6 +5,7 @@ import math
 import random
 import re
 import textwrap
+import time
 from pathlib import Path
 
 import pytest
@@ -172,6 +173,30 @@ def test_names_that_only_contain_a_word_for_asides():
     assert main_text(f'<body><article>{text}</article><div class="comments">{"<p>A reader's opinion.</p>" * 90}</div></body>') == whole
 
 
+def test_a_short_article_beside_links_and_comments():
+    text = "One paragraph that is the whole article."
+    links = "<div><ul>" + "".join(f'<li><a href="/{i}">Another story, number {i}</a>' for i in range(30)) + "</ul></div>"
+    comments = "<p>A reader's opinion, made up for the test.</p>" * 40
+    assert main_text(f"<body>{links}<article><p>{text}</p></article>{links}</body>") == text
+    for name in ("user-comments", "comment-wrapper", "reader_comments", "post-comments-area"):
+        assert main_text(f'<body>{links}<article><p>{text}</p><div class="{name}">{comments}</div></article></body>') == text
+        paragraphs = f"<p>{text * 5}</p>" * 4
+        assert main_text(f'<body>{links}<div>{paragraphs}</div><section id="{name}">{comments}</section></body>') == " ".join([text * 5] * 4)
+        assert main_text(f'<body><div class="has-comments">{paragraphs}</div></body>') == " ".join([text * 5] * 4)
+
+
+def test_values_in_quotes_may_hold_tag_ends():
+    assert main_text("""<p title="a > b" id='x>y'>one</p><p title=it's>two</p><p data-x="open>three</p> four""") == "one two three four"
+
+
+@pytest.mark.parametrize("part", ["<a", "<", "<a ", '<a b="', "<a b='\"", "<!", "<!-- ", "<p class=", "</", '<b x="y" ', "=  <a  "])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.perf_counter()
+    main_text(part * 100_000)
+    main_text("<p>text" + part * 100_000 + ">")
+    assert time.perf_counter() - start < 10
+
+
 def test_every_page_has_a_text(spark, sf0001):
     got = page_texts(spark, sf0001)
     assert got.count() == read_table(spark, sf0001, "pages").count()
