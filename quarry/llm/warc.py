@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import materialize, read_table, scratch_path
+from quarry.session import materialize, read_table, rewrite, scratch_path
 
 #: Shorter payloads are always written in full.
 REVISIT_BYTES = 1000
@@ -122,6 +122,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     listed = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     copies = (listed.where(F.octet_length("payload") >= revisit_bytes).groupBy("sha1")
               .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").select("sha1", "kept_id"))
+    copies = rewrite(copies)  # with its real size known, pages are only shuffled if it is too large to be broadcast
     refers_to = F.when(F.col("page_id") != F.col("kept_id"), F.col("kept_id"))
     records = listed.join(copies, "sha1", "left").select("page_id", "url", "payload", "sha1", refers_to.alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
