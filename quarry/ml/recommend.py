@@ -91,9 +91,6 @@ def best_unseen(factors: np.ndarray, seen: list[np.ndarray], items: np.ndarray,
 #: The key of a missing item, below any other.
 NOTHING = np.int64(-0x7F800001 << 32)
 
-SEARCHED = "best array<bigint>, open boolean, n_scored bigint"
-
-
 def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None,
                   at_a_time: int = ITEMS_AT_A_TIME) -> DataFrame:
     """``(user, best, n_scored)``: each user's best items not in ``seen`` as sortable keys, and how many were scored.
@@ -139,7 +136,8 @@ def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int
     return reduce(DataFrame.union, parts).select(user, "best", "n_scored")
 
 
-def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None) -> DataFrame:
+def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None,
+                     at_a_time: int = ITEMS_AT_A_TIME) -> DataFrame:
     """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``, equal scores by item.
 
     ``users(user)`` chooses whom to recommend to, by default everyone in the
@@ -150,7 +148,7 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k:
     def score(keys: pa.Array) -> pa.Array:
         return pa.array(_key_score(keys.to_numpy()))
 
-    found = search_unseen(model, seen, user, item, k, users)
+    found = search_unseen(model, seen, user, item, k, users, at_a_time)
     ranked = found.select(user, F.posexplode(F.reverse("best")).alias("at", "key")).where(F.col("key") > int(NOTHING))
     low = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
     return ranked.select(user, (F.col("at") + 1).alias("rank"), (F.lit(0x7FFFFFFF) - low).cast("int").alias(item), score("key").alias("score"))

@@ -77,6 +77,10 @@ class RatingStore:
         waiting = materialize(counts.join(self.merged_nights(), ["night", "n"], "left_anti"))
         nights = [r.night for r in waiting.select("night").collect()]
         if nights:
+            dated = [n for n in nights if n != "unknown"]
+            if len(dated) == len(nights):  # a plain range reaches the scan, which then skips older nights
+                log = log.where((F.col("loaded_at") >= F.to_timestamp(F.lit(min(dated))))
+                                & (F.col("loaded_at") < F.to_timestamp(F.date_add(F.to_date(F.lit(max(dated))), 1))))
             rows = valid_ratings(log).where(night.isin(nights)).select(*KEY, "stars", "rated_at")
             self.table.apply(f"{min(nights)} to {max(nights)}", rows)
             waiting.coalesce(1).write.mode("append").parquet(self.nights_path)

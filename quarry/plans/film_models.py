@@ -7,11 +7,12 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.ml.recommend import fit_als, number_ids, recommend_unseen
 from quarry.operators import metrics
+from quarry.operators.encode import numbered
 from quarry.operators.ratings import current_ratings
 from quarry.operators.sampling import split_side
 from quarry.plans.films import films, ratings
@@ -133,3 +134,49 @@ def film_recommend_chosen_users(spark: SparkSession, base_dir: str, k: int = 5,
     path = scratch_path(spark, "film_model")
     save_film_model(spark, base_dir, path)
     return recommend_from(spark, base_dir, path, k, chosen if chosen is not None else read_table(spark, base_dir, "film_reviews"))
+
+
+def latest_liked(current: DataFrame, liked: int = 4) -> DataFrame:
+    """``(user_id, film_id)``: the film that each user with two ratings or more liked last, equal times by the greater id."""
+    last = F.max(F.when(F.col("stars") >= liked, F.struct("rated_at", "film_id")))
+    return current.groupBy("user_id").agg(F.count("*").alias("n"), last.alias("last")).where("n > 1 and last is not null").select(
+        "user_id", "last.film_id")
+
+
+def popularity_ranks(train: DataFrame, held_out: DataFrame) -> DataFrame:
+    """``(user_id, rank)`` of each held-out film among those the user has not rated in ``train``, most rated films first.
+
+    A film's place among all films, less the user's own films before it.
+    """
+    counts = train.groupBy("film_id").agg(F.count("*").alias("n"))
+    places = numbered(counts, [F.desc("n"), F.asc("film_id")], "place").select("film_id", "place")
+    held = held_out.join(places, "film_id").select("user_id", F.col("place").alias("held_place"))
+    own = train.join(places, "film_id").select("user_id", "place")
+    before = F.count_if(F.col("place") < F.col("held_place"))
+    return own.join(held, "user_id").groupBy("user_id", "held_place").agg(before.alias("own")).select(
+        "user_id", (F.col("held_place") - F.col("own") + 1).alias("rank"))
+
+
+def film_recommend_evaluation(spark: SparkSession, base_dir: str, longest: int = 10) -> DataFrame:
+    """How often the film a user liked last is among the first ``k`` recommended, by the rating model and by popularity.
+
+    That film is held out from the training ratings; one that nobody else has rated is a miss.
+    """
+    cur = materialize(current_ratings(ratings(spark, base_dir)))
+    held = materialize(latest_liked(cur))
+    train = materialize(cur.join(held, ["user_id", "film_id"], "left_anti"))
+    users, items = number_ids(train, "user_id"), number_ids(train, "film_id")
+    numbered_train = materialize(train.join(users, "user_id").join(items, "film_id"))
+    model = fit_als(numbered_train, "user_id_no", "film_id_no", "stars", seed=SEED)
+    recommended = recommend_unseen(model, numbered_train, "user_id_no", "film_id_no", longest, users=users.join(held, "user_id"))
+    by_model = recommended.join(users, "user_id_no").join(items, "film_id_no").join(held, ["user_id", "film_id"]).select("user_id", "rank")
+
+    def hits(ranks: DataFrame, name: str) -> DataFrame:
+        per_rank = ranks.where(F.col("rank") <= longest).groupBy(F.col("rank").cast("int").alias("k")).agg(F.count("*").alias("n"))
+        ks = spark.range(1, longest + 1).select(F.col("id").cast("int").alias("k")).join(F.broadcast(per_rank), "k", "left")
+        so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("k"))  # one row per length of the list
+        return ks.select("k", so_far.alias(name))
+
+    n_users = held.count()
+    return hits(by_model, "hits_model").join(hits(popularity_ranks(train, held), "hits_popular"), "k").select(
+        "k", F.lit(n_users).cast("bigint").alias("n_users"), "hits_model", "hits_popular").orderBy("k")

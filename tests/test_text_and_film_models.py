@@ -1,3 +1,13 @@
+from collections import Counter
+from types import SimpleNamespace
+
+import numpy as np
+from pyspark.ml.classification import NaiveBayes as StandardNaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import functions as F
+
+from quarry.ml import recommend
+from quarry.ml.text import NaiveBayes
 from quarry.plans import film_models, mail, reviews
 from tests.oracle import assert_same
 
@@ -72,3 +82,51 @@ def test_recommendations_for_large_ids_and_chosen_users(spark, tmp_path):
     one = film_models.film_recommend_chosen_users(spark, str(tmp_path), k=3, chosen=spark.createDataFrame([(base + 4,)], "user_id bigint")).collect()
     assert [(r.rank, r.film_id) for r in sorted(one)] == [(r.rank, r.film_id) for r in sorted(everyone) if r.user_id == base + 4]
     assert film_models.film_rating_als(spark, str(tmp_path)).where(f"user_id < {base}").count() == 0
+
+
+def test_recommendations_are_held_against_popularity(spark, sf0001):
+    got = film_models.film_recommend_evaluation(spark, sf0001).collect()
+    current = film_models.current_ratings(film_models.ratings(spark, sf0001)).collect()
+    by_user = {}
+    for r in current:
+        by_user.setdefault(r.user_id, []).append(r)
+    held = {u: max((r.rated_at, r.film_id) for r in rows if r.stars >= 4)[1]
+            for u, rows in by_user.items() if len(rows) > 1 and any(r.stars >= 4 for r in rows)}
+    train = {(r.user_id, r.film_id) for r in current if held.get(r.user_id) != r.film_id}
+    n = Counter(f for _, f in train)
+    order = sorted(n, key=lambda f: (-n[f], f))
+    ranks = [[f for f in order if (u, f) not in train].index(h) + 1 for u, h in held.items() if h in n]
+    assert [(r.k, r.n_users, r.hits_popular) for r in got] == [(k, len(held), sum(x <= k for x in ranks)) for k in range(1, 11)]
+    assert all(a.hits_model <= b.hits_model <= len(held) for a, b in zip(got, got[1:]))
+
+
+def test_few_pairs_are_scored_for_exact_recommendations(spark):
+    rng = np.random.default_rng(2)
+    items = rng.normal(size=(6000, 8)) * rng.pareto(2, size=(6000, 1))
+    users = rng.normal(size=(50, 8))
+    model = SimpleNamespace(
+        itemFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>"),
+        userFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "id int, features array<float>"))
+    scores = users.astype(np.float32).astype(float) @ items.astype(np.float32).astype(float).T
+    seen = {(u, int(i)) for u in range(50) for i in np.argsort(-scores[u])[:u]}
+    table = spark.createDataFrame(sorted(seen), "u int, i int")
+    best = {u: [int(i) for i in np.argsort(-scores[u]) if (u, int(i)) not in seen][:5] for u in range(50)}
+    for at_a_time in (recommend.ITEMS_AT_A_TIME, 700):
+        got = recommend.recommend_unseen(model, table, "u", "i", 5, at_a_time=at_a_time).orderBy("u", "rank").collect()
+        assert [(r.u, r.rank, r.i) for r in got] == [(u, k + 1, i) for u in range(50) for k, i in enumerate(best[u])]
+        scored = recommend.search_unseen(model, table, "u", "i", 5, at_a_time=at_a_time).agg({"n_scored": "sum"}).first()[0]
+        assert scored < 0.5 * 50 * 6000
+
+
+def test_naive_bayes_as_a_table_predicts_like_the_standard_model(spark, sf001, tmp_path):
+    rows = mail.messages(spark, sf001).select(
+        "message_id", mail.message_words().alias("words"), (F.col("folder") == "spam").cast("double").alias("label"))
+    train, test = rows.where("message_id % 4 != 0"), rows.where("message_id % 4 = 0")
+    counts = CountVectorizer(inputCol="words", outputCol="features", minDF=1.0, vocabSize=1 << 20).fit(train)
+    standard = StandardNaiveBayes(smoothing=1.0).fit(counts.transform(train)).transform(counts.transform(test))
+    ours = NaiveBayes.fit(train, "words", "label")
+    ours.save(str(tmp_path / "model"))
+    got = {r.message_id: r.prediction for r in NaiveBayes.load(spark, str(tmp_path / "model")).predict(test, "message_id", "words").collect()}
+    assert got == {r.message_id: r.prediction for r in standard.collect()}
+    empty = NaiveBayes.fit(train.where("false"), "words", "label")
+    assert {r.prediction for r in empty.predict(test, "message_id", "words").collect()} == {None}
