@@ -1,13 +1,14 @@
 """Catalog tables: staging, typed overwrite loads, and schema changes.
 
 Spark's session catalog (data source tables) has no ``LOAD DATA`` or
-``ALTER COLUMN ... TYPE``; loads overwrite from DataFrames, and a type
-change is a copy into a new table followed by a rename. The swap is not
-atomic: assume one writer per table.
+``ALTER COLUMN ... TYPE``; loads overwrite from DataFrames, and a table whose
+schema changes is kept in versions behind a view (:class:`VersionedTable`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,33 +37,8 @@ def stage_lines(lines: DataFrame, table: str, column: str = "line") -> None:
     replace_table(lines.select(lines[column].cast("string").alias(column)), table)
 
 
-def column_type(spark: SparkSession, table: str, column: str) -> str:
-    for c in spark.catalog.listColumns(table):
-        if c.name == column:
-            return c.dataType
-    raise KeyError(column)
-
-
-def change_column_type(spark: SparkSession, table: str, column: str, new_type: str, using: str = "parquet",
-                       options: dict[str, str] | None = None) -> None:
-    """Rewrite ``table`` with ``column`` cast to ``new_type``, keeping rows, the table comment,
-    the storage format ``using`` and its ``options``.
-
-    The copy is complete before the original is dropped and the copy renamed.
-    """
-    if column_type(spark, table, column) == new_type:
-        return
-    db, name = table.split(".", 1) if "." in table else (None, table)
-    temp = f"{db + '.' if db else ''}{name}__retype"
-    info = spark.catalog.getTable(table)
-    cols = [c.name for c in spark.catalog.listColumns(table)]
-    select = ", ".join(f"CAST(`{c}` AS {new_type}) AS `{c}`" if c == column else f"`{c}`" for c in cols)
-    spark.sql(f"DROP TABLE IF EXISTS {temp}")
-    comment = f" COMMENT '{info.description}'" if info.description else ""
-    opts = _options(options)
-    spark.sql(f"CREATE TABLE {temp} USING {using}{opts}{comment} AS SELECT {select} FROM {table}")
-    spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {temp} RENAME TO {table}")
+def _comment(text: str | None) -> str:
+    return " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else ""
 
 
 def _options(options: dict[str, str] | None) -> str:
@@ -71,23 +47,72 @@ def _options(options: dict[str, str] | None) -> str:
     return " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
 
 
-def create_table(spark: SparkSession, table: str, columns: str, comment: str | None = None,
-                 using: str = "csv", options: dict[str, str] | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` with a column list, storage format, options and comment."""
-    extra = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {using}{_options(options)}{extra}")
-
-
 class ColumnExistsError(ValueError):
     """The table already has a column of that name."""
 
 
-def add_column(spark: SparkSession, table: str, column: str, type_: str, comment: str | None = None) -> None:
-    """Append a column (old rows read null); raises ColumnExistsError, changing nothing, if it exists."""
-    if column in spark.table(table).columns:
-        raise ColumnExistsError(f"{table} already has a column {column}")
-    extra = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` {type_}{extra})")
+class VersionedTable:
+    """A table whose columns can change while it is read: ``name`` is a view of its current version.
+
+    A change prepares a version first and then points the view at it in one
+    statement, so a stop at any moment leaves the old or the new table under
+    its name. Earlier versions stay until someone drops them. One writer at a
+    time is assumed.
+    """
+
+    CURRENT = "current_version"
+
+    def __init__(self, spark: SparkSession, name: str, using: str = "parquet", options: dict[str, str] | None = None):
+        self.spark, self.name, self.storage = spark, name, f"USING {using}{_options(options)}"
+
+    def version(self) -> str:
+        """The table that the view shows now."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{self.CURRENT}')").first().value
+
+    def create(self, columns: str, comment: str = "") -> None:
+        """Create the table with a column list, if absent."""
+        if not self.spark.catalog.tableExists(self.name):
+            version = self._new_version()
+            self.spark.sql(f"CREATE TABLE {version} ({columns}) {self.storage}{_comment(comment)}")
+            self._show(version, comment)
+
+    def column_type(self, column: str) -> str:
+        return next(c.dataType for c in self.spark.catalog.listColumns(self.name) if c.name == column)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows; columns go by place."""
+        rows.write.insertInto(self.version(), overwrite=True)
+
+    def change_type(self, column: str, new_type: str) -> None:
+        """Cast ``column`` to ``new_type``, keeping rows and comments."""
+        if self.column_type(column) == new_type:
+            return
+        old, version = self.version(), self._new_version()
+        columns = self.spark.catalog.listColumns(old)
+        defined = ", ".join(f"`{c.name}` {new_type if c.name == column else c.dataType}{_comment(c.description)}" for c in columns)
+        self.spark.sql(f"CREATE TABLE {version} ({defined}) {self.storage}")
+        cast = [F.col(c.name).cast(new_type) if c.name == column else F.col(c.name) for c in columns]
+        self.spark.table(old).select(cast).write.insertInto(version)
+        self._show(version)
+
+    def add_column(self, column: str, type_: str, comment: str = "") -> None:
+        """Append a column (old rows read null); raises ColumnExistsError, changing nothing, if it exists."""
+        if column in self.spark.table(self.name).columns:
+            raise ColumnExistsError(f"{self.name} already has a column {column}")
+        version = self.version()
+        if column not in self.spark.table(version).columns:  # else an earlier attempt stopped before the view was renewed
+            self.spark.sql(f"ALTER TABLE {version} ADD COLUMNS (`{column}` {type_}{_comment(comment)})")
+        self._show(version)
+
+    def _new_version(self) -> str:
+        return f"{self.name}__{uuid.uuid4().hex[:12]}"
+
+    def _show(self, version: str, comment: str | None = None) -> None:
+        if comment is None:
+            comment = self.spark.catalog.getTable(self.name).description
+        columns = ", ".join(f"`{c.name}`{_comment(c.description)}" for c in self.spark.catalog.listColumns(version))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} ({columns}){_comment(comment)} "
+                       f"TBLPROPERTIES ('{self.CURRENT}' = '{version}') AS SELECT * FROM {version}")
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:

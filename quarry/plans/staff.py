@@ -56,9 +56,9 @@ def staff_staged_load(spark: SparkSession, base_dir: str, database: str = "quarr
     return staged_load(spark, read_table(spark, base_dir, "staff_lines"), database)
 
 
-def _try_to_add(spark: SparkSession, table: str, column: str, *definition: str) -> bool:
+def _try_to_add(table: warehouse.VersionedTable, column: str, *definition: str) -> bool:
     try:
-        warehouse.add_column(spark, table, column, *definition)
+        table.add_column(column, *definition)
     except warehouse.ColumnExistsError:
         return False
     return True
@@ -71,20 +71,19 @@ def staff_schema_evolution(spark: SparkSession, base_dir: str, database: str = "
     Adding city a second time is rejected and changes nothing.
     """
     warehouse.ensure_database(spark, database)
-    table = f"{database}.staff"
-    warehouse.create_table(spark, table, "id INT, name STRING, job STRING, salary DECIMAL(10,0)",
-                           comment="staff records", using="csv", options=TAB_DELIMITED)
+    table = warehouse.VersionedTable(spark, f"{database}.staff", using="csv", options=TAB_DELIMITED)
+    table.create("id INT, name STRING, job STRING, salary DECIMAL(10,0)", comment="staff records")
     # Whole amounts of up to ten digits; a larger one is null and its row stays. Later runs find a wider table.
-    salary = F.col("salary").try_cast("decimal(10,0)").cast(warehouse.column_type(spark, table, "salary"))
-    city = [F.lit(None).cast("string").alias("city")] if "city" in spark.table(table).columns else []
+    salary = F.col("salary").try_cast("decimal(10,0)").cast(table.column_type("salary"))
+    city = [F.lit(None).cast("string").alias("city")] if "city" in spark.table(table.name).columns else []
     rows = staff_rows(spark, base_dir).select("id", "name", "job", salary.alias("salary"), *city)
-    rows.write.insertInto(table, overwrite=True)
-    warehouse.change_column_type(spark, table, "salary", "double", using="csv", options=TAB_DELIMITED)
-    added, again = (_try_to_add(spark, table, "city", "string", "city name") for _ in range(2))
+    table.overwrite(rows)
+    table.change_type("salary", "double")
+    added, again = (_try_to_add(table, "city", "string", "city name") for _ in range(2))
     log.info("staff_schema_evolution: city added=%s, second add accepted=%s", added, again)
     if report is not None:
         report.update(city_added=added, duplicate_add_accepted=again)
-    return warehouse.describe_columns(spark, table)
+    return warehouse.describe_columns(spark, table.name)
 
 
 def staff_salary_by_city(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from quarry.operators import warehouse
 from quarry.plans import cells, staff
 from tests.oracle import assert_same
 
@@ -136,3 +137,49 @@ def test_schema_evolution_is_the_same_on_every_run(spark, tmp_path):
 def test_latest_listing(spark, odd, sf001):
     for base in (odd, sf001):
         assert_same(staff.staff_latest_listing(spark, base), base, staff.STAFF_LATEST_LISTING_SQL)
+
+
+def test_a_stop_at_any_statement_leaves_a_readable_table(spark):
+    warehouse.ensure_database(spark, "versions")
+    rows = [(1, 10), (2, None)]
+
+    class Stopped(Exception):
+        pass
+
+    class Stopping:
+        """The session, until a number of SQL statements have been run."""
+
+        def __init__(self, statements):
+            self.left = statements
+
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text):
+            if text.startswith(("CREATE", "ALTER")):
+                self.left -= 1
+                if self.left < 0:
+                    raise Stopped
+            return spark.sql(text)
+
+    for statements in range(6):
+        name = f"versions.t{statements}"
+        table = warehouse.VersionedTable(spark, name)
+        table.create("a INT, b INT COMMENT \"it's b\"", "some rows")
+        table.overwrite(spark.createDataFrame(rows, "a int, b int"))
+        stopping = warehouse.VersionedTable(Stopping(statements), name)
+        try:
+            stopping.change_type("b", "double")
+            stopping.add_column("c", "string", "new")
+        except Stopped:
+            assert statements < 4
+        assert sorted((r.a, r.b) for r in spark.table(name).collect() if r.b) == [(1, 10)]
+        table.change_type("b", "double")
+        if "c" not in spark.table(name).columns:
+            table.add_column("c", "string", "new")
+        assert [(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(name)] == [
+            ("a", "int", None), ("b", "double", "it's b"), ("c", "string", "new")]
+        assert {tuple(r) for r in spark.table(name).collect()} == {(1, 10.0, None), (2, None, None)}
+        assert spark.catalog.getTable(name).description == "some rows"
+        with pytest.raises(warehouse.ColumnExistsError):
+            table.add_column("c", "string")
