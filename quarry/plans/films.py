@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import warehouse
-from quarry.operators.encode import frequency_index
+from quarry.operators.encode import frequency_index, numbered
 from quarry.operators.ratings import RatingStore, current_ratings
-from quarry.session import read_table, scratch_path
+from quarry.operators.together import shared_owners
+from quarry.session import materialize, read_table, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +116,25 @@ def unrated_films_for_user(spark: SparkSession, base_dir: str, user_id: int | No
     return films(spark, base_dir).join(rated.select("film_id"), "film_id", "left_anti").select("film_id", "title")
 
 
+def film_also_liked(spark: SparkSession, base_dir: str, liked: int = 4, k: int = 5) -> DataFrame:
+    """For every film, the ``k`` films whose likers are most nearly the same, with their titles.
+
+    A current rating of ``liked`` stars or more is a like. The similarity of two
+    films is the number of users who like both over those who like either.
+    """
+    likes = materialize(current_ratings(ratings(spark, base_dir)).where(F.col("stars") >= liked).select("user_id", "film_id"))
+    counts = materialize(numbered(likes.groupBy("film_id").agg(F.count("*").alias("n")), [F.col("film_id")], "film_no"))
+    pairs = shared_owners(likes.join(counts, "film_id"), "user_id", "film_no", counts.count())
+    one = counts.select("film_no", "film_id", F.col("n").alias("n_one"))
+    other = counts.select(F.col("film_no").alias("other"), F.col("film_id").alias("other_film_id"), F.col("n").alias("n_other"))
+    similar = pairs.join(one, "film_no").join(other, "other").withColumn(
+        "similarity", F.col("n_both") / (F.col("n_one") + F.col("n_other") - F.col("n_both")))
+    order = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "other_film_id")
+    top = similar.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    titles = films(spark, base_dir).select(F.col("film_id").alias("other_film_id"), F.col("title").alias("other_title"))
+    return top.join(titles, "other_film_id", "left").select("film_id", "rank", "other_film_id", "other_title", "n_both", "similarity")
+
+
 def rating_exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating log without exact repeats (nulls equal to each other)."""
     return ratings(spark, base_dir).distinct()
@@ -231,3 +251,15 @@ UNION ALL SELECT 'filmdb', 'film_reviews', (SELECT count(*) FROM (DESCRIBE film_
 UNION ALL SELECT 'filmdb', 'films', (SELECT count(*) FROM (DESCRIBE films))::INT, (SELECT count(*) FROM films)
 ORDER BY 1, 2
 """
+
+FILM_ALSO_LIKED_SQL = _CURRENT + r"""
+, l AS (SELECT user_id, film_id FROM cur WHERE stars >= 4),
+n AS (SELECT film_id, count(*) AS n FROM l GROUP BY film_id),
+b AS (SELECT a.film_id, o.film_id AS other_film_id, count(*) AS n_both
+      FROM l a JOIN l o ON a.user_id = o.user_id AND a.film_id <> o.film_id GROUP BY ALL),
+s AS (SELECT b.*, n_both / (x.n + y.n - n_both) AS similarity
+      FROM b JOIN n x ON x.film_id = b.film_id JOIN n y ON y.film_id = b.other_film_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_film_id) AS rank FROM s)
+SELECT r.film_id, rank, other_film_id, title AS other_title, n_both, similarity
+FROM r LEFT JOIN films f ON f.film_id = other_film_id WHERE rank <= 5
+"""

@@ -3,7 +3,9 @@ encodings, row functions, CSV export and rule-based evaluation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import udfs
@@ -143,8 +145,15 @@ def export_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.options(**CSV_TEXT).option("multiLine", True).option("header", True).option("inferSchema", True)
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text in ``df`` holds a line break."""
+    breaks = [F.col(f.name).rlike("[\r\n]") for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return bool(breaks) and not df.where(reduce(Column.__or__, breaks)).isEmpty()
+
+
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read a folder written by :func:`export_csv`. Without ``line_breaks`` in its texts, large files are read by several tasks."""
+    return (spark.read.options(**CSV_TEXT).option("multiLine", line_breaks).option("header", True).option("inferSchema", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -157,7 +166,7 @@ def visit_csv_roundtrip(spark: SparkSession, base_dir: str, out_path: str | None
     source = visits(spark, base_dir)
     out = out_path or scratch_path(spark, "site_visits_csv")
     export_csv(source, out)
-    back = read_csv_inferred(spark, out)
+    back = read_csv_inferred(spark, out, has_line_breaks(source))
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema.fields])
 
 

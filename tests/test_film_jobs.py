@@ -1,5 +1,9 @@
+import random
+from collections import Counter
+
 import pytest
 
+from quarry.operators.together import shared_owners
 from quarry.plans import films
 from tests.oracle import assert_same
 
@@ -12,6 +16,7 @@ CASES = [
     (films.unrated_films_for_user, films.UNRATED_FILMS_FOR_USER_SQL),
     (films.rating_exact_dedup, films.RATING_EXACT_DEDUP_SQL),
     (films.rating_distinct_counts, films.RATING_DISTINCT_COUNTS_SQL),
+    (films.film_also_liked, films.FILM_ALSO_LIKED_SQL),
     (films.film_index_roundtrip, films.FILM_INDEX_ROUNDTRIP_SQL),
     (films.rating_prediction_rmse, films.RATING_PREDICTION_RMSE_SQL),
     (films.current_star_histogram, films.CURRENT_STAR_HISTOGRAM_SQL),
@@ -80,3 +85,13 @@ def test_raters_estimate_within_bounds(spark, sf001):
 def test_histogram_by_year(spark, odd, sf001):
     for base in (odd, sf001):
         assert_same(films.film_rating_histogram_by_year(spark, base), base, films.FILM_RATING_HISTOGRAM_BY_YEAR_SQL)
+
+
+def test_items_shared_by_owners_in_blocks(spark):
+    rnd = random.Random(5)
+    owned = {(u, i) for u in range(60) for i in rnd.sample(range(40), rnd.choice([0, 1, 5, 40]))}
+    want = Counter((a, b) for u, a in owned for v, b in owned if u == v and a != b)
+    table = spark.createDataFrame(sorted(owned), "owner int, item int")
+    for held in (40 * 40, 40 * 7, 1):
+        assert {(r.item, r.other): r.n_both for r in shared_owners(table, "owner", "item", 40, held).collect()} == want
+    assert shared_owners(table.where("false"), "owner", "item", 0).count() == 0
