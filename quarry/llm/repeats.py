@@ -34,8 +34,10 @@ from quarry.session import read_table, rewrite
 
 WINDOW = 400
 #: Stretches of a text that are anchored at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 PLACE_BITS = np.uint64(24)
+#: Rows that a task gathers before it hands them on.
+HANDED_ROWS = 20_000
 #: Bytes that a stretch has around its anchor where suffixes are sorted.
 SYMBOLS = 4
 
@@ -84,11 +86,13 @@ def _strings(window: int, width: int):
                     for column, value in zip(out, (row, first, last, xxh3_64_intdigest(text[at:at + width]) >> 1,
                                                    xxh3_64_intdigest(text[first:last + window]) >> 1), strict=True):
                         column.append(value)
-            rows = pa.array(out[0], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()),
-                 pa.array(out[3], pa.int64()), pa.array(out[4], pa.int64())],
-                names=["doc_id", "text_hash", "first", "last", "anchor", "content"])
+                if len(out[0]) > HANDED_ROWS or row == batch.num_rows - 1:
+                    rows = pa.array(out[0], pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()),
+                         pa.array(out[3], pa.int64()), pa.array(out[4], pa.int64())],
+                        names=["doc_id", "text_hash", "first", "last", "anchor", "content"])
+                    out = [[] for _ in range(5)]
     return run
 
 
