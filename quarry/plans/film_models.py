@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.ml.recommend import fit_als, number_ids, recommend_unseen
 from quarry.operators import metrics
 from quarry.operators.encode import numbered
-from quarry.operators.ratings import current_ratings
+from quarry.operators.ratings import current_ratings, valid_ratings
 from quarry.operators.sampling import split_side
 from quarry.plans.films import films, ratings
 from quarry.session import materialize, read_table, scratch_path
@@ -122,18 +122,26 @@ def recommend_from(spark: SparkSession, base_dir: str, path: str, k: int, chosen
             .select("user_id", "rank", "film_id", "title", "score"))
 
 
-def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """For every user with a current rating, the ``k`` best-scored films they have no rating row for, with titles."""
+RECOMMENDED = "user_id bigint, rank int, film_id bigint, title string, score float"
+
+
+def _recommend(spark: SparkSession, base_dir: str, k: int, chosen: DataFrame | None = None) -> DataFrame:
+    """Fit and save the rating model and recommend from it; no rows without a valid rating."""
+    if valid_ratings(ratings(spark, base_dir)).isEmpty():
+        return spark.createDataFrame([], RECOMMENDED)
     path = scratch_path(spark, "film_model")
     save_film_model(spark, base_dir, path)
-    return recommend_from(spark, base_dir, path, k)
+    return recommend_from(spark, base_dir, path, k, chosen)
+
+
+def film_recommend_unseen(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For every user with a current rating, the ``k`` best-scored films they have no rating row for, with titles."""
+    return _recommend(spark, base_dir, k)
 
 
 def film_recommend_chosen_users(spark: SparkSession, base_dir: str, k: int = 5, chosen: DataFrame | None = None) -> DataFrame:
     """The same for chosen users only, by default those who have written a review."""
-    path = scratch_path(spark, "film_model")
-    save_film_model(spark, base_dir, path)
-    return recommend_from(spark, base_dir, path, k, chosen if chosen is not None else read_table(spark, base_dir, "film_reviews"))
+    return _recommend(spark, base_dir, k, chosen if chosen is not None else read_table(spark, base_dir, "film_reviews"))
 
 
 def latest_liked(current: DataFrame, liked: int = 4) -> DataFrame:

@@ -92,7 +92,10 @@ def forest_model_reload(spark: SparkSession, base_dir: str, model_path: str | No
 
 
 def clustered_visits(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Visits with a known age and their ``cluster``; none without such visits."""
     rows = cluster.points(_numeric_rows(spark, base_dir), [f"{c}_d" for c in NUMERIC])
+    if rows.isEmpty():
+        return rows.withColumn("cluster", F.lit(None).cast("int"))
     model = cluster.fit_kmeans(rows, k, seed=SEED)
     return model.transform(rows).withColumn("cluster", F.col("prediction").cast("int"))
 

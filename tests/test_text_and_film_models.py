@@ -2,13 +2,14 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import NaiveBayes as StandardNaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from quarry.ml import recommend
 from quarry.ml.text import NaiveBayes
-from quarry.plans import film_models, mail, reviews
+from quarry.plans import film_models, mail, reviews, visit_models
 from tests.oracle import assert_same
 
 
@@ -130,3 +131,12 @@ def test_naive_bayes_as_a_table_predicts_like_the_standard_model(spark, sf001, t
     assert got == {r.message_id: r.prediction for r in standard.collect()}
     empty = NaiveBayes.fit(train.where("false"), "words", "label")
     assert {r.prediction for r in empty.predict(test, "message_id", "words").collect()} == {None}
+
+
+@pytest.mark.parametrize("job", [film_models.film_recommend_unseen, film_models.film_recommend_chosen_users,
+                                 visit_models.cluster_sizes, visit_models.cluster_engine_counts], ids=lambda j: j.__name__)
+def test_empty_tables_give_no_rows(spark, odd, tmp_path, job):
+    for name in ("film_ratings", "films", "film_reviews", "site_visits"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).columns == job(spark, odd).columns
+    assert job(spark, str(tmp_path)).count() == 0
