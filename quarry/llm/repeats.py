@@ -72,9 +72,6 @@ def anchored(text: bytes, start: int, end: int, window: int, width: int) -> Iter
         yield from zip(*((places + base).tolist() for places in anchors(part, window, width)), strict=True)
 
 
-DOC = "doc_id bigint, text_hash int"
-
-
 def _strings(window: int, width: int):
     """Task function: every text as runs of stretches, each with its anchor's and its whole content's digest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +259,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     coarse, fine = window * 5 // 8, window - SYMBOLS
     doc, place = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first", "last")
-    strings = with_copies(docs.mapInArrow(_strings(window, coarse), f"{DOC}, first int, last int, anchor bigint, content bigint").withColumn(
+    named = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash int, first int, last int"
+    strings = with_copies(docs.mapInArrow(_strings(window, coarse), f"{named}, anchor bigint, content bigint").withColumn(
         "n", F.lit(1).cast("bigint")))
     whole = strings.where("copies > 1").select(*doc, "first", "last")
 
@@ -272,7 +270,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     spans = rewrite(unsettled.select("at.*", "n").groupBy(*doc).agg(F.collect_list(F.struct("first", "last", "n")).alias("spans")))
     same_doc = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in doc]
     texts = docs.alias("d").join(spans.alias("s"), same_doc).select("d.*", "spans")
-    pieces = texts.mapInArrow(_pieces(window, fine), f"{DOC}, first int, last int, n bigint, anchor bigint, before binary, after binary")
+    pieces = texts.mapInArrow(_pieces(window, fine), f"{named}, n bigint, anchor bigint, before binary, after binary")
     pieces = with_copies(pieces.withColumn("content", F.xxhash64("before", "after")))
     copies = pieces.where("n = 1 and copies > 1").select(*doc, "first", "last")
 

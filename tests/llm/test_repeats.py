@@ -46,6 +46,11 @@ def test_repeats_of_a_whole_table(spark, sf001):
     assert got == {d.doc_id: (n, gone, runs, hashlib.sha256(rest).hexdigest()) for d, (n, gone, runs, rest) in zip(docs, want, strict=True)}
 
 
+def test_ids_may_be_texts(spark):
+    docs = spark.createDataFrame([("a", "x" + "0123456789" * 5), ("b", "y" + "0123456789" * 5)], "doc_id string, text string")
+    assert {(r.doc_id, bytes(r.kept)) for r in remove_repeats(docs, window=40).collect()} == {("a", b"x"), ("b", b"y")}
+
+
 def test_no_documents_have_no_repeats(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string, n_spans int")).count() == 0
 
