@@ -244,6 +244,7 @@ def with_copies(rows: DataFrame) -> DataFrame:
     content, and ``mixed`` whether its anchor has other contents too. Only
     numbers per anchor are compared at first, which rules out most rows.
     """
+    rows = rewrite(rows)  # read twice, and dearer to compute than to store
     low, high, total = F.min("content"), F.max("content"), F.sum("n")
     again = rows.groupBy("anchor").agg((low != high).alias("mixed"), total.alias("total")).where("mixed or total > 1")
     found = rewrite(join_keys(rows, again, ["anchor"], "total"))
