@@ -95,3 +95,19 @@ def test_items_shared_by_owners_in_blocks(spark):
     for held in (40 * 40, 40 * 7, 1):
         assert {(r.item, r.other): r.n_both for r in shared_owners(table, "owner", "item", 40, held).collect()} == want
     assert shared_owners(table.where("false"), "owner", "item", 0).count() == 0
+
+
+def test_only_the_most_similar_items_are_handed_on(spark):
+    rnd = random.Random(6)
+    owned = {(u, i) for u in range(80) for i in rnd.sample(range(40), rnd.choice([0, 1, 5, 12]))}
+    owners = {i: {u for u, j in owned if i == j} for i in range(40)}
+    want = {}
+    for a in owners:
+        similar = [(-len(owners[a] & owners[b]) / len(owners[a] | owners[b]), b) for b in owners if a != b and owners[a] & owners[b]]
+        want[a] = {(b, len(owners[a] & owners[b])) for _, b in sorted(similar)[:3]}
+    table = spark.createDataFrame(sorted(owned), "owner int, item int")
+    for held, parts in ((1000, 1), (len(owned) // 3, 4)):
+        found = {}
+        for r in shared_owners(table, "owner", "item", 40, held, best=3).collect():
+            found.setdefault(r.item, set()).add((r.other, r.n_both))
+        assert all(found[a] >= want[a] and len(found[a]) <= 3 * parts for a in owners)
