@@ -55,13 +55,17 @@ def _key_score(keys: np.ndarray) -> np.ndarray:
 
 
 def best_unseen(factors: np.ndarray, seen: list[np.ndarray], items: np.ndarray, item_factors: np.ndarray, best: np.ndarray,
-                after: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                after: float, sought: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best items per user, carried on from ``best``, among ``items`` in order of falling length of their factors.
 
     ``best`` and the result hold :func:`_ordered_key` values. A user stops as
     soon as the product of both lengths, which no score exceeds, is below the
     last of the user's best. Also returns who could still gain from items no
     longer than ``after``, and the number of items scored per user.
+
+    ``sought`` holds the score of the one item whose place a user's list is
+    wanted for, or NaN. Such a user also stops once the list is full of better
+    items, or no other item can be as good.
     """
     k = best.shape[1]
     lengths = np.append(np.linalg.norm(item_factors, axis=1), after) * (1 + 1e-6)
@@ -71,9 +75,18 @@ def best_unseen(factors: np.ndarray, seen: list[np.ndarray], items: np.ndarray,
     known = np.concatenate([*seen, np.empty(0, np.int64)]).astype(np.int64)
     place = np.minimum(np.searchsorted(items, known, sorter=order), len(items) - 1)
     owner, place = owner[items[order[place]] == known], order[place][items[order[place]] == known]
+    sought = np.full(len(factors), np.nan) if sought is None else sought
+    # Scores are rounded, so equal ones may differ a little.
+    low, high = (np.where(np.isnan(sought), free, sought * (1 + margin)) for free, margin in ((-np.inf, -1e-6), (np.inf, 1e-6)))
+    low, high = np.minimum(low, high), np.maximum(low, high)
+
+    def can_gain(length: float) -> np.ndarray:
+        last = _key_score(best[:, 0])
+        return (reach * length >= np.maximum(last, low)) & (last <= high)
+
     active = np.arange(len(factors))
     for start in range(0, len(items), STEP):
-        active = active[reach[active] * lengths[start] >= _key_score(best[active, 0])]
+        active = np.flatnonzero(can_gain(lengths[start]))
         if not len(active):
             break
         part = slice(start, start + STEP)
@@ -85,19 +98,20 @@ def best_unseen(factors: np.ndarray, seen: list[np.ndarray], items: np.ndarray,
         best[active] = np.partition(np.hstack([best[active], keys]), -k, axis=1)[:, -k:]
         best[active] = np.sort(best[active], axis=1)
         scored[active] += keys.shape[1]
-    return best, reach * lengths[-1] >= _key_score(best[:, 0]), scored
+    return best, can_gain(lengths[-1]), scored
 
 
 #: The key of a missing item, below any other.
 NOTHING = np.int64(-0x7F800001 << 32)
 
 def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None,
-                  at_a_time: int = ITEMS_AT_A_TIME) -> DataFrame:
+                  at_a_time: int = ITEMS_AT_A_TIME, sought: DataFrame | None = None) -> DataFrame:
     """``(user, best, n_scored)``: each user's best items not in ``seen`` as sortable keys, and how many were scored.
 
     Items are searched by the length of their factors, longest first, so most
     users stop long before the end. A task is sent at most ``at_a_time`` items;
-    users who could gain from shorter ones go on in another pass.
+    users who could gain from shorter ones go on in another pass. For ``sought``
+    see :func:`recommend_unseen`.
     """
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     items = numbered(model.itemFactors.withColumn("length", length), [F.desc("length"), F.col("id")], "place")
@@ -106,8 +120,16 @@ def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int
     pending = model.userFactors.withColumnRenamed("id", user)
     if users is not None:
         pending = pending.join(users.select(user).distinct(), user, "left_semi")
+    if sought is None:
+        pending = pending.withColumn("sought", F.lit(None).cast("double"))
+    else:
+        products = F.zip_with("features", "item_features", lambda a, b: a.cast("double") * b.cast("double"))
+        targets = sought.join(model.itemFactors.select(F.col("id").alias(item), F.col("features").alias("item_features")), item, "left")
+        # An item that the model does not know is in no list, so there is nothing to search for.
+        score = F.coalesce(F.aggregate(products, F.lit(0.0), lambda a, x: a + x), F.lit(float("inf")))
+        pending = pending.join(targets, user).select(user, "features", score.alias("sought"))
     pending = pending.join(known, user, "left").select(
-        user, "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"),
+        user, "features", "sought", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"),
         F.array_repeat(F.lit(int(NOTHING)), k).alias("best"), F.lit(True).alias("open"), F.lit(0).cast("bigint").alias("n_scored"))
     parts = [pending.where(F.lit(n_items == 0))]
     for start in range(0, n_items, at_a_time):
@@ -122,7 +144,8 @@ def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int
                     own = np.stack(batch.column("features").to_numpy(zero_copy_only=False)).astype(np.float64)
                     lists = batch.column("seen").to_numpy(zero_copy_only=False)
                     best = np.stack(batch.column("best").to_numpy(zero_copy_only=False))
-                    best, still_open, scored = best_unseen(own, list(lists), ids, factors, best, after)
+                    best, still_open, scored = best_unseen(own, list(lists), ids, factors, best, after,
+                                                           batch.column("sought").to_numpy(zero_copy_only=False).astype(np.float64))
                     columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {
                         "best": pa.array(list(best), pa.list_(pa.int64())), "open": pa.array(still_open & (after >= 0)),
                         "n_scored": pa.array(batch.column("n_scored").to_numpy() + scored)}
@@ -137,18 +160,23 @@ def search_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int
 
 
 def recommend_unseen(model: ALSModel, seen: DataFrame, user: str, item: str, k: int, users: DataFrame | None = None,
-                     at_a_time: int = ITEMS_AT_A_TIME) -> DataFrame:
+                     at_a_time: int = ITEMS_AT_A_TIME, sought: DataFrame | None = None) -> DataFrame:
     """``(user, rank, item, score)``: each user's ``k`` best items among those not in ``seen``, equal scores by item.
 
     ``users(user)`` chooses whom to recommend to, by default everyone in the
     model. The result is exact, though few pairs are scored (see
     :func:`search_unseen`).
+
+    With ``sought(user, item)``, one item for each user, only these users are
+    searched for, and only until it is certain which place their item has or
+    that it has none. Items below it may be wrong then, and so may all items of
+    a list without it.
     """
     @F.arrow_udf("float")
     def score(keys: pa.Array) -> pa.Array:
         return pa.array(_key_score(keys.to_numpy()))
 
-    found = search_unseen(model, seen, user, item, k, users, at_a_time)
+    found = search_unseen(model, seen, user, item, k, users, at_a_time, sought)
     ranked = found.select(user, F.posexplode(F.reverse("best")).alias("at", "key")).where(F.col("key") > int(NOTHING))
     low = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
     return ranked.select(user, (F.col("at") + 1).alias("rank"), (F.lit(0x7FFFFFFF) - low).cast("int").alias(item), score("key").alias("score"))

@@ -176,7 +176,8 @@ def film_recommend_evaluation(spark: SparkSession, base_dir: str, longest: int =
     users, items = number_ids(train, "user_id"), number_ids(train, "film_id")
     numbered_train = materialize(train.join(users, "user_id").join(items, "film_id"))
     model = fit_als(numbered_train, "user_id_no", "film_id_no", "stars", seed=SEED)
-    recommended = recommend_unseen(model, numbered_train, "user_id_no", "film_id_no", longest, users=users.join(held, "user_id"))
+    sought = held.join(users, "user_id").join(items, "film_id").select("user_id_no", "film_id_no")
+    recommended = recommend_unseen(model, numbered_train, "user_id_no", "film_id_no", longest, sought=sought)
     by_model = recommended.join(users, "user_id_no").join(items, "film_id_no").join(held, ["user_id", "film_id"]).select("user_id", "rank")
 
     def hits(ranks: DataFrame, name: str) -> DataFrame:

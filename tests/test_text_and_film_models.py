@@ -119,6 +119,27 @@ def test_few_pairs_are_scored_for_exact_recommendations(spark):
         assert scored < 0.5 * 50 * 6000
 
 
+def test_search_for_the_place_of_one_item_stops_early(spark):
+    rng = np.random.default_rng(3)
+    items, users = rng.uniform(size=(6000, 8)), rng.uniform(size=(60, 8))
+    model = SimpleNamespace(
+        itemFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>"),
+        userFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "id int, features array<float>"))
+    scores = users.astype(np.float32).astype(float) @ items.astype(np.float32).astype(float).T
+    order = np.argsort(-scores)
+    seen = spark.createDataFrame([(u, int(order[u, 0])) for u in range(60)], "u int, i int")
+    # Places 1 to 20 among unseen items, an item far down and one that the model does not know; the last user seeks none.
+    place = {u: [*range(1, 21), 3000][u % 21] for u in range(58)}
+    sought = {u: int(order[u, p]) for u, p in place.items()} | {58: 9999}
+    table = spark.createDataFrame(sorted(sought.items()), "u int, i int")
+    for at_a_time in (recommend.ITEMS_AT_A_TIME, 700):
+        got = recommend.recommend_unseen(model, seen, "u", "i", 10, at_a_time=at_a_time, sought=table).collect()
+        assert {r.u: r.rank for r in got if sought[r.u] == r.i} == {u: p for u, p in place.items() if p <= 10}
+        few, every = (recommend.search_unseen(model, seen, "u", "i", 10, table.select("u"), at_a_time, s).agg({"n_scored": "sum"}).first()[0]
+                      for s in (table, None))
+        assert few < 0.8 * every
+
+
 def test_naive_bayes_as_a_table_predicts_like_the_standard_model(spark, sf001, tmp_path):
     rows = mail.messages(spark, sf001).select(
         "message_id", mail.message_words().alias("words"), (F.col("folder") == "spam").cast("double").alias("label"))
