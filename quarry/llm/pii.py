@@ -181,7 +181,7 @@ def _proposals(text: F.Column) -> F.Column:
         names = ("start", "kind", "end", "fixed", "votes")
         kind = pa.struct([(n, pa.bool_() if n == "fixed" else pa.int32()) for n in names])
         return pa.array([[dict(zip(names, s, strict=True)) for s in proposed_spans(t.as_py() or "")] for t in texts], pa.list_(kind))
-    return compute(text)
+    return compute.asNondeterministic()(text)  # else a filter for empty lists would search each text once more
 
 
 def _patterns(proposed: DataFrame) -> DataFrame:

@@ -337,3 +337,10 @@ def test_topics_of_a_rare_language_do_not_repeat_the_language(spark):
     rows = [(i, words["en"][i % 2], "en") for i in range(20_000)] + [(i, words["xx"][i % 2], "xx") for i in range(20_000, 20_004)]
     got = mixing.with_topics(spark.createDataFrame(rows, "doc_id int, text string, lang string"), topics=4).where("lang = 'xx'").collect()
     assert len({(r.text, r.topic) for r in got}) == len({r.topic for r in got}) == 2
+
+
+def test_texts_are_searched_once_to_fit_the_personal_data_model(spark):
+    docs = spark.range(3).select(F.lit("write to someone@example.com").alias("text"))  # a made-up address
+    patterns = pii._patterns(docs.select(pii._proposals(F.col("text")).alias("spans")))
+    assert patterns._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert patterns.agg(F.sum("n")).first()[0] == 3
